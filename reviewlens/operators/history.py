@@ -10,7 +10,7 @@ from reviewlens.functions.labels import CLOSED_CLASS_NAMES, normalize_sentiment
 HISTORY_COLUMNS = ("date", "asin", "text", "sentiment", "score")
 
 
-def fill_history_defaults(rows: DataFrame) -> list:
+def fill_history_defaults() -> list:
     """The five history columns with defaults: empty string for text fields, 0 for score.
 
     Non-null values, empty strings and NaN are kept as stored.
@@ -22,7 +22,7 @@ def fill_history_defaults(rows: DataFrame) -> list:
 def history(rows: DataFrame) -> DataFrame:
     """Every row, newest stored date string first (null dates last), with defaults."""
     return (rows.orderBy(F.desc_nulls_last("date"))
-            .select("doc_id", *fill_history_defaults(rows)))
+            .select("doc_id", *fill_history_defaults()))
 
 
 def closed_class_counts(rows: DataFrame) -> DataFrame:

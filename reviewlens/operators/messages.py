@@ -48,10 +48,10 @@ def rejected(parsed: DataFrame) -> DataFrame:
             .select(*RECORD_KEY, F.col("payload.reject_reason").alias("reject_reason"), "value"))
 
 
-def accepted(parsed: DataFrame) -> DataFrame:
-    """Accepted parsed records, flattened to key, time and decoded fields."""
+def accepted(parsed: DataFrame, *extra: str) -> DataFrame:
+    """Accepted parsed records, flattened to key, record time, ``extra`` columns and decoded fields."""
     return (parsed.where(F.col("payload.reject_reason").isNull())
-            .select(*RECORD_KEY, "ts", *[F.col(f"payload.{f}").alias(f) for f in DECODED_FIELDS]))
+            .select(*RECORD_KEY, "ts", *extra, *[F.col(f"payload.{f}").alias(f) for f in DECODED_FIELDS]))
 
 
 def prediction_record(scored: DataFrame, prediction: str = "prediction", time_col: str = "created_at") -> DataFrame:

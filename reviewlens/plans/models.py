@@ -248,3 +248,24 @@ def fit_hashed_unit(train_raw: DataFrame, buckets: int = features.HASH_BUCKETS)
 def predict(model, df: DataFrame, keep: Sequence[str] = ("review_id",)) -> DataFrame:
     """Applies a model and returns ``keep`` columns plus an integer ``prediction``."""
     return model.transform(df).select(*keep, F.col("prediction").cast("int").alias("prediction"))
+
+
+def keyword_rule_model(text_col: str = "review_text") -> PipelineModel:
+    """The dashboard's keyword rule as a model: no fitting, same interface as a trained model.
+
+    Positive keywords give 2, then negative keywords 0, else 1, matched as
+    substrings of the lower-cased text.  Useful wherever a stream or a report
+    needs a classifier before one is trained.
+    """
+    from pyspark.ml.feature import SQLTransformer
+
+    from reviewlens.functions.labels import NEGATIVE_KEYWORDS, POSITIVE_KEYWORDS
+
+    lowered = f"lower(coalesce({text_col}, ''))"
+
+    def any_of(words):
+        return " OR ".join(f"instr({lowered}, '{w}') > 0" for w in words)
+
+    statement = (f"SELECT *, CAST(CASE WHEN {any_of(POSITIVE_KEYWORDS)} THEN 2 "
+                 f"WHEN {any_of(NEGATIVE_KEYWORDS)} THEN 0 ELSE 1 END AS DOUBLE) AS prediction FROM __THIS__")
+    return PipelineModel(stages=[SQLTransformer(statement=statement)])
