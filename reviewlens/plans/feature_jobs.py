@@ -75,7 +75,7 @@ def sample_reviews(spark: SparkSession, base: str) -> DataFrame:
     return sampling.sample_reviews(tables.review_records(spark, base), 50, 42)
 
 
-def _message_tokens(spark: SparkSession, base: str) -> DataFrame:
+def message_tokens(spark: SparkSession, base: str) -> DataFrame:
     reviews = corpus.distinct_reviews(tables.review_records(spark, base), "review_text")
     cleaned = reviews.select("review_id", text_fn.clean_message_text("review_text").alias("clean_text"))
     return features.tokenizer("clean_text", "tokens").transform(cleaned)
@@ -83,25 +83,25 @@ def _message_tokens(spark: SparkSession, base: str) -> DataFrame:
 
 def tokenize(spark: SparkSession, base: str) -> DataFrame:
     """Tokens of each review's serving-cleaned text, with their positions."""
-    return features.long_form(_message_tokens(spark, base), "tokens", "token")
+    return features.long_form(message_tokens(spark, base), "tokens", "token")
 
 
 def filter_tokens(spark: SparkSession, base: str) -> DataFrame:
     """Tokens left after Spark's English stop words, renumbered per review."""
-    kept = features.stop_word_remover("tokens", "filtered").transform(_message_tokens(spark, base))
+    kept = features.stop_word_remover("tokens", "filtered").transform(message_tokens(spark, base))
     return features.long_form(kept, "filtered", "token")
 
 
 def bigrams(spark: SparkSession, base: str) -> DataFrame:
     """Adjacent pairs of kept tokens per review."""
-    kept = features.stop_word_remover("tokens", "filtered").transform(_message_tokens(spark, base))
+    kept = features.stop_word_remover("tokens", "filtered").transform(message_tokens(spark, base))
     pairs = features.bigram_maker("filtered", "bigrams").transform(kept)
     return features.long_form(pairs, "bigrams", "bigram")
 
 
 def hashed_vectors(spark: SparkSession, base: str) -> DataFrame:
     """Per review, token counts hashed into 1,000 buckets."""
-    return features.hashed_vectors(_message_tokens(spark, base))
+    return features.hashed_vectors(message_tokens(spark, base))
 
 
 def _corpus_bigrams(rows: DataFrame) -> DataFrame:

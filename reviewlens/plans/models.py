@@ -126,11 +126,13 @@ def classifier(family: str, **params):
     if family == "linear_svm":
         args = {"maxIter": 100, "regParam": 0.0}
         args.update(params)
-        return OneVsRest(classifier=LinearSVC(featuresCol="features", labelCol="label", **args), **common)
+        return OneVsRest(classifier=LinearSVC(featuresCol="features", labelCol="label", **args),
+                         parallelism=3, **common)
     if family == "boosted_trees":
         args = {"maxIter": 20, "maxDepth": 5, "seed": SEED}
         args.update(params)
-        return OneVsRest(classifier=GBTClassifier(featuresCol="features", labelCol="label", **args), **common)
+        return OneVsRest(classifier=GBTClassifier(featuresCol="features", labelCol="label", **args),
+                         parallelism=3, **common)
     raise ValueError(f"unknown family {family!r}")
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from reviewlens import tables
 from reviewlens.functions import labels, text
-from reviewlens.functions.entities import decode_entities
+from reviewlens.functions import entities
 from reviewlens.operators import corpus, dashboard
 
 _WS = "\\t-\\r\\x1c-\\x1f\\x85\\p{Z}"
@@ -131,7 +131,7 @@ FROM review_records
 
 def decode_entities(spark: SparkSession, base: str) -> DataFrame:
     """Each review's text with HTML character references decoded."""
-    return _text_job(spark, base, decode_entities)
+    return _text_job(spark, base, entities.decode_entities)
 
 
 def clean_corpus_text(spark: SparkSession, base: str) -> DataFrame:
