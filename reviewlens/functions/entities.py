@@ -32,10 +32,15 @@ def _decode_udf(s: pd.Series) -> pd.Series:
     return _decode_series(s)
 
 
+# Marked nondeterministic only so the optimizer never copies the call into a
+# pushed-down filter, which would run the decoder twice per row.
+_decode_once = _decode_udf.asNondeterministic()
+
+
 def decode_entities(c: Column | str) -> Column:
     """Decode named and numeric HTML character references in one left-to-right pass.
 
     The output is not decoded again (``&amp;lt;`` gives ``&lt;``); null stays null.
     """
     col = F.col(c) if isinstance(c, str) else c
-    return _decode_udf(col)
+    return _decode_once(col)

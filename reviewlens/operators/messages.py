@@ -20,7 +20,7 @@ from reviewlens.functions.labels import (
     rating_label,
     usable_rating,
 )
-from reviewlens.functions.payloads import parse_payloads
+from reviewlens.functions.payloads import with_parsed_payload
 from reviewlens.functions.text import clean_message_text
 
 RECORD_KEY = ("partition", "offset")
@@ -29,7 +29,7 @@ DECODED_FIELDS = ("review_id", "asin", "reviewText", "overall", "label", "summar
 
 def with_payload(records: DataFrame) -> DataFrame:
     """Records with a ``payload`` struct: ``reject_reason`` plus the decoded fields."""
-    return records.withColumn("payload", parse_payloads("value"))
+    return with_parsed_payload(records, "value", "payload")
 
 
 def classify_messages(records: DataFrame) -> DataFrame:

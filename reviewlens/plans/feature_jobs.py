@@ -126,7 +126,7 @@ def count_vectors(spark: SparkSession, base: str) -> DataFrame:
 
 def tf_idf(spark: SparkSession, base: str) -> DataFrame:
     """Count vectors weighted by inverse document frequency over the distinct reviews."""
-    docs = _distinct_docs(spark, base)
+    docs = workspace.materialize(_distinct_docs(spark, base), "tfidf-docs")
     counts = features.count_vectors(docs, bigram_vocabulary(spark, base))
     return features.tf_idf(counts, docs.count())
 

@@ -25,8 +25,9 @@ from reviewlens.plans import naive_bayes as nb
 
 
 def _split_rows(spark: SparkSession, base: str) -> DataFrame:
+    """Non-empty labelled rows with their split, written once: features make several passes."""
     rows = feature_jobs.nonempty_corpus(spark, base)
-    return rows.withColumn("split", split_column("review_id"))
+    return workspace.materialize(rows.withColumn("split", split_column("review_id")), "split-corpus")
 
 
 def _featurized(spark: SparkSession, base: str) -> training.Featurized:
@@ -163,13 +164,13 @@ def hashed_tfidf_model(spark: SparkSession, base: str) -> DataFrame:
 
 def naive_bayes(spark: SparkSession, base: str) -> DataFrame:
     """Closed-form multinomial naive Bayes on TF-IDF bigram weights of the whole corpus."""
-    rows = feature_jobs.nonempty_corpus(spark, base)
+    rows = workspace.materialize(feature_jobs.nonempty_corpus(spark, base), "nb-corpus")
     docs = (rows.select("review_id", "review_text").dropDuplicates(["review_id"])
             .withColumnRenamed("review_text", "clean_text"))
     arrays = features.with_bigrams(docs).select("review_id", "bigrams")
     vocab = features.bigram_vocabulary(features.with_bigrams(rows.withColumnRenamed("review_text", "clean_text")))
     counts = features.count_vectors(arrays, vocab)
-    x = features.tf_idf(counts, docs.count())
+    x = workspace.materialize(features.tf_idf(counts, docs.count()), "nb-weights")
     size = vocab.count()
     fitted = nb.fit(rows.select("review_id", "label"), x, size)
     return nb.predict(fitted, docs, x)

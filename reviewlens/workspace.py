@@ -40,3 +40,16 @@ def fresh_dir(spark: SparkSession, label: str) -> str:
 def stable_dir(spark: SparkSession, label: str) -> str:
     """A folder under the shared checkpoint root that is the same on every call."""
     return f"{checkpoint_root(spark)}/reviewlens/{label}"
+
+
+def materialize(df, label: str):
+    """Writes ``df`` as Parquet under a fresh shared folder and returns it read back.
+
+    Used where a costly intermediate (such as the cleaned corpus) feeds more
+    than one pass: later passes read the files instead of recomputing, and a
+    lost executor costs a re-read, not a replay of the whole lineage.
+    """
+    spark = df.sparkSession
+    path = fresh_dir(spark, label)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
