@@ -20,8 +20,12 @@ def fill_history_defaults() -> list:
 
 
 def history(rows: DataFrame) -> DataFrame:
-    """Every row, newest stored date string first (null dates last), with defaults."""
-    return (rows.orderBy(F.desc_nulls_last("date"))
+    """Every row, newest stored date string first (null dates last), with defaults.
+
+    ``doc_id`` breaks ties; the order among equal dates is free, and the
+    extra key lets the range partitioner split a date shared by many rows.
+    """
+    return (rows.orderBy(F.desc_nulls_last("date"), F.asc("doc_id"))
             .select("doc_id", *fill_history_defaults()))
 
 

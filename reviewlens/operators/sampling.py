@@ -68,12 +68,16 @@ def split_sizes(rows: DataFrame, seed: int = 42) -> DataFrame:
 def sample_reviews(records: DataFrame, n: int = 50, seed: int = 42) -> DataFrame:
     """Exactly ``min(n, distinct reviews)`` reviews, drawn by a seeded hash of the key.
 
-    Every review has the same chance; the draw is a top-n on the hash, which
-    Spark runs as a per-partition top-n and a small merge.
+    Every review has the same chance.  The draw is made on the ids alone (a
+    de-duplicating shuffle of ids, then a per-partition top-n and a small
+    merge); only the ``n`` drawn reviews are then read back with their text,
+    so no text is shuffled for reviews that are not drawn.
     """
-    reviews = records.select("review_id", "review_text", "overall").dropDuplicates(["review_id"])
     rank = F.xxhash64(F.lit(seed), F.col("review_id"))
-    return reviews.orderBy(rank, "review_id").limit(n)
+    drawn = (records.select("review_id").where(F.col("review_id").isNotNull()).distinct()
+             .orderBy(rank, "review_id").limit(n))
+    chosen = records.join(F.broadcast(drawn), "review_id", "left_semi")
+    return chosen.select("review_id", "review_text", "overall").dropDuplicates(["review_id"])
 
 
 def sample_rows(rows: DataFrame, n: int = 50, seed: int = 42) -> DataFrame:

@@ -51,3 +51,10 @@ def infer_review_schema(spark: SparkSession, base: str) -> DataFrame:
     path = f"{workspace.fresh_dir(spark, 'jsonl')}/reviews"
     jsonl.write_jsonl(tables.review_records(spark, base), path, nan_as_null=True)
     return jsonl.infer_schema(spark, path)
+
+
+EXPORT_HISTORY_CSV_SQL = """
+SELECT COALESCE(date, '') AS date, COALESCE(asin, '') AS asin, COALESCE(text, '') AS text,
+       COALESCE(sentiment, '') AS sentiment, COALESCE(score, 0.0) AS score
+FROM legacy_predictions
+"""

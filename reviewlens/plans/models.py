@@ -26,7 +26,7 @@ from collections.abc import Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
-from pyspark import keyword_only
+from pyspark import StorageLevel, keyword_only
 from pyspark.ml import Estimator, Model, PipelineModel, Transformer
 from pyspark.ml.classification import (
     GBTClassifier,
@@ -208,15 +208,19 @@ def tune(family: str, train: DataFrame, seed: int = SEED, parallelism: int = 4,
     """
     grid = parameter_grid(family) if grid is None else grid
     inner = train.withColumn("_inner", split_column("review_id", seed, (0.8, 0.2), ("fit", "check"), salt="tune"))
-    fit_rows = training_layout(inner.where(F.col("_inner") == "fit"))
+    # Laid out once and kept for every candidate, instead of one shuffle per fit.
+    fit_rows = training_layout(inner.where(F.col("_inner") == "fit")).persist(StorageLevel.MEMORY_AND_DISK)
     check_rows = inner.where(F.col("_inner") == "check")
 
     def run(params):
         model = classifier(family, **params).fit(fit_rows)
         return scores(model.transform(check_rows))["f1"]
 
-    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(grid)))) as pool:
-        f1s = list(pool.map(run, grid))
+    try:
+        with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(grid)))) as pool:
+            f1s = list(pool.map(run, grid))
+    finally:
+        fit_rows.unpersist()
     best = max(range(len(grid)), key=lambda i: (f1s[i] if f1s[i] is not None else -1.0, -i))
     model = classifier(family, **grid[best]).fit(training_layout(train))
     result = TuningResult(family, [{"params": format_params(p), "validation_f1": f} for p, f in zip(grid, f1s)],

@@ -75,3 +75,23 @@ def stream_dashboard_counts(spark: SparkSession, base: str) -> DataFrame:
 def stream_daily_volume(spark: SparkSession, base: str) -> DataFrame:
     """Per-day totals of the log, kept current while it streams in."""
     return _counts(spark, base, day_key("created_at"), "day", finish=lambda t: t.orderBy("day"))
+
+
+# The drained streams equal their batch reports over the whole table.
+STREAM_DASHBOARD_COUNTS_SQL = """
+WITH c AS (SELECT predicted_sentiment, COUNT(*) AS total FROM sentiment_log GROUP BY predicted_sentiment),
+k AS (SELECT * FROM (VALUES ('Positive'), ('Neutral'), ('Negative')) t(predicted_sentiment))
+SELECT COALESCE(c.predicted_sentiment, k.predicted_sentiment) AS predicted_sentiment,
+       CAST(COALESCE(c.total, 0) AS BIGINT) AS total
+FROM c FULL OUTER JOIN k ON c.predicted_sentiment = k.predicted_sentiment
+"""
+
+STREAM_DAILY_VOLUME_SQL = """
+SELECT strftime(timezone('UTC', created_at), '%Y-%m-%d') AS day, CAST(COUNT(*) AS BIGINT) AS total
+FROM sentiment_log GROUP BY 1 ORDER BY 1
+"""
+
+REFRESH_LIVE_LATEST_SQL = """
+SELECT doc_id, created_at, reviewText, predicted_sentiment, overall
+FROM sentiment_log ORDER BY created_at DESC, doc_id DESC LIMIT 10
+"""

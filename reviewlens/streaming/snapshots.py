@@ -1,9 +1,12 @@
 """Dashboard streams over the growing prediction log: live top-N and running counts.
 
 Both keep a small, bounded result current and write it once per micro-batch
-as a snapshot under ``batch=<id>``.  A replayed batch rewrites the same
-snapshot from the same inputs, so replays leave the result unchanged; the
-current result is the snapshot of the highest batch id.
+as a snapshot stamped with the batch id.  Snapshots alternate between two
+slots (``slot=0`` and ``slot=1`` by batch-id parity), so storage stays at two
+small snapshots however long the stream runs, and batch ``N`` never
+overwrites the snapshot of batch ``N - 1`` it reads.  A replayed batch
+rewrites its own slot from the same inputs, so replays leave the result
+unchanged; the current result is the slot with the higher batch id.
 
 * The live top-N keeps no Spark state: each batch merges its own top N
   (a distributed top-n) with the previous snapshot, at most 2N rows.
@@ -25,7 +28,9 @@ from reviewlens.operators import dashboard
 
 
 def _write_snapshot(df: DataFrame, path: str, batch_id: int) -> None:
-    df.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+    """Writes a (small, bounded) snapshot into the batch's slot as one file."""
+    (df.withColumn("batch", F.lit(batch_id).cast("long")).coalesce(1)
+     .write.mode("overwrite").parquet(f"{path}/slot={batch_id % 2}"))
 
 
 def _snapshots(spark: SparkSession, path: str) -> DataFrame | None:
@@ -47,7 +52,9 @@ def latest_snapshot(spark: SparkSession, path: str, before: int | None = None) -
     top = snaps.agg(F.max("batch").alias("b")).first()["b"]
     if top is None:
         return None
-    return snaps.where(F.col("batch") == top).drop("batch")
+    # Read only the slot holding that batch: the other slot may be rewritten next.
+    slot = spark.read.parquet(f"{path}/slot={top % 2}")
+    return slot.where(F.col("batch") == top).drop("batch")
 
 
 LATEST_COLUMNS = ("doc_id", "created_at", "reviewText", "predicted_sentiment", "overall")
