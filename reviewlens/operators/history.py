@@ -10,23 +10,30 @@ from reviewlens.functions.labels import CLOSED_CLASS_NAMES, normalize_sentiment
 HISTORY_COLUMNS = ("date", "asin", "text", "sentiment", "score")
 
 
-def fill_history_defaults() -> list:
-    """The five history columns with defaults: empty string for text fields, 0 for score.
+# Defaults of the history page and its CSV export: empty strings and a zero score.
+HISTORY_DEFAULTS = {"date": "", "asin": "", "text": "", "sentiment": "", "score": 0.0}
+# Defaults of the older offline history view: unknown date, no product, an
+# ellipsis for the text, neutral sentiment and a zero score.
+OFFLINE_HISTORY_DEFAULTS = {"date": "inconnu", "asin": "N/A", "text": "...", "sentiment": "neutre", "score": 0.0}
+
+
+def fill_history_defaults(defaults: dict | None = None) -> list:
+    """The five history columns with a default for each missing value.
 
     Non-null values, empty strings and NaN are kept as stored.
     """
-    return [F.coalesce(F.col(c), F.lit("")).alias(c) for c in ("date", "asin", "text", "sentiment")] + [
-        F.coalesce(F.col("score"), F.lit(0.0)).alias("score")]
+    defaults = HISTORY_DEFAULTS if defaults is None else defaults
+    return [F.coalesce(F.col(c), F.lit(defaults[c])).alias(c) for c in HISTORY_COLUMNS]
 
 
-def history(rows: DataFrame) -> DataFrame:
+def history(rows: DataFrame, defaults: dict | None = None) -> DataFrame:
     """Every row, newest stored date string first (null dates last), with defaults.
 
     ``doc_id`` breaks ties; the order among equal dates is free, and the
     extra key lets the range partitioner split a date shared by many rows.
     """
     return (rows.orderBy(F.desc_nulls_last("date"), F.asc("doc_id"))
-            .select("doc_id", *fill_history_defaults()))
+            .select("doc_id", *fill_history_defaults(defaults)))
 
 
 def closed_class_counts(rows: DataFrame) -> DataFrame:

@@ -153,3 +153,17 @@ def test_vocabulary_counts_and_tf_idf_match_brute_force(spark, sf0001, corpus_ro
     got = {(r["review_id"], r["term_index"]): r["weight"] for r in feature_jobs.tf_idf(spark, sf0001).collect()}
     assert got.keys() == expected.keys()
     assert all(math.isclose(got[k], expected[k], rel_tol=1e-9, abs_tol=1e-12) for k in got)
+
+
+def test_history_defaults_fill_only_missing_values(spark):
+    from reviewlens.operators import history
+
+    rows = spark.createDataFrame(
+        [("a", "2026-01-02", None, "", None, float("nan")), ("b", None, "B01", "t", "positif", None)],
+        "doc_id string, date string, asin string, text string, sentiment string, score double")
+    got = {r["doc_id"]: tuple(r)[1:] for r in history.history(rows).collect()}
+    assert got["a"][:4] == ("2026-01-02", "", "", "") and math.isnan(got["a"][4])
+    assert got["b"] == ("", "B01", "t", "positif", 0.0)
+    offline = {r["doc_id"]: tuple(r)[1:] for r in history.history(rows, history.OFFLINE_HISTORY_DEFAULTS).collect()}
+    assert offline["a"][:4] == ("2026-01-02", "N/A", "", "neutre")
+    assert [r["doc_id"] for r in history.history(rows).collect()] == ["a", "b"]
