@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from reviewlens.functions.labels import rating_label, rating_sentiment
 from reviewlens.functions.text import clean_corpus_text, is_nonblank
+from reviewlens.tables import spread
 
 KEY = "review_id"
 
@@ -47,7 +48,7 @@ def prepare_labelled_corpus(records: DataFrame, stop_words: Iterable[str] | None
     One output row per complete input row, so copies stay.  Out-of-range
     ratings are kept and follow the same cuts.
     """
-    return (complete_reviews(records)
+    return (spread(complete_reviews(records))
             .select(KEY,
                     clean_corpus_text("review_text", stop_words).alias("review_text"),
                     "overall",

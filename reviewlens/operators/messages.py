@@ -22,6 +22,7 @@ from reviewlens.functions.labels import (
 )
 from reviewlens.functions.payloads import with_parsed_payload
 from reviewlens.functions.text import clean_message_text
+from reviewlens.tables import spread
 
 RECORD_KEY = ("partition", "offset")
 DECODED_FIELDS = ("review_id", "asin", "reviewText", "overall", "label", "summary", "unix_review_time")
@@ -29,7 +30,7 @@ DECODED_FIELDS = ("review_id", "asin", "reviewText", "overall", "label", "summar
 
 def with_payload(records: DataFrame) -> DataFrame:
     """Records with a ``payload`` struct: ``reject_reason`` plus the decoded fields."""
-    return with_parsed_payload(records, "value", "payload")
+    return with_parsed_payload(spread(records), "value", "payload")
 
 
 def classify_messages(records: DataFrame) -> DataFrame:

@@ -113,21 +113,31 @@ def bigram_vocabulary(spark: SparkSession, base: str) -> DataFrame:
     return features.bigram_vocabulary(_corpus_bigrams(nonempty_corpus(spark, base)))
 
 
-def _distinct_docs(spark: SparkSession, base: str) -> DataFrame:
-    rows = nonempty_corpus(spark, base).select("review_id", "review_text").dropDuplicates(["review_id"])
-    return _corpus_bigrams(rows).select("review_id", "bigrams")
+def corpus_bigrams(spark: SparkSession, base: str) -> DataFrame:
+    """Bigram arrays of the non-empty corpus rows (copies included), cleaned once and written.
+
+    The vocabulary, the per-review counts and the document count all read
+    these files, so the corpus cleaner runs once per job.
+    """
+    rows = nonempty_corpus(spark, base).select("review_id", "review_text", "label")
+    return workspace.materialize(_corpus_bigrams(rows).select("review_id", "label", "bigrams"), "corpus-bigrams")
+
+
+def _distinct_docs(rows: DataFrame) -> DataFrame:
+    return rows.select("review_id", "bigrams").dropDuplicates(["review_id"])
 
 
 def count_vectors(spark: SparkSession, base: str) -> DataFrame:
     """Per distinct review, counts of the vocabulary bigrams it contains."""
-    vocab = bigram_vocabulary(spark, base)
-    return features.count_vectors(_distinct_docs(spark, base), vocab)
+    rows = corpus_bigrams(spark, base)
+    return features.count_vectors(_distinct_docs(rows), features.bigram_vocabulary(rows))
 
 
 def tf_idf(spark: SparkSession, base: str) -> DataFrame:
     """Count vectors weighted by inverse document frequency over the distinct reviews."""
-    docs = workspace.materialize(_distinct_docs(spark, base), "tfidf-docs")
-    counts = features.count_vectors(docs, bigram_vocabulary(spark, base))
+    rows = corpus_bigrams(spark, base)
+    docs = _distinct_docs(rows)
+    counts = features.count_vectors(docs, features.bigram_vocabulary(rows))
     return features.tf_idf(counts, docs.count())
 
 

@@ -164,13 +164,10 @@ def hashed_tfidf_model(spark: SparkSession, base: str) -> DataFrame:
 
 def naive_bayes(spark: SparkSession, base: str) -> DataFrame:
     """Closed-form multinomial naive Bayes on TF-IDF bigram weights of the whole corpus."""
-    rows = workspace.materialize(feature_jobs.nonempty_corpus(spark, base), "nb-corpus")
-    docs = (rows.select("review_id", "review_text").dropDuplicates(["review_id"])
-            .withColumnRenamed("review_text", "clean_text"))
-    arrays = features.with_bigrams(docs).select("review_id", "bigrams")
-    vocab = features.bigram_vocabulary(features.with_bigrams(rows.withColumnRenamed("review_text", "clean_text")))
-    counts = features.count_vectors(arrays, vocab)
+    rows = feature_jobs.corpus_bigrams(spark, base)
+    docs = rows.select("review_id", "bigrams").dropDuplicates(["review_id"])
+    vocab = workspace.materialize(features.bigram_vocabulary(rows), "nb-vocabulary")
+    counts = features.count_vectors(docs, vocab)
     x = workspace.materialize(features.tf_idf(counts, docs.count()), "nb-weights")
-    size = vocab.count()
-    fitted = nb.fit(rows.select("review_id", "label"), x, size)
+    fitted = nb.fit(rows.select("review_id", "label"), x, vocab.count())
     return nb.predict(fitted, docs, x)

@@ -89,3 +89,17 @@ def stream_files(
 def stream_table(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Stream one review table from the folder that holds all of them."""
     return stream_files(spark, base, name, glob=f"{name}.parquet")
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Round-robin a batch DataFrame that has fewer partitions than the cluster has cores.
+
+    Used in front of Python UDF stages: a table stored as one large row group
+    arrives as one partition and would otherwise run its Python work in one
+    task.  Inputs that are already split (the normal case at scale) and
+    streaming DataFrames are returned unchanged.
+    """
+    if df.isStreaming:
+        return df
+    wanted = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(wanted) if df.rdd.getNumPartitions() < wanted else df
