@@ -116,3 +116,27 @@ def test_schema_inference_reads_all_lines(spark, scratch):
         fh.write('{"a": 1, "b": null, "c": [1, 2], "d": "x"}\n{"a": 2, "b": null, "c": [1.5], "d": 3}\n')
     got = {r["column_name"]: r["data_type"] for r in jsonl.infer_schema(spark, folder).collect()}
     assert got == {"a": "bigint", "b": "string", "c": "array<double>", "d": "string"}
+
+
+def test_failed_batch_is_replayed_without_loss_or_repeats(spark, sf0001, scratch):
+    source = _split_into_files(tables.review_messages(spark, sf0001), f"{scratch}/topic", 2)
+    log, rejects, ckpt = f"{scratch}/log", f"{scratch}/dead", f"{scratch}/ckpt"
+    # A plain file where the dead-letter folder should be makes the first batch's write fail.
+    with open(rejects, "w") as fh:
+        fh.write("in the way")
+
+    def run():
+        stream = spark.readStream.schema(tables.REVIEW_MESSAGES).option("maxFilesPerTrigger", 1).parquet(source)
+        scoring.start_scoring(stream, models.keyword_rule_model(), log, rejects, ckpt,
+                              {"availableNow": True}).awaitTermination()
+
+    with pytest.raises(Exception):
+        run()
+    os.remove(rejects)
+    run()
+    records = tables.review_messages(spark, sf0001)
+    got_log = scoring.read_log(spark, log)
+    assert got_log.count() + scoring.read_rejects(spark, rejects).count() == records.count()
+    expected = _batch_scored(spark, sf0001)
+    assert got_log.drop("created_at").exceptAll(expected).count() == 0
+    assert expected.exceptAll(got_log.drop("created_at")).count() == 0
