@@ -1,10 +1,10 @@
 """Stop-word lists used by the cleaners and the token filter.
 
-The training cleaner removes the NLTK English stop words, the list the
-training corpus was originally cleaned with.  The token filter of the model
-pipelines uses Spark's own English list (``StopWordsRemover``), which
-differs: it includes contraction pieces and keeps words such as ``s``.
-Both are parameters everywhere they are used.
+The training cleaner removes the NLTK English stop words by default.  The
+token filter of the model pipelines uses Spark's own English list
+(``StopWordsRemover``), which differs: it adds whole contractions such as
+``i'll`` and words such as ``would``, and lacks pieces such as ``ll``, ``ve``
+and ``ain``.  Both lists are parameters everywhere they are used.
 """
 
 from __future__ import annotations

@@ -56,6 +56,20 @@ def prepare_labelled_corpus(records: DataFrame, stop_words: Iterable[str] | None
                     rating_label("overall").alias("label")))
 
 
+def labelled_with_raw_text(records: DataFrame, stop_words: Iterable[str] | None = None) -> DataFrame:
+    """The labelled corpus with the raw text kept beside the cleaned one (as ``raw_text``).
+
+    For recipes that clean text themselves: they train on the raw text of
+    the same rows, with no join back to the dump.
+    """
+    return (spread(complete_reviews(records))
+            .select(KEY, F.col("review_text").alias("raw_text"),
+                    clean_corpus_text("review_text", stop_words).alias("review_text"),
+                    "overall",
+                    rating_sentiment("overall").alias("sentiment"),
+                    rating_label("overall").alias("label")))
+
+
 def nonempty_clean_text(corpus: DataFrame) -> DataFrame:
     """Corpus rows whose cleaned text is neither null nor empty."""
     return corpus.where(F.col("review_text").isNotNull() & (F.col("review_text") != ""))

@@ -27,7 +27,7 @@ def replay_messages(corpus_rows: DataFrame, n: int = 50, seed: int = 42) -> Data
 
 
 def replay_reviews_to_topic(spark: SparkSession, base: str, servers: str | None = None,
-                            topic_name: str = "amazon_reviews") -> DataFrame:
+                            topic_name: str = "reviews") -> DataFrame:
     """Publishes 50 seeded labelled reviews to the topic (or an offline folder) and returns them."""
     messages = replay_messages(feature_jobs.labelled_corpus(spark, base))
     folder = None if servers else f"{workspace.fresh_dir(spark, 'topic')}/messages"

@@ -153,13 +153,14 @@ def bigram_tfidf_model(spark: SparkSession, base: str) -> DataFrame:
 
 def hashed_tfidf_model(spark: SparkSession, base: str) -> DataFrame:
     """The hashed recipe fitted on raw training texts and applied to raw test texts."""
-    rows = _split_rows(spark, base)
-    raw = corpus.distinct_reviews(tables.review_records(spark, base), "review_text").withColumnRenamed(
-        "review_text", "raw_text")
-    train = (rows.where(F.col("split") == "train").join(raw, "review_id")
-             .select("review_id", F.col("raw_text").alias("review_text"), "label"))
+    labelled = corpus.nonempty_clean_text(corpus.labelled_with_raw_text(tables.review_records(spark, base)))
+    rows = workspace.materialize(labelled.withColumn("split", split_column("review_id")), "raw-split-corpus")
+    train = rows.where(F.col("split") == "train").select(
+        "review_id", F.col("raw_text").alias("review_text"), "label")
+    test = (rows.where(F.col("split") == "test").select("review_id", F.col("raw_text").alias("review_text"))
+            .dropDuplicates(["review_id"]))
     unit = models.fit_hashed_unit(train)
-    return models.predict(unit, _test_raw_text(spark, base, rows))
+    return models.predict(unit, test)
 
 
 def naive_bayes(spark: SparkSession, base: str) -> DataFrame:

@@ -108,8 +108,13 @@ FAMILIES = ("logistic_regression", "random_forest", "naive_bayes")
 
 
 def classifier(family: str, **params):
-    """A classifier of the family on ``features`` and ``label``, with the given parameters."""
-    common = {"featuresCol": "features", "labelCol": "label", "predictionCol": "prediction"}
+    """A classifier of the family on ``features`` and ``label``, with the given parameters.
+
+    Rows carry a ``weight`` (the number of copies they stand for, see
+    :func:`collapse_copies`); every family honours it.
+    """
+    common = {"featuresCol": "features", "labelCol": "label", "predictionCol": "prediction",
+              "weightCol": "weight"}
     if family == "logistic_regression":
         args = {"maxIter": 10, "regParam": 0.01, "family": "multinomial",
                 "standardization": True, "fitIntercept": True}
@@ -174,14 +179,29 @@ def featurize(stages: Sequence, df: DataFrame) -> DataFrame:
     return df
 
 
+def collapse_copies(df: DataFrame) -> DataFrame:
+    """One row per (review, label) with ``weight`` = the number of copies it stands for.
+
+    Copies of a review are equal rows with equal features.  Training on one
+    weighted row instead of ``c`` copies gives naive Bayes exactly the same
+    model and the other learners the same loss (logistic regression's
+    standardisation uses the weighted variance, a slightly different
+    correction); a review copied a million times no longer lands a million
+    rows in one partition.  The grouping is a partial-then-final aggregate,
+    so hot groups are combined before the shuffle.
+    """
+    return (df.groupBy("review_id", "label")
+            .agg(F.first("features").alias("features"), F.count(F.lit(1)).cast("double").alias("weight")))
+
+
 def training_layout(df: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Hash-partitions rows by key and sorts them, so seeded fits are repeatable.
+    """Collapses copies, hash-partitions rows by key and sorts them, so seeded fits are repeatable.
 
     The layout depends only on the rows and the partition count, never on how
     the input happened to be partitioned.
     """
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(n, "review_id").sortWithinPartitions("review_id", "label")
+    return collapse_copies(df).repartition(n, "review_id").sortWithinPartitions("review_id", "label")
 
 
 def scores(predictions: DataFrame, label: str = "label", prediction: str = "prediction") -> dict:

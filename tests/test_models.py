@@ -33,7 +33,7 @@ def test_bigram_unit_predicts_class_codes_and_survives_save(spark, scratch):
     rows = _tiny_corpus(spark).withColumn("clean_text", F.col("review_text"))
     stages = models.bigram_feature_stages(rows)
     train = models.featurize(stages, rows)
-    lr = models.classifier("logistic_regression", maxIter=50).fit(train)
+    lr = models.classifier("logistic_regression", maxIter=50).fit(models.training_layout(train))
     unit = models.bigram_unit(stages, lr)
     # Made-up raw texts: markup and case are removed by the saved cleaner.
     raw = spark.createDataFrame([(1, "<b>GREAT</b> sound, great price!"), (2, "Terrible cable &amp; broke fast")],
@@ -111,6 +111,20 @@ def test_closed_form_naive_bayes_equals_spark(spark, sf0001):
             assert math.isclose(mine[f"probability_{c}"], r["probability"][c], rel_tol=1e-6, abs_tol=1e-9)
 
 
+def test_collapsed_copies_train_the_same_naive_bayes(spark):
+    rows = _tiny_corpus(spark).withColumn("clean_text", F.col("review_text"))
+    train = models.featurize(models.bigram_feature_stages(rows), rows)
+    # Give every text the same review id per label, so copies collapse into weighted rows.
+    copied = train.withColumn("review_id", F.hash("clean_text").cast("long"))
+    collapsed = models.collapse_copies(copied)
+    assert collapsed.count() < copied.count()
+    assert collapsed.agg(F.sum("weight")).first()[0] == copied.count()
+    weighted = NaiveBayes(weightCol="weight").fit(collapsed)
+    plain = NaiveBayes().fit(copied)
+    assert weighted.theta.toArray().round(9).tolist() == plain.theta.toArray().round(9).tolist()
+    assert weighted.pi.toArray().round(9).tolist() == plain.pi.toArray().round(9).tolist()
+
+
 @pytest.mark.parametrize("family", ["random_forest", "boosted_trees"])
 def test_seeded_trees_ignore_input_partitioning(spark, family):
     rows = _tiny_corpus(spark).withColumn("clean_text", F.col("review_text"))

@@ -1,4 +1,4 @@
-"""Reports, labels and text cleaners against their reference SQL, on the sf0.01 tables."""
+"""Reports, labels and text cleaners against the SQL statements beside them, on the sf0.01 tables."""
 
 from __future__ import annotations
 
