@@ -172,3 +172,39 @@ def naive_bayes(spark: SparkSession, base: str) -> DataFrame:
     x = workspace.materialize(features.tf_idf(counts, docs.count()), "nb-weights")
     fitted = nb.fit(rows.select("review_id", "label"), x, vocab.count())
     return nb.predict(fitted, docs, x)
+
+
+def _split_scores(predicted: DataFrame, split: str) -> tuple:
+    rows = predicted.where(F.col("split") == split)
+    return tuple(models.scores(rows).values())
+
+
+def compare_recipes(spark: SparkSession, base: str) -> DataFrame:
+    """Both model recipes and the majority baseline, scored on the same validation and test rows.
+
+    The bigram recipe (logistic regression on 3,000 ranked bigrams) and the
+    hashed recipe (logistic regression on 1,000 hashed unigram buckets) are
+    fitted on the same training rows and applied to the raw text of the
+    held-out rows, cleaner included, as a saved model would be.
+    """
+    labelled = corpus.nonempty_clean_text(corpus.labelled_with_raw_text(tables.review_records(spark, base)))
+    rows = workspace.materialize(labelled.withColumn("split", split_column("review_id")), "recipe-corpus")
+    held_out = rows.where(F.col("split").isin("validation", "test")).select(
+        "review_id", F.col("raw_text").alias("review_text"), "label", "split")
+    feats = training.featurize_splits(rows.drop("raw_text"))
+    train = feats.rows.where(F.col("split") == "train")
+    bigram = models.bigram_unit(feats.stages, models.classifier("logistic_regression").fit(
+        models.training_layout(train)))
+    hashed = models.fit_hashed_unit(rows.where(F.col("split") == "train").select(
+        "review_id", F.col("raw_text").alias("review_text"), "label"))
+    majority = (rows.where(F.col("split") == "train").groupBy("label").count()
+                .orderBy(F.desc("count"), F.asc("label")).first())
+    out = []
+    for recipe, unit in (("bigram_logistic_regression", bigram), ("hashed_logistic_regression", hashed)):
+        predicted = unit.transform(held_out).select("split", "label", "prediction")
+        out.append((recipe, *_split_scores(predicted, "test"), *_split_scores(predicted, "validation")))
+    if majority is not None:
+        constant = held_out.select("split", "label", F.lit(float(majority["label"])).alias("prediction"))
+        out.append(("majority_baseline", *_split_scores(constant, "test"), *_split_scores(constant, "validation")))
+    return spark.createDataFrame(out, "recipe string, f1_test double, accuracy_test double, "
+                                      "f1_validation double, accuracy_validation double")
