@@ -7,7 +7,6 @@ the corpus cleaner; serving-side token jobs start from the serving cleaner.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from reviewlens import tables, workspace
 from reviewlens.functions import text as text_fn

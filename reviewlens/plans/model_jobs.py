@@ -105,10 +105,9 @@ def _model_path(spark: SparkSession, base: str) -> str:
 def sentiment_model(spark: SparkSession, base: str) -> PipelineModel:
     """The saved sentiment model of the dataset in ``base``, training it if none is saved."""
     path = _model_path(spark, base)
-    try:
+    if workspace.path_exists(spark, training.completion_marker(path)):
         return PipelineModel.load(path)
-    except Exception:
-        return training.train_sentiment_model(spark, base, model_path=path).model
+    return training.train_sentiment_model(spark, base, model_path=path).model
 
 
 def scorable_reviews(spark: SparkSession, base: str) -> DataFrame:

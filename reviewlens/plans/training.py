@@ -6,7 +6,7 @@ Steps, each a Spark job over the whole corpus:
    the rest of the job reads that file back, which also cuts the lineage of
    the (Python) entity decoder;
 2. keep non-empty texts and assign train / validation / test by a hash of
-   the key (80/10/10, copies share a side); report split sizes;
+   the key (80/10/10, copies share a side); write the split sizes;
 3. fit the ranked bigram vocabulary and IDF on training rows only, and
    featurize every row once (persisted for all fits);
 4. tune each family on an inner 80/20 split of the training rows and refit
@@ -99,6 +99,16 @@ def baseline_f1(rows: DataFrame) -> float | None:
     return models.scores(test)["f1"]
 
 
+def completion_marker(model_path: str) -> str:
+    return f"{model_path.rstrip('/')}.complete"
+
+
+def mark_complete(spark: SparkSession, model_path: str) -> None:
+    """Records that the model at ``model_path`` was saved in full (written after the save)."""
+    spark.createDataFrame([(model_path,)], "model string").coalesce(1).write.mode("overwrite").json(
+        completion_marker(model_path))
+
+
 @dataclass
 class TrainingRun:
     result: DataFrame
@@ -118,6 +128,8 @@ def train_sentiment_model(spark: SparkSession, base: str, model_path: str | None
     model_path = model_path or f"{work}/model"
     prepared = prepare(spark, base, work, seed)
     sizes = split_sizes(prepared.rows, seed)
+    sizes.write.mode("overwrite").parquet(f"{work}/split_sizes")
+    sizes = spark.read.parquet(f"{work}/split_sizes")
     feats = featurize_splits(prepared.rows)
     train = feats.rows.where(F.col("split") == "train")
     tuning = {family: models.tune(family, train, seed, parallelism) for family in families}
@@ -129,6 +141,7 @@ def train_sentiment_model(spark: SparkSession, base: str, model_path: str | None
     winner = chosen.first()["family"]
     unit = models.bigram_unit(feats.stages, fitted[winner])
     unit.write().overwrite().save(model_path)
+    mark_complete(spark, model_path)
     result = chosen.select(
         "family", "f1_validation", "accuracy_validation", "f1_test", "accuracy_test",
         F.lit(baseline_f1(feats.rows)).cast("double").alias("baseline_f1"))
