@@ -97,7 +97,7 @@ _POISSON_TERMS = 400
 _CHUNK = 10_000
 
 
-def _uniform(key: Column, seed: int, salt: str) -> Column:
+def uniform(key: Column, seed: int, salt: str) -> Column:
     """Uniform in (0, 1) from an MD5 prefix of the seed and key."""
     h = md5_prefix(key, seed, salt)
     return (F.conv(h, 16, 10).cast("double") + F.lit(0.5)) / F.lit(float(2**32))
@@ -140,7 +140,7 @@ def _draws(rows: DataFrame, factor: float, seed: int) -> DataFrame:
     key = F.concat_ws("|", *[F.coalesce(F.col(c).cast("string"), F.lit("\u0000")) for c in cols])
     lam = F.col("copies").cast("double") * F.lit(float(factor))
     return grouped.withColumn(
-        "draws", poisson_draw(lam, _uniform(key, seed, "draw-a"), _uniform(key, seed, "draw-b")))
+        "draws", poisson_draw(lam, uniform(key, seed, "draw-a"), uniform(key, seed, "draw-b")))
 
 
 def oversample(rows: DataFrame, factor: float = 5.0, seed: int = 42,

@@ -36,7 +36,7 @@ from pyspark.ml.classification import (
     OneVsRest,
     RandomForestClassifier,
 )
-from pyspark.ml.feature import IDF, CountVectorizerModel
+from pyspark.ml.feature import IDF, CountVectorizerModel, IndexToString, StringIndexer
 from pyspark.ml.param.shared import HasInputCol, HasOutputCol, Param, Params, TypeConverters
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
@@ -44,7 +44,7 @@ from pyspark.sql import functions as F
 
 from reviewlens.functions import text as text_fn
 from reviewlens.functions.stopwords import corpus_stop_words
-from reviewlens.operators import features, metrics
+from reviewlens.operators import features, metrics, sampling
 from reviewlens.operators.sampling import split_column
 
 SEED = 42
@@ -194,14 +194,49 @@ def collapse_copies(df: DataFrame) -> DataFrame:
             .agg(F.first("features").alias("features"), F.count(F.lit(1)).cast("double").alias("weight")))
 
 
-def training_layout(df: DataFrame, partitions: int | None = None) -> DataFrame:
+def oversample_weights(collapsed: DataFrame, factor: float = 5.0, seed: int = SEED,
+                       minority: Sequence[int] = (0, 1)) -> DataFrame:
+    """Resamples minority-label rows with replacement by redrawing their weights.
+
+    A row standing for ``w`` copies is drawn Poisson(``factor * w``) times, the
+    same distribution as resampling each copy Poisson(``factor``) times;
+    other labels keep their weight.  Rows drawn zero times drop out.
+    """
+    lam = F.col("weight") * F.lit(float(factor))
+    key = F.col("review_id").cast("string")
+    drawn = sampling.poisson_draw(lam, sampling.uniform(key, seed, "oversample-a"),
+                                  sampling.uniform(key, seed, "oversample-b")).cast("double")
+    weight = F.when(F.col("label").isin(list(minority)), drawn).otherwise(F.col("weight"))
+    return collapsed.withColumn("weight", weight).where(F.col("weight") > 0)
+
+
+def training_layout(df: DataFrame, partitions: int | None = None, oversample: float | None = None,
+                    seed: int = SEED) -> DataFrame:
     """Collapses copies, hash-partitions rows by key and sorts them, so seeded fits are repeatable.
 
     The layout depends only on the rows and the partition count, never on how
-    the input happened to be partitioned.
+    the input happened to be partitioned.  ``oversample`` resamples the
+    neutral and negative rows by that factor (off by default).
     """
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return collapse_copies(df).repartition(n, "review_id").sortWithinPartitions("review_id", "label")
+    rows = collapse_copies(df)
+    if oversample:
+        rows = oversample_weights(rows, oversample, seed)
+    return rows.repartition(n, "review_id").sortWithinPartitions("review_id", "label")
+
+
+def label_indexer(input_col: str = "label", output_col: str = "label_index") -> StringIndexer:
+    """Numbers class labels by falling frequency (ties by the label's string), as a pipeline stage."""
+    return StringIndexer(inputCol=input_col, outputCol=output_col, stringOrderType="frequencyDesc")
+
+
+def label_decoder(indexer_model, input_col: str = "prediction", output_col: str = "predicted_class") -> IndexToString:
+    """Turns predicted indices back into the labels an indexer was fitted on.
+
+    A model trained on indexed labels predicts frequency ranks; without this
+    stage, rank 0 (the commonest class) would be read as class 0.
+    """
+    return IndexToString(inputCol=input_col, outputCol=output_col, labels=indexer_model.labels)
 
 
 def scores(predictions: DataFrame, label: str = "label", prediction: str = "prediction") -> dict:
@@ -220,16 +255,19 @@ class TuningResult:
 
 
 def tune(family: str, train: DataFrame, seed: int = SEED, parallelism: int = 4,
-         grid: list[dict] | None = None) -> TuningResult:
+         grid: list[dict] | None = None, oversample: float | None = None) -> TuningResult:
     """Scores each candidate on an inner 80/20 split of ``train``, refits the best on all of it.
 
     ``train`` must carry ``review_id``, ``label`` and ``features``.  The best
     candidate has the highest validation F1; the first in grid order wins ties.
+    ``oversample`` rebalances only the rows a candidate is fitted on, after
+    the inner split, so resampled copies never reach the inner validation rows.
     """
     grid = parameter_grid(family) if grid is None else grid
     inner = train.withColumn("_inner", split_column("review_id", seed, (0.8, 0.2), ("fit", "check"), salt="tune"))
     # Laid out once and kept for every candidate, instead of one shuffle per fit.
-    fit_rows = training_layout(inner.where(F.col("_inner") == "fit")).persist(StorageLevel.MEMORY_AND_DISK)
+    fit_rows = training_layout(inner.where(F.col("_inner") == "fit"), oversample=oversample,
+                               seed=seed).persist(StorageLevel.MEMORY_AND_DISK)
     check_rows = inner.where(F.col("_inner") == "check")
 
     def run(params):
@@ -242,7 +280,7 @@ def tune(family: str, train: DataFrame, seed: int = SEED, parallelism: int = 4,
     finally:
         fit_rows.unpersist()
     best = max(range(len(grid)), key=lambda i: (f1s[i] if f1s[i] is not None else -1.0, -i))
-    model = classifier(family, **grid[best]).fit(training_layout(train))
+    model = classifier(family, **grid[best]).fit(training_layout(train, oversample=oversample, seed=seed))
     result = TuningResult(family, [{"params": format_params(p), "validation_f1": f} for p, f in zip(grid, f1s)],
                           best, model)
     return result

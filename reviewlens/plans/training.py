@@ -122,8 +122,13 @@ class TrainingRun:
 
 def train_sentiment_model(spark: SparkSession, base: str, model_path: str | None = None,
                           select_on: str = "test", seed: int = models.SEED,
-                          families: tuple = models.FAMILIES, parallelism: int = 4) -> TrainingRun:
-    """Runs the whole training job and saves the chosen model (overwriting ``model_path``)."""
+                          families: tuple = models.FAMILIES, parallelism: int = 4,
+                          oversample: float | None = None) -> TrainingRun:
+    """Runs the whole training job and saves the chosen model (overwriting ``model_path``).
+
+    ``oversample`` (off by default) resamples neutral and negative training
+    rows by that factor inside tuning, after the inner split.
+    """
     work = workspace.fresh_dir(spark, "training")
     model_path = model_path or f"{work}/model"
     prepared = prepare(spark, base, work, seed)
@@ -132,7 +137,7 @@ def train_sentiment_model(spark: SparkSession, base: str, model_path: str | None
     sizes = spark.read.parquet(f"{work}/split_sizes")
     feats = featurize_splits(prepared.rows)
     train = feats.rows.where(F.col("split") == "train")
-    tuning = {family: models.tune(family, train, seed, parallelism) for family in families}
+    tuning = {family: models.tune(family, train, seed, parallelism, oversample=oversample) for family in families}
     fitted = {family: t.model for family, t in tuning.items()}
     board = leaderboard(spark, fitted, feats.rows)
     board.write.mode("overwrite").parquet(f"{work}/leaderboard")

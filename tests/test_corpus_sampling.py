@@ -60,13 +60,13 @@ def test_oversample_counts_within_bounds(spark, sf001):
 
 def test_poisson_draw_mean_and_large_mean(spark):
     df = spark.range(20000).select(
-        sampling.poisson_draw(F.lit(5.0), sampling._uniform(F.col("id"), 1, "a"),
-                              sampling._uniform(F.col("id"), 1, "b")).alias("k"))
+        sampling.poisson_draw(F.lit(5.0), sampling.uniform(F.col("id"), 1, "a"),
+                              sampling.uniform(F.col("id"), 1, "b")).alias("k"))
     mean = df.agg(F.avg("k")).first()[0]
     assert abs(mean - 5.0) < 0.1
     big = spark.range(2000).select(
-        sampling.poisson_draw(F.lit(1e6), sampling._uniform(F.col("id"), 1, "a"),
-                              sampling._uniform(F.col("id"), 1, "b")).alias("k")).agg(F.avg("k")).first()[0]
+        sampling.poisson_draw(F.lit(1e6), sampling.uniform(F.col("id"), 1, "a"),
+                              sampling.uniform(F.col("id"), 1, "b")).alias("k")).agg(F.avg("k")).first()[0]
     assert abs(big - 1e6) < 200
 
 

@@ -135,3 +135,24 @@ def test_seeded_trees_ignore_input_partitioning(spark, family):
     pa = sorted(tuple(r) for r in models.predict(a, train).collect())
     pb = sorted(tuple(r) for r in models.predict(b, train).collect())
     assert pa == pb
+
+
+def test_oversampled_weights_stay_on_minority_rows(spark):
+    rows = _tiny_corpus(spark).withColumn("clean_text", F.col("review_text"))
+    train = models.featurize(models.bigram_feature_stages(rows), rows)
+    collapsed = models.collapse_copies(train)
+    before = {r["label"]: r["w"] for r in collapsed.groupBy("label").agg(F.sum("weight").alias("w")).collect()}
+    after = {r["label"]: r["w"] for r in models.oversample_weights(collapsed, 5.0).groupBy("label")
+             .agg(F.sum("weight").alias("w")).collect()}
+    assert after[2] == before[2]
+    for label in (0, 1):
+        assert abs(after[label] - 5 * before[label]) <= 4 * math.sqrt(5 * before[label]) + 1
+
+
+def test_indexed_labels_decode_back_to_classes(spark):
+    rows = _tiny_corpus(spark)
+    indexer = models.label_indexer().fit(rows)
+    assert indexer.labels[0] == "2"
+    indexed = indexer.transform(rows).withColumn("prediction", F.col("label_index"))
+    decoded = models.label_decoder(indexer).transform(indexed)
+    assert decoded.where(F.col("predicted_class") != F.col("label").cast("string")).count() == 0
