@@ -67,8 +67,7 @@ def tune_classifier(spark: SparkSession, base: str) -> DataFrame:
     feats = _featurized(spark, base)
     train = feats.rows.where(F.col("split") == "train")
     out = []
-    for family in models.FAMILIES:
-        result = models.tune(family, train)
+    for family, result in models.tune_families(models.FAMILIES, train).items():
         for i, cand in enumerate(result.candidates):
             out.append((family, cand["params"], cand["validation_f1"], i == result.best_index))
     return spark.createDataFrame(out, "family string, params string, validation_f1 double, best boolean")
@@ -77,7 +76,7 @@ def tune_classifier(spark: SparkSession, base: str) -> DataFrame:
 def _leaderboard(spark: SparkSession, base: str) -> DataFrame:
     feats = _featurized(spark, base)
     train = feats.rows.where(F.col("split") == "train")
-    fitted = {family: models.tune(family, train).model for family in models.FAMILIES}
+    fitted = {family: t.model for family, t in models.tune_families(models.FAMILIES, train).items()}
     return training.leaderboard(spark, fitted, feats.rows)
 
 

@@ -147,8 +147,7 @@ def parameter_grid(family: str) -> list[dict]:
         return [{"regParam": r} for r in (0.01, 0.1, 0.5)]
     if family == "random_forest":
         return [{"numTrees": t, "maxDepth": d} for t in (50, 100) for d in (5, 10)]
-    if family == "naive_bayes":
-        return [{}]
+    # Naive Bayes and the one-versus-rest families have one default candidate.
     return [{}]
 
 
@@ -254,36 +253,55 @@ class TuningResult:
     model: object = None
 
 
-def tune(family: str, train: DataFrame, seed: int = SEED, parallelism: int = 4,
-         grid: list[dict] | None = None, oversample: float | None = None) -> TuningResult:
-    """Scores each candidate on an inner 80/20 split of ``train``, refits the best on all of it.
+def tune_families(families: Sequence[str], train: DataFrame, seed: int = SEED, parallelism: int = 8,
+                  oversample: float | None = None) -> dict[str, TuningResult]:
+    """Tunes several families at once: every candidate of every grid shares one pool of fits.
 
-    ``train`` must carry ``review_id``, ``label`` and ``features``.  The best
-    candidate has the highest validation F1; the first in grid order wins ties.
-    ``oversample`` rebalances only the rows a candidate is fitted on, after
-    the inner split, so resampled copies never reach the inner validation rows.
+    Each candidate is fitted on the inner 80 % of ``train`` and scored by
+    weighted F1 on the inner 20 %; per family the best candidate (first in
+    grid order on ties) is refitted on all of ``train``, the refits also
+    running concurrently.  ``oversample`` rebalances only the rows a
+    candidate is fitted on, after the inner split, so resampled copies never
+    reach the inner validation rows.
     """
-    grid = parameter_grid(family) if grid is None else grid
     inner = train.withColumn("_inner", split_column("review_id", seed, (0.8, 0.2), ("fit", "check"), salt="tune"))
     # Laid out once and kept for every candidate, instead of one shuffle per fit.
     fit_rows = training_layout(inner.where(F.col("_inner") == "fit"), oversample=oversample,
                                seed=seed).persist(StorageLevel.MEMORY_AND_DISK)
+    all_rows = training_layout(train, oversample=oversample, seed=seed).persist(StorageLevel.MEMORY_AND_DISK)
     check_rows = inner.where(F.col("_inner") == "check")
+    candidates = [(family, i, params) for family in families for i, params in enumerate(parameter_grid(family))]
 
-    def run(params):
+    def score(candidate):
+        family, _, params = candidate
         model = classifier(family, **params).fit(fit_rows)
         return scores(model.transform(check_rows))["f1"]
 
+    results = {family: TuningResult(family) for family in families}
     try:
-        with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(grid)))) as pool:
-            f1s = list(pool.map(run, grid))
+        with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(candidates)))) as pool:
+            f1s = list(pool.map(score, candidates))
+            for (family, _, params), f1 in zip(candidates, f1s):
+                results[family].candidates.append({"params": format_params(params), "validation_f1": f1})
+            for family, result in results.items():
+                f1 = [c["validation_f1"] if c["validation_f1"] is not None else -1.0 for c in result.candidates]
+                result.best_index = max(range(len(f1)), key=lambda i: (f1[i], -i))
+
+            def refit(family):
+                return classifier(family, **parameter_grid(family)[results[family].best_index]).fit(all_rows)
+
+            for family, model in zip(families, pool.map(refit, families)):
+                results[family].model = model
     finally:
         fit_rows.unpersist()
-    best = max(range(len(grid)), key=lambda i: (f1s[i] if f1s[i] is not None else -1.0, -i))
-    model = classifier(family, **grid[best]).fit(training_layout(train, oversample=oversample, seed=seed))
-    result = TuningResult(family, [{"params": format_params(p), "validation_f1": f} for p, f in zip(grid, f1s)],
-                          best, model)
-    return result
+        all_rows.unpersist()
+    return results
+
+
+def tune(family: str, train: DataFrame, seed: int = SEED, parallelism: int = 4,
+         oversample: float | None = None) -> TuningResult:
+    """Tunes one family; see :func:`tune_families`."""
+    return tune_families([family], train, seed, parallelism, oversample)[family]
 
 
 def bigram_unit(feature_stages: Sequence, classifier_model, stop_words: Iterable[str] | None = None) -> PipelineModel:

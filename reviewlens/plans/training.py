@@ -17,6 +17,7 @@ Steps, each a Spark job over the whole corpus:
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -65,18 +66,30 @@ def featurize_splits(prepared: DataFrame) -> Featurized:
 
 
 def leaderboard(spark: SparkSession, fitted: dict, rows: DataFrame) -> DataFrame:
-    """One row per family: weighted F1 and accuracy on test and validation."""
-    out = []
-    for position, (family, model) in enumerate(fitted.items(), start=1):
-        predicted = model.transform(rows.where(F.col("split").isin("test", "validation")))
-        conf = (predicted.select("split", "label", F.col("prediction").cast("int").alias("predicted_label")))
+    """One row per family: weighted F1 and accuracy on test and validation.
+
+    Each family is scored with one confusion aggregate over both splits, and
+    the families are scored concurrently.
+    """
+    held_out = rows.where(F.col("split").isin("test", "validation"))
+
+    def score(family):
+        predicted = fitted[family].transform(held_out).select(
+            "split", "label", F.col("prediction").cast("int").alias("predicted_label"))
+        counts = (predicted.groupBy("split", "label", "predicted_label").agg(F.count(F.lit(1)).alias("count"))
+                  .collect())
         per_split = {}
         for split in ("test", "validation"):
-            row = metrics.scores_from_confusion(
-                metrics.confusion_counts(conf.where(F.col("split") == split))).first()
-            per_split[split] = row
-        out.append((position, family, per_split["test"]["f1"], per_split["test"]["accuracy"],
-                    per_split["validation"]["f1"], per_split["validation"]["accuracy"]))
+            conf = spark.createDataFrame([(r["label"], r["predicted_label"], r["count"]) for r in counts
+                                          if r["split"] == split], "label int, predicted_label int, count bigint")
+            per_split[split] = metrics.scores_from_confusion(conf).first()
+        return per_split
+
+    families = list(fitted)
+    with ThreadPoolExecutor(max_workers=len(families) or 1) as pool:
+        scored = list(pool.map(score, families))
+    out = [(position, family, s["test"]["f1"], s["test"]["accuracy"], s["validation"]["f1"],
+            s["validation"]["accuracy"]) for position, (family, s) in enumerate(zip(families, scored), start=1)]
     return spark.createDataFrame(
         out, "position int, family string, f1_test double, accuracy_test double, "
              "f1_validation double, accuracy_validation double")
@@ -122,7 +135,7 @@ class TrainingRun:
 
 def train_sentiment_model(spark: SparkSession, base: str, model_path: str | None = None,
                           select_on: str = "test", seed: int = models.SEED,
-                          families: tuple = models.FAMILIES, parallelism: int = 4,
+                          families: tuple = models.FAMILIES, parallelism: int = 8,
                           oversample: float | None = None) -> TrainingRun:
     """Runs the whole training job and saves the chosen model (overwriting ``model_path``).
 
@@ -137,7 +150,7 @@ def train_sentiment_model(spark: SparkSession, base: str, model_path: str | None
     sizes = spark.read.parquet(f"{work}/split_sizes")
     feats = featurize_splits(prepared.rows)
     train = feats.rows.where(F.col("split") == "train")
-    tuning = {family: models.tune(family, train, seed, parallelism, oversample=oversample) for family in families}
+    tuning = models.tune_families(families, train, seed, parallelism, oversample)
     fitted = {family: t.model for family, t in tuning.items()}
     board = leaderboard(spark, fitted, feats.rows)
     board.write.mode("overwrite").parquet(f"{work}/leaderboard")
