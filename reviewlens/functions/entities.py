@@ -4,7 +4,9 @@ Spark has no HTML decoder, and the HTML5 rules (2,000+ named references,
 legacy names without a semicolon, the Windows-1252 remapping of 0x80-0x9F)
 are too many for a chain of ``replace`` calls.  The decoder is therefore an
 Arrow-batched pandas UDF over the standard library's HTML5 implementation.
-Rows without an ``&`` are returned untouched without entering the decoder.
+Only texts containing ``&`` can change, so only those are shipped to Python:
+the UDF receives null for every other row (a validity bit, not the text),
+and the original text is kept for them.
 """
 
 from __future__ import annotations
@@ -43,4 +45,4 @@ def decode_entities(c: Column | str) -> Column:
     The output is not decoded again (``&amp;lt;`` gives ``&lt;``); null stays null.
     """
     col = F.col(c) if isinstance(c, str) else c
-    return _decode_once(col)
+    return F.coalesce(_decode_once(F.when(col.contains("&"), col)), col)
