@@ -27,3 +27,12 @@ def test_query_matches_sql(spark, sf001, con, mod, query, sql):
     df = getattr(mod, query)(spark, sf001)
     ok, got, exp = same_rows(df, con, sql.replace("{stop_list}", stop))
     assert ok, (sorted(set(got) - set(exp), key=repr)[:3], sorted(set(exp) - set(got), key=repr)[:3])
+
+
+def test_command_line_finds_jobs():
+    from reviewlens import cli
+    from reviewlens.plans import dashboard_jobs as jobs
+
+    assert cli.find_job("sentiment_counts") is jobs.sentiment_counts
+    with pytest.raises(SystemExit):
+        cli.find_job("no_such_job")
