@@ -3,8 +3,9 @@
 Each job reads the review dump, builds the labelled corpus and the 80/10/10
 split, fits features on training rows only and then does its own part.
 Jobs that need "a trained sentiment model" use :func:`sentiment_model`, which
-trains once per dataset folder and keeps the saved model under the shared
-checkpoint folder.
+trains once per version of the review dump (its folder, size and
+modification time) and keeps the saved model under the shared checkpoint
+folder.
 """
 
 from __future__ import annotations
@@ -97,7 +98,10 @@ def train_sentiment_model(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _model_path(spark: SparkSession, base: str) -> str:
-    digest = hashlib.sha1(base.rstrip("/").encode()).hexdigest()[:16]
+    """Where the model trained on the dump in ``base`` is kept; a changed dump gets a new path."""
+    dump = tables.table_path(base, "review_records")
+    key = f"{base.rstrip('/')}|{workspace.path_fingerprint(spark, dump)}"
+    digest = hashlib.sha1(key.encode()).hexdigest()[:16]
     return workspace.stable_dir(spark, f"models/sentiment-{digest}")
 
 

@@ -61,3 +61,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return fs.exists(hadoop_path)
+
+
+def path_fingerprint(spark: SparkSession, path: str) -> str:
+    """Size and last modification time of ``path`` (a file or a folder), for cache keys."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hadoop_path):
+        return "missing"
+    size = fs.getContentSummary(hadoop_path).getLength()
+    modified = fs.getFileStatus(hadoop_path).getModificationTime()
+    return f"{size}-{modified}"
