@@ -12,13 +12,19 @@ and the original text is kept for them.
 from __future__ import annotations
 
 import html
+import sys
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
 
+# Ship this module's functions to the Python workers by value, so the UDF
+# runs even where the package is not installed on the executors.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _decode_series(s: pd.Series) -> pd.Series:
     def one(v):
