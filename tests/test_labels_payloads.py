@@ -81,6 +81,7 @@ PAYLOAD_CASES = [
     (None, "malformed_json"),
     ('{"reviewText":"a","reviewText":"  "}', "empty_text"),
     ('{"reviewText":"x","overall":NaN}', None),
+    ('{"reviewText":"half \\ud800 pair, whole \\ud83d\\ude00"}', None),
 ]
 
 
@@ -106,6 +107,14 @@ def test_decoded_fields_keep_types_and_nan(spark):
     assert second["label"] is None and second["overall"] == 4.0
 
 
+def test_unpaired_surrogate_does_not_break_the_batch(spark):
+    # Made-up payload: an escaped unpaired surrogate is valid JSON but not valid UTF-8.
+    records = spark.createDataFrame([(0, 0, '{"reviewText": "a \\ud800 b \\ud83d\\ude00"}')],
+                                    "partition int, offset bigint, value string")
+    row = messages.decode_messages(records).first()
+    assert row["reviewText"] == "a \ufffd b \U0001F600"
+
+
 def test_parse_payload_is_the_python_grammar():
     assert parse_payload('{"reviewText": "x", "overall": Infinity}')["overall"] == "Infinity"
     assert parse_payload("{'reviewText': 'x'}")["reject_reason"] == "malformed_json"
