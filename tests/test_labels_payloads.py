@@ -131,3 +131,40 @@ def test_encode_then_decode_round_trips(spark):
     assert decoded[1]["asin"] == "B01" and decoded[1]["overall"] == 5.0
     assert decoded[2]["overall"] is None and decoded[2]["label"] is None
     assert decoded[3]["reviewText"] == "" and decoded[3]["review_id"] == 3
+
+
+def _random_payloads(n=300, seed=5):
+    import json
+    import random
+
+    rnd = random.Random(seed)
+    pool = [None, True, 0, -7, 2**31, 2**63, 3.5, float("nan"), float("inf"), "", " ", "Très bon 😀",
+            " x", [1], {"a": 1}, "a\\nb"]
+    out = []
+    for _ in range(n):
+        doc = {}
+        for key in ("review_id", "asin", "reviewText", "overall", "label", "summary", "unixReviewTime"):
+            if rnd.random() < 0.8:
+                doc[key] = rnd.choice(pool)
+        out.append(json.dumps(doc, ensure_ascii=rnd.random() < 0.5))
+    return out
+
+
+def test_random_payloads_decode_like_python(spark):
+    payloads = _random_payloads()
+    records = spark.createDataFrame([(0, i, v) for i, v in enumerate(payloads)],
+                                    "partition int, offset bigint, value string")
+    got = {r["offset"]: r for r in messages.decode_messages(records).collect()}
+    reasons = {r["offset"]: r["reject_reason"] for r in messages.classify_messages(records).collect()}
+    for i, value in enumerate(payloads):
+        want = parse_payload(value)
+        assert reasons[i] == want["reject_reason"]
+        row = got[i]
+        for field in ("review_id", "asin", "reviewText", "label", "summary", "unix_review_time"):
+            assert row[field] == want[field], (value, field)
+        if want["overall"] is None:
+            assert row["overall"] is None
+        elif want["overall"] == "NaN":
+            assert math.isnan(row["overall"])
+        else:
+            assert row["overall"] == float(want["overall"])

@@ -114,3 +114,31 @@ def test_hashed_recipe_beats_the_majority_baseline_on_held_out_rows(spark, sf001
     assert hashed["f1_validation"] > baseline["f1_validation"]
     for row in board.values():
         assert all(0.0 <= row[k] <= 1.0 for k in ("f1_test", "accuracy_test", "f1_validation", "accuracy_validation"))
+
+
+def test_labelled_csv_round_trip_is_exact(spark, sf001):
+    written = feature_jobs.labelled_corpus(spark, sf001)
+    back = feature_jobs.labelled_csv_roundtrip(spark, sf001)
+    assert back.exceptAll(written).count() == 0 and written.exceptAll(back).count() == 0
+    assert back.where("review_text = ''").count() == written.where("review_text = ''").count() > 0
+
+
+def test_saved_model_scores_like_the_batch_and_the_stream(spark, sf0001):
+    from pyspark.sql import functions as F
+
+    from reviewlens import tables
+    from reviewlens.operators import messages
+    from reviewlens.plans import models, stream_jobs
+
+    roundtrip = model_jobs.model_roundtrip(spark, sf0001)
+    assert roundtrip.count() > 0
+    assert roundtrip.where("prediction_before <> prediction_after").count() == 0
+    assert roundtrip.where(~F.col("prediction_before").isin(0, 1, 2)).count() == 0
+
+    model = model_jobs.sentiment_model(spark, sf0001)
+    accepted = messages.accepted(messages.with_payload(tables.review_messages(spark, sf0001)))
+    batch = messages.prediction_record(
+        models.predict(model, accepted.withColumn("review_text", F.col("reviewText")),
+                       accepted.columns), "prediction", "ts").drop("created_at")
+    streamed = stream_jobs.score_review_stream(spark, sf0001).drop("created_at")
+    assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
