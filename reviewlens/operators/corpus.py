@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from reviewlens.functions.labels import rating_label, rating_sentiment
 from reviewlens.functions.text import clean_corpus_text, is_nonblank
+from reviewlens.operators import broadcast
 from reviewlens.tables import spread
 
 KEY = "review_id"
@@ -89,5 +90,5 @@ def preview_reviews(records: DataFrame, n: int = 5) -> DataFrame:
     """
     first_ids = (records.select(KEY).where(F.col(KEY).isNotNull()).distinct()
                  .orderBy(KEY).limit(n))
-    chosen = records.join(F.broadcast(first_ids), KEY, "left_semi")
+    chosen = records.join(broadcast.bounded(first_ids, n), KEY, "left_semi")
     return chosen.dropDuplicates([KEY]).orderBy(KEY)

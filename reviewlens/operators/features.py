@@ -10,7 +10,7 @@ the JVM.
 The bigram vocabulary is ranked by count, then by the bigram's string, so the
 cut at ``k`` never depends on partitioning (Spark's ``CountVectorizer``
 breaks ties arbitrarily).  The vocabulary is at most ``k`` rows, which bounds
-every broadcast of it.
+every broadcast of it (see :mod:`reviewlens.operators.broadcast`).
 """
 
 from __future__ import annotations
@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewlens.functions.stopwords import spark_english_stop_words
+from reviewlens.operators import broadcast
 
 VOCABULARY_SIZE = 3000
 HASH_BUCKETS = 1000
@@ -77,13 +78,15 @@ def bigram_vocabulary(docs: DataFrame, k: int = VOCABULARY_SIZE, bigram_col: str
 
 
 def count_vectors(docs: DataFrame, vocabulary: DataFrame, bigram_col: str = "bigrams",
-                  key: str = "review_id") -> DataFrame:
+                  key: str = "review_id", vocabulary_size: int = VOCABULARY_SIZE) -> DataFrame:
     """Per document, the count of each vocabulary bigram it contains.
 
-    The vocabulary is bounded by ``k``, so it is broadcast to the documents.
+    The vocabulary has at most ``vocabulary_size`` rows, so it is broadcast
+    to the documents when that bound is small.
     """
     occurrences = docs.select(key, F.explode(bigram_col).alias("bigram"))
-    return (occurrences.join(F.broadcast(vocabulary.select("bigram", "term_index")), "bigram")
+    terms = broadcast.bounded(vocabulary.select("bigram", "term_index"), vocabulary_size)
+    return (occurrences.join(terms, "bigram")
             .groupBy(key, "term_index").agg(F.count(F.lit(1)).alias("count")))
 
 
@@ -92,7 +95,8 @@ def document_frequencies(counts: DataFrame) -> DataFrame:
     return counts.groupBy("term_index").agg(F.count(F.lit(1)).alias("df"))
 
 
-def tf_idf(counts: DataFrame, n_docs: int, frequencies: DataFrame | None = None) -> DataFrame:
+def tf_idf(counts: DataFrame, n_docs: int, frequencies: DataFrame | None = None,
+           vocabulary_size: int = VOCABULARY_SIZE) -> DataFrame:
     """``count * ln((N + 1) / (df + 1))`` per document and term; no normalisation.
 
     ``frequencies`` defaults to those of ``counts`` itself; pass training-set
@@ -100,7 +104,7 @@ def tf_idf(counts: DataFrame, n_docs: int, frequencies: DataFrame | None = None)
     """
     frequencies = document_frequencies(counts) if frequencies is None else frequencies
     idf = F.log((F.lit(float(n_docs)) + 1.0) / (F.col("df") + 1.0))
-    return (counts.join(F.broadcast(frequencies), "term_index")
+    return (counts.join(broadcast.bounded(frequencies, vocabulary_size), "term_index")
             .select("review_id", "term_index", (F.col("count") * idf).alias("weight")))
 
 

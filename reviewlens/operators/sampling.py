@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reviewlens.operators import broadcast
+
 SPLITS = ("train", "validation", "test")
 DEFAULT_SHARES = (0.8, 0.1, 0.1)
 
@@ -76,7 +78,7 @@ def sample_reviews(records: DataFrame, n: int = 50, seed: int = 42) -> DataFrame
     rank = F.xxhash64(F.lit(seed), F.col("review_id"))
     drawn = (records.select("review_id").where(F.col("review_id").isNotNull()).distinct()
              .orderBy(rank, "review_id").limit(n))
-    chosen = records.join(F.broadcast(drawn), "review_id", "left_semi")
+    chosen = records.join(broadcast.bounded(drawn, n), "review_id", "left_semi")
     return chosen.select("review_id", "review_text", "overall").dropDuplicates(["review_id"])
 
 

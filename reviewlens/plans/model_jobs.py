@@ -172,8 +172,9 @@ def naive_bayes(spark: SparkSession, base: str) -> DataFrame:
     vocab = workspace.materialize(features.bigram_vocabulary(rows), "nb-vocabulary")
     counts = features.count_vectors(docs, vocab)
     x = workspace.materialize(features.tf_idf(counts, docs.count()), "nb-weights")
-    fitted = nb.fit(rows.select("review_id", "label"), x, vocab.count())
-    return nb.predict(fitted, docs, x)
+    size = vocab.count()
+    fitted = nb.fit(rows.select("review_id", "label"), x, size)
+    return nb.predict(fitted, docs, x, vocabulary_size=size)
 
 
 def _split_scores(predicted: DataFrame, split: str) -> tuple:

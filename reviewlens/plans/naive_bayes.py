@@ -23,6 +23,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reviewlens.operators import broadcast
+
 
 @dataclass
 class NaiveBayesFit:
@@ -52,14 +54,16 @@ def fit(rows: DataFrame, x: DataFrame, vocabulary_size: int, smoothing: float =
     return NaiveBayesFit(classes, priors, log_norms, weights)
 
 
-def predict(model: NaiveBayesFit, docs: DataFrame, x: DataFrame, all_classes=(0, 1, 2)) -> DataFrame:
+def predict(model: NaiveBayesFit, docs: DataFrame, x: DataFrame, all_classes=(0, 1, 2),
+            vocabulary_size: int = 3000) -> DataFrame:
     """Per document: predicted class (smallest on ties) and class probabilities.
 
     ``docs`` lists every document (``review_id``), including those without
     features; classes absent from training get probability 0.
     """
     totals = x.groupBy("review_id").agg(F.sum("weight").alias("x_total"))
-    sparse = (x.join(F.broadcast(model.weights), "term_index")
+    bound = len(model.classes) * vocabulary_size
+    sparse = (x.join(broadcast.bounded(model.weights, bound), "term_index")
               .groupBy("review_id")
               .agg(*[F.sum(F.when(F.col("label") == c, F.col("weight") * F.col("log_w")).otherwise(0.0))
                      .alias(f"sparse_{c}") for c in model.classes]))
