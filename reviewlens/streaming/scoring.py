@@ -47,14 +47,18 @@ def score_batch(parsed: DataFrame, model: PipelineModel) -> tuple[DataFrame, Dat
 
 
 def start_scoring(records: DataFrame, model: PipelineModel, log_path: str, rejects_path: str,
-                  checkpoint: str, trigger: dict | None = None, name: str | None = None) -> StreamingQuery:
+                  checkpoint: str, trigger: dict | None = None, name: str | None = None,
+                  time_col: str | None = None) -> StreamingQuery:
     """Starts the scoring stream over a streaming DataFrame of topic records.
 
     ``records`` needs ``partition``, ``offset``, ``ts`` and ``value``.
     ``trigger`` is passed to ``DataStreamWriter.trigger`` (default
-    ``availableNow``: drain what is there and stop).
+    ``availableNow``: drain what is there and stop).  ``created_at`` is the
+    processing time unless ``time_col`` names a column to stamp instead
+    (for example ``ts``, the record time, which makes the log reproducible).
     """
-    parsed = messages.with_payload(records).withColumn("created_at", F.current_timestamp())
+    stamp = F.col(time_col) if time_col else F.current_timestamp()
+    parsed = messages.with_payload(records).withColumn("created_at", stamp)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)

@@ -57,6 +57,20 @@ def test_scoring_stream_equals_batch_and_restart_adds_nothing(spark, sf001, scra
     assert days and all(len(str(d)) == 10 for d in days)
 
 
+def test_scoring_can_stamp_the_record_time(spark, sf0001, scratch):
+    source = _split_into_files(tables.review_messages(spark, sf0001), f"{scratch}/topic", 2)
+    stream = spark.readStream.schema(tables.REVIEW_MESSAGES).parquet(source)
+    scoring.start_scoring(stream, models.keyword_rule_model(), f"{scratch}/log", f"{scratch}/dead",
+                          f"{scratch}/ckpt", {"availableNow": True}, time_col="ts").awaitTermination()
+    got = scoring.read_log(spark, f"{scratch}/log")
+    expected = _batch_scored(spark, sf0001)
+    with_time = messages.prediction_record(
+        messages.keyword_scored(messages.accepted(messages.with_payload(tables.review_messages(spark, sf0001)))),
+        "prediction", "ts")
+    assert got.exceptAll(with_time).count() == 0 and with_time.exceptAll(got).count() == 0
+    assert expected.count() == got.count()
+
+
 def test_latest_snapshot_equals_batch_top_n(spark, sf001, scratch):
     log = tables.sentiment_log(spark, sf001)
     source = _split_into_files(log, f"{scratch}/log", 4)
