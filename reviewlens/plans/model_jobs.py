@@ -211,3 +211,18 @@ def compare_recipes(spark: SparkSession, base: str) -> DataFrame:
         out.append(("majority_baseline", *_split_scores(constant, "test"), *_split_scores(constant, "validation")))
     return spark.createDataFrame(out, "recipe string, f1_test double, accuracy_test double, "
                                       "f1_validation double, accuracy_validation double")
+
+
+def product_model_sentiment(spark: SparkSession, base: str) -> DataFrame:
+    """Reviews per product and class predicted by the trained model: the per-product dashboard view.
+
+    Products ride along with each review through scoring, so no join is
+    needed; a product holding a large share of the reviews is combined
+    map-side in the final count.
+    """
+    model = sentiment_model(spark, base)
+    reviews = corpus.distinct_reviews(tables.review_records(spark, base), "asin", "review_text")
+    scorable = reviews.where(is_nonblank("review_text"))
+    scored = models.predict(model, scorable, ("review_id", "asin"))
+    return (scored.groupBy("asin", prediction_name("prediction").alias("predicted_sentiment"))
+            .agg(F.count(F.lit(1)).alias("total")))
