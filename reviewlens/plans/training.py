@@ -95,6 +95,25 @@ def leaderboard(spark: SparkSession, fitted: dict, rows: DataFrame) -> DataFrame
              "f1_validation double, accuracy_validation double")
 
 
+HASHED_FAMILY = "hashed_logistic_regression"
+
+
+def hashed_candidate(spark: SparkSession, base: str, seed: int = models.SEED):
+    """Fits the hashed-unigram recipe on the raw text of the same training rows.
+
+    Returns the fitted unit and its scores ({"f1", "accuracy"}) per held-out
+    split, measured on raw text through the unit's own cleaner.
+    """
+    labelled = corpus.nonempty_clean_text(corpus.labelled_with_raw_text(tables.review_records(spark, base)))
+    rows = workspace.materialize(labelled.withColumn("split", split_column("review_id", seed)), "hashed-corpus")
+    raw = rows.select("review_id", F.col("raw_text").alias("review_text"), "label", "split")
+    unit = models.fit_hashed_unit(raw.where(F.col("split") == "train"))
+    held_out = raw.where(F.col("split").isin("test", "validation"))
+    predicted = unit.transform(held_out).select("split", "label", "prediction")
+    scored = {split: models.scores(predicted.where(F.col("split") == split)) for split in ("test", "validation")}
+    return unit, scored
+
+
 def select_model(board: DataFrame, split: str = "test") -> DataFrame:
     """The family with the highest weighted F1 on ``split``; the smallest position wins ties."""
     return (board.orderBy(F.desc_nulls_last(f"f1_{split}"), F.asc("position")).limit(1)
@@ -136,11 +155,13 @@ class TrainingRun:
 def train_sentiment_model(spark: SparkSession, base: str, model_path: str | None = None,
                           select_on: str = "test", seed: int = models.SEED,
                           families: tuple = models.FAMILIES, parallelism: int = 8,
-                          oversample: float | None = None) -> TrainingRun:
+                          oversample: float | None = None, recipes: tuple = ("bigram",)) -> TrainingRun:
     """Runs the whole training job and saves the chosen model (overwriting ``model_path``).
 
     ``oversample`` (off by default) resamples neutral and negative training
-    rows by that factor inside tuning, after the inner split.
+    rows by that factor inside tuning, after the inner split.  With
+    ``"hashed"`` in ``recipes``, the hashed-unigram recipe joins the
+    leaderboard as one more candidate, fitted on the same training rows.
     """
     work = workspace.fresh_dir(spark, "training")
     model_path = model_path or f"{work}/model"
@@ -153,11 +174,19 @@ def train_sentiment_model(spark: SparkSession, base: str, model_path: str | None
     tuning = models.tune_families(families, train, seed, parallelism, oversample)
     fitted = {family: t.model for family, t in tuning.items()}
     board = leaderboard(spark, fitted, feats.rows)
+    units = {family: None for family in fitted}
+    if "hashed" in recipes:
+        hashed_unit, hashed_scores = hashed_candidate(spark, base, seed)
+        units[HASHED_FAMILY] = hashed_unit
+        extra = spark.createDataFrame(
+            [(len(fitted) + 1, HASHED_FAMILY, hashed_scores["test"]["f1"], hashed_scores["test"]["accuracy"],
+              hashed_scores["validation"]["f1"], hashed_scores["validation"]["accuracy"])], board.schema)
+        board = board.unionByName(extra)
     board.write.mode("overwrite").parquet(f"{work}/leaderboard")
     board = spark.read.parquet(f"{work}/leaderboard")
     chosen = select_model(board, select_on)
     winner = chosen.first()["family"]
-    unit = models.bigram_unit(feats.stages, fitted[winner])
+    unit = units.get(winner) or models.bigram_unit(feats.stages, fitted[winner])
     unit.write().overwrite().save(model_path)
     mark_complete(spark, model_path)
     result = chosen.select(

@@ -142,3 +142,18 @@ def test_saved_model_scores_like_the_batch_and_the_stream(spark, sf0001):
                        accepted.columns), "prediction", "ts").drop("created_at")
     streamed = stream_jobs.score_review_stream(spark, sf0001).drop("created_at")
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+
+
+def test_training_with_the_hashed_recipe_beats_the_baseline(spark, sf001):
+    from pyspark.ml import PipelineModel
+
+    from reviewlens.plans import models, training
+
+    run = training.train_sentiment_model(spark, sf001, recipes=("bigram", "hashed"))
+    result = run.result.first()
+    assert run.board.count() == 4
+    assert result["f1_test"] > result["baseline_f1"]
+    loaded = PipelineModel.load(run.model_path)
+    assert isinstance(loaded.stages[0], models.TextCleaner)
+    scored = models.predict(loaded, model_jobs.scorable_reviews(spark, sf001))
+    assert scored.where("prediction not in (0, 1, 2)").count() == 0
