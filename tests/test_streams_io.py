@@ -154,3 +154,23 @@ def test_failed_batch_is_replayed_without_loss_or_repeats(spark, sf0001, scratch
     expected = _batch_scored(spark, sf0001)
     assert got_log.drop("created_at").exceptAll(expected).count() == 0
     assert expected.exceptAll(got_log.drop("created_at")).count() == 0
+
+
+def test_replay_publishes_one_line_per_message(spark, sf001, scratch):
+    import json
+
+    from reviewlens.plans import feature_jobs, io_jobs
+    from reviewlens.sources import topic
+
+    messages_df = io_jobs.replay_messages(feature_jobs.labelled_corpus(spark, sf001), 50, 42)
+    topic.publish(messages_df, folder=f"{scratch}/topic")
+    lines = [r["value"] for r in spark.read.text(f"{scratch}/topic").collect()]
+    assert sorted(lines) == sorted(r["value"] for r in messages_df.collect())
+    assert len(lines) == 50
+    for line in lines:
+        doc = json.loads(line)
+        assert list(doc)[:2] == ["review_id", "reviewText"]
+        assert set(doc) <= {"review_id", "reviewText", "label", "overall"}
+    again = sorted(r["review_id"] for r in io_jobs.replay_messages(
+        feature_jobs.labelled_corpus(spark, sf001).repartition(5), 50, 42).collect())
+    assert again == sorted(r["review_id"] for r in messages_df.collect())
