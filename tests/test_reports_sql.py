@@ -1,4 +1,8 @@
-"""Reports, labels and text cleaners against the SQL statements beside them, on the sf0.01 tables."""
+"""Reports, labels and text cleaners against the SQL statements beside them.
+
+They run on the sf0.01 tables and on the odd tables (nulls, repeated rows,
+repeated keys).
+"""
 
 from __future__ import annotations
 
@@ -16,15 +20,18 @@ def _cases():
                 yield pytest.param(mod, name[:-4].lower(), getattr(mod, name), id=name[:-4].lower())
 
 
-@pytest.fixture(scope="module")
-def con(sf001):
-    return duck(sf001)
+_CONNECTIONS = {}
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("mod,query,sql", list(_cases()))
-def test_query_matches_sql(spark, sf001, con, mod, query, sql):
+def test_query_matches_sql(spark, data_dir, folder, mod, query, sql):
+    import os
+
+    base = os.path.join(data_dir, folder)
+    con = _CONNECTIONS.setdefault(base, duck(base))
     stop = "[" + ", ".join("'" + w.replace("'", "''") + "'" for w in corpus_stop_words()) + "]"
-    df = getattr(mod, query)(spark, sf001)
+    df = getattr(mod, query)(spark, base)
     ok, got, exp = same_rows(df, con, sql.replace("{stop_list}", stop))
     assert ok, (sorted(set(got) - set(exp), key=repr)[:3], sorted(set(exp) - set(got), key=repr)[:3])
 
