@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -38,11 +38,21 @@ def _write_batch(df: DataFrame, path: str, batch_id: int, partitions: tuple[str,
      .partitionBy(*partitions, "batch").parquet(path))
 
 
+def document_id(partition: Column, offset: Column) -> Column:
+    """A stable 24-hex document id for a topic record, from its partition and offset.
+
+    Replays of a record get the same id, and the dashboard reports use it
+    to break ties between rows of one micro-batch.
+    """
+    return F.substring(F.md5(F.concat_ws(":", partition.cast("string"), offset.cast("string"))), 1, 24)
+
+
 def score_batch(parsed: DataFrame, model: PipelineModel) -> tuple[DataFrame, DataFrame]:
     """Splits one parsed batch into scored log rows and dead-letter rows."""
     accepted = messages.accepted(parsed, "created_at")
     scored = model.transform(accepted.withColumn("review_text", F.col("reviewText")))
     log = messages.prediction_record(scored, "prediction", "created_at")
+    log = log.withColumn("doc_id", document_id(F.col("partition"), F.col("offset")))
     return log.withColumn("day", day_key("created_at")), messages.rejected(parsed)
 
 
@@ -98,6 +108,22 @@ def read_log(spark, log_path: str) -> DataFrame:
     return _read_output(spark, log_path, LOG_COLUMNS, LOG_SCHEMA)
 
 
+SENTIMENT_LOG_COLUMNS = ("doc_id", "reviewText", "cleanedReview", "predicted_label", "predicted_sentiment",
+                         "summary", "overall", "label", "created_at")
+
+
+def read_log_documents(spark, log_path: str) -> DataFrame:
+    """The prediction log shaped like the ``sentiment_log`` table, for the dashboard reports."""
+    try:
+        return spark.read.parquet(log_path).select(*SENTIMENT_LOG_COLUMNS)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
+            raise
+        from reviewlens.tables import SENTIMENT_LOG
+
+        return spark.createDataFrame([], SENTIMENT_LOG)
+
+
 def read_rejects(spark, rejects_path: str) -> DataFrame:
     """The dead-letter records written by the scoring stream (empty if none were rejected)."""
     return _read_output(spark, rejects_path, REJECT_COLUMNS, REJECT_SCHEMA)

@@ -55,6 +55,11 @@ def test_scoring_stream_equals_batch_and_restart_adds_nothing(spark, sf001, scra
     assert reasons.exceptAll(got_rejects.select("partition", "offset", "reject_reason")).count() == 0
     days = {r[0] for r in spark.read.parquet(log).select("day").distinct().collect()}
     assert days and all(len(str(d)) == 10 for d in days)
+    # The stored log feeds the dashboard reports directly.
+    documents = scoring.read_log_documents(spark, log)
+    assert documents.select("doc_id").distinct().count() == got_log.count()
+    counts = {r["predicted_sentiment"]: r["total"] for r in dashboard.sentiment_counts(documents).collect()}
+    assert sum(counts.values()) == got_log.count() and {"Positive", "Neutral", "Negative"} <= set(counts)
 
 
 def test_scoring_can_stamp_the_record_time(spark, sf0001, scratch):
