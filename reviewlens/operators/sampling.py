@@ -150,8 +150,9 @@ def oversample(rows: DataFrame, factor: float = 5.0, seed: int = 42,
     """Rows of the minority labels repeated a Poisson(``factor``) number of times each.
 
     Rows of other labels appear exactly once.  Rows are never altered, only
-    repeated.  Output is produced in chunks after a round-robin repartition,
-    so one heavily repeated group does not land in a single task.
+    repeated.  Output is produced in chunks spread by a hash of the row and
+    the chunk number, so one heavily repeated group does not land in a
+    single task (and adaptive execution can still coalesce small outputs).
     """
     cols = rows.columns
     is_minority = F.col(label_col).isin(list(minority))
@@ -162,7 +163,7 @@ def oversample(rows: DataFrame, factor: float = 5.0, seed: int = 42,
                   F.lit(0), ((F.col("draws") - 1) / F.lit(_CHUNK)).cast("long"))))
               .withColumn("size", F.least(F.lit(_CHUNK).cast("long"),
                                           F.col("draws") - F.col("chunk") * F.lit(_CHUNK)))
-              .repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
+              .repartition(F.xxhash64(*[F.col(c) for c in cols], F.col("chunk"))))
     repeated = (chunks.withColumn("_one", F.explode(F.array_repeat(F.lit(1), F.col("size").cast("int"))))
                 .select(*cols))
     return majority.unionByName(repeated)

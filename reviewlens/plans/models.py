@@ -22,6 +22,7 @@ forests, boosted trees) give the same model on any input partitioning.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
@@ -209,19 +210,27 @@ def oversample_weights(collapsed: DataFrame, factor: float = 5.0, seed: int = SE
     return collapsed.withColumn("weight", weight).where(F.col("weight") > 0)
 
 
+# Training rows per partition of the fit layout, and the most partitions it uses.
+ROWS_PER_FIT_PARTITION = 4_000
+MAX_FIT_PARTITIONS = 4_096
+
+
 def training_layout(df: DataFrame, partitions: int | None = None, oversample: float | None = None,
                     seed: int = SEED) -> DataFrame:
     """Collapses copies, hash-partitions rows by key and sorts them, so seeded fits are repeatable.
 
-    The layout depends only on the rows and the partition count, never on how
-    the input happened to be partitioned.  ``oversample`` resamples the
+    The partition count comes from the number of (collapsed) rows, not from
+    cluster settings, so the layout - and with it every seeded fit - depends
+    only on the rows, never on how the input happened to be partitioned or
+    on ``spark.sql.shuffle.partitions``.  ``oversample`` resamples the
     neutral and negative rows by that factor (off by default).
     """
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     rows = collapse_copies(df)
     if oversample:
         rows = oversample_weights(rows, oversample, seed)
-    return rows.repartition(n, "review_id").sortWithinPartitions("review_id", "label")
+    if partitions is None:
+        partitions = min(MAX_FIT_PARTITIONS, max(1, math.ceil(rows.count() / ROWS_PER_FIT_PARTITION)))
+    return rows.repartition(partitions, "review_id").sortWithinPartitions("review_id", "label")
 
 
 def label_indexer(input_col: str = "label", output_col: str = "label_index") -> StringIndexer:
