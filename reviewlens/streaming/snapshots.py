@@ -82,10 +82,14 @@ def start_latest(log_stream: DataFrame, path: str, checkpoint: str, n: int = 10,
 
 def start_counts(log_stream: DataFrame, key: Column, key_name: str, path: str, checkpoint: str,
                  always: Sequence[str] = (), trigger: dict | None = None,
-                 finish: Callable[[DataFrame], DataFrame] | None = None) -> StreamingQuery:
+                 finish: Callable[[DataFrame], DataFrame] | None = None,
+                 state_partitions: int = 8) -> StreamingQuery:
     """Keeps row counts per ``key`` current, writing the complete table after each batch.
 
-    Values in ``always`` are listed at zero until they occur.
+    Values in ``always`` are listed at zero until they occur.  The state (one
+    row per key: a class or a day) lives in ``state_partitions`` partitions;
+    Spark fixes that number when the query first starts and keeps it in the
+    checkpoint, so it is set only around the start.
     """
     counts = log_stream.groupBy(key.alias(key_name)).agg(F.count(F.lit(1)).alias("total"))
 
@@ -98,6 +102,12 @@ def start_counts(log_stream: DataFrame, key: Column, key_name: str, path: str, c
             table = finish(table)
         _write_snapshot(table, path, batch_id)
 
-    return (counts.writeStream.outputMode("complete").foreachBatch(handle)
-            .option("checkpointLocation", checkpoint)
-            .trigger(**(trigger or {"processingTime": "3 seconds"})).start())
+    spark = log_stream.sparkSession
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        return (counts.writeStream.outputMode("complete").foreachBatch(handle)
+                .option("checkpointLocation", checkpoint)
+                .trigger(**(trigger or {"processingTime": "3 seconds"})).start())
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
