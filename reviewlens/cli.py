@@ -35,6 +35,7 @@ def find_job(name: str):
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parses the command line, runs the job and shows or writes its result."""
     parser = argparse.ArgumentParser(prog="reviewlens", description=__doc__.split("\n\n")[0])
     parser.add_argument("job", help="job name, e.g. sentiment_counts")
     parser.add_argument("tables", help="folder holding review_records.parquet and the other tables")

@@ -42,6 +42,7 @@ def stop_word_remover(input_col: str = "tokens", output_col: str = "filtered",
 
 
 def bigram_maker(input_col: str = "filtered", output_col: str = "bigrams") -> NGram:
+    """Adjacent token pairs joined by one space; fewer than two tokens give none."""
     return NGram(n=2, inputCol=input_col, outputCol=output_col)
 
 

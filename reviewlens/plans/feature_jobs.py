@@ -75,6 +75,7 @@ def sample_reviews(spark: SparkSession, base: str) -> DataFrame:
 
 
 def message_tokens(spark: SparkSession, base: str) -> DataFrame:
+    """Each distinct review's serving-cleaned text and its ``tokens`` array."""
     reviews = corpus.distinct_reviews(tables.review_records(spark, base), "review_text")
     cleaned = reviews.select("review_id", text_fn.clean_message_text("review_text").alias("clean_text"))
     return features.tokenizer("clean_text", "tokens").transform(cleaned)

@@ -153,6 +153,7 @@ def parameter_grid(family: str) -> list[dict]:
 
 
 def format_params(params: dict) -> str:
+    """A candidate's parameters as text, e.g. ``numTrees=50, maxDepth=5``."""
     return ", ".join(f"{k}={v}" for k, v in params.items()) or "default"
 
 

@@ -132,6 +132,7 @@ def baseline_f1(rows: DataFrame) -> float | None:
 
 
 def completion_marker(model_path: str) -> str:
+    """Path of the marker written once the model at ``model_path`` is saved in full."""
     return f"{model_path.rstrip('/')}.complete"
 
 

@@ -59,8 +59,10 @@ def write_labelled_csv(corpus: DataFrame, path: str) -> str:
 
 
 def read_labelled_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Reads a labelled corpus written by :func:`write_labelled_csv`."""
     return read_csv(spark, path, LABELLED_CORPUS)
 
 
 def read_history_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Reads a history export (date, asin, text, sentiment, score)."""
     return read_csv(spark, path, HISTORY_SCHEMA)

@@ -42,6 +42,7 @@ SCHEMAS = {
 
 
 def table_path(base: str, name: str) -> str:
+    """Path of table ``name`` (one Parquet dataset) inside the folder ``base``."""
     return f"{base.rstrip('/')}/{name}.parquet"
 
 
@@ -51,18 +52,22 @@ def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
 
 
 def review_records(spark: SparkSession, base: str) -> DataFrame:
+    """The raw review dump."""
     return read_table(spark, base, "review_records")
 
 
 def review_messages(spark: SparkSession, base: str) -> DataFrame:
+    """Records of the review topic: partition, offset, producer time, topic and JSON value."""
     return read_table(spark, base, "review_messages")
 
 
 def sentiment_log(spark: SparkSession, base: str) -> DataFrame:
+    """The prediction log the dashboards read."""
     return read_table(spark, base, "sentiment_log")
 
 
 def legacy_predictions(spark: SparkSession, base: str) -> DataFrame:
+    """The older history collection (date, asin, text, sentiment, score)."""
     return read_table(spark, base, "legacy_predictions")
 
 
