@@ -16,12 +16,20 @@ from reviewlens.functions.stopwords import corpus_stop_words
 from reviewlens.plans import feature_jobs, io_jobs, message_jobs, model_jobs, review_jobs
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def folder(request, data_dir):
+    import os
+
+    return os.path.join(data_dir, request.param)
+
+
 @pytest.fixture(scope="module")
-def records(sf001):
-    return pd.read_parquet(f"{sf001}/review_records.parquet").drop_duplicates("review_id")
+def records(folder):
+    return pd.read_parquet(f"{folder}/review_records.parquet").drop_duplicates("review_id")
 
 
-def test_classify_and_decode_equal_python_json(spark, sf001):
+def test_classify_and_decode_equal_python_json(spark, folder):
+    sf001 = folder
     source = pd.read_parquet(f"{sf001}/review_messages.parquet")
     expected = {(r.partition, r.offset): parse_payload(r.value if isinstance(r.value, str) else None)
                 for r in source.itertuples()}
@@ -38,14 +46,16 @@ def test_classify_and_decode_equal_python_json(spark, sf001):
             assert r["overall"] == float(want["overall"]) or (math.isnan(r["overall"]) and want["overall"] == "NaN")
 
 
-def test_decode_entities_equals_html_unescape(spark, sf001, records):
+def test_decode_entities_equals_html_unescape(spark, folder, records):
+    sf001 = folder
     got = {r["review_id"]: r["text"] for r in review_jobs.decode_entities(spark, sf001).collect()}
     for r in records.itertuples():
         text = r.review_text if isinstance(r.review_text, str) else None
         assert got[r.review_id] == (html.unescape(text) if text is not None else None)
 
 
-def test_corpus_cleaner_equals_python(spark, sf001, records):
+def test_corpus_cleaner_equals_python(spark, folder, records):
+    sf001 = folder
     stop = set(corpus_stop_words())
 
     def clean(s):
@@ -58,7 +68,8 @@ def test_corpus_cleaner_equals_python(spark, sf001, records):
     assert got == {r.review_id: clean(r.review_text) for r in records.itertuples()}
 
 
-def test_encode_messages_round_trips_the_reviews(spark, sf001, records):
+def test_encode_messages_round_trips_the_reviews(spark, folder, records):
+    sf001 = folder
     by_id = {r.review_id: r for r in records.itertuples()}
     rows = message_jobs.encode_messages(spark, sf001).collect()
     assert len(rows) == sum(1 for r in records.itertuples() if isinstance(r.review_text, str))
