@@ -141,7 +141,7 @@ def fit(counts: pa.Table, order: int = ORDER) -> Models:
             c = np.ones(len(g))
         levels.append(own)
     out = Models(langs, [], [], [], [], np.full(len(langs), np.inf))
-    for k in range(order):
+    for k in range(order if langs else 0):
         keys = np.unique(np.concatenate([own[k][0] for own in levels]))
         contexts = np.unique(keys >> np.uint64(16))
         lower = out.score(keys & np.uint64((1 << 16 * k) - 1), k - 1)

@@ -124,7 +124,7 @@ def site_posteriors(scores: DataFrame, levels: list[str]) -> DataFrame:
     the spread between its groups suggests.
     """
     groups = materialize(scores.groupBy(*levels).agg(F.count("*").alias("n"), F.sum("p").alias("s")), "sites")
-    mean = groups.agg(F.sum("s") / F.sum("n")).first()[0]
+    mean = groups.agg(F.sum("s") / F.sum("n")).first()[0] or 0.5
     out = groups.withColumn("site", F.lit(mean))
     for k in range(1, len(levels) + 1):
         own = groups.groupBy(*levels[:k]).agg(F.sum("n").alias("n"), F.sum("s").alias("s"))
