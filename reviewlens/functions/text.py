@@ -119,3 +119,11 @@ def clean_message_text(c: Column | str) -> Column:
     for step in (strip_tags, strip_urls, strip_digits, strip_punctuation, strip_emoji):
         text = step(text)
     return trim_white_space(text)
+
+
+def clean_message_sql(column: str) -> str:
+    """:func:`clean_message_text` of ``column`` as SQL text, for steps that are saved with a model."""
+    text = f"lower(coalesce({column}, ''))"
+    for pattern in (TAG_PATTERN, URL_PATTERN, DIGIT_PATTERN, PUNCT_PATTERN, EMOJI_PATTERN, EDGE_WS_PATTERN):
+        text = f"regexp_replace({text}, r'{pattern}', '')"
+    return text

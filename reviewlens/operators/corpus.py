@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from reviewlens.functions.labels import rating_label, rating_sentiment
 from reviewlens.functions.text import clean_corpus_text, is_nonblank
 from reviewlens.operators import broadcast
-from reviewlens.tables import spread
 
 KEY = "review_id"
 
@@ -18,11 +17,12 @@ KEY = "review_id"
 def distinct_reviews(records: DataFrame, *columns: str) -> DataFrame:
     """One row per ``review_id`` with the given columns.
 
-    Copies of a review are equal rows, so any copy may stand for the review.
+    Copies of a review are equal rows, so whole rows are compared: a hash
+    aggregate, where picking a copy per key would sort all texts.
     Projecting first keeps the de-duplicating shuffle to the needed columns,
     and the partial aggregate collapses copies before they are shuffled.
     """
-    return records.select(KEY, *columns).dropDuplicates([KEY])
+    return records.select(KEY, *columns).distinct()
 
 
 def complete_reviews(records: DataFrame) -> DataFrame:
@@ -49,7 +49,7 @@ def prepare_labelled_corpus(records: DataFrame, stop_words: Iterable[str] | None
     One output row per complete input row, so copies stay.  Out-of-range
     ratings are kept and follow the same cuts.
     """
-    return (spread(complete_reviews(records))
+    return (complete_reviews(records)
             .select(KEY,
                     clean_corpus_text("review_text", stop_words).alias("review_text"),
                     "overall",
@@ -63,7 +63,7 @@ def labelled_with_raw_text(records: DataFrame, stop_words: Iterable[str] | None
     For recipes that clean text themselves: they train on the raw text of
     the same rows, with no join back to the dump.
     """
-    return (spread(complete_reviews(records))
+    return (complete_reviews(records)
             .select(KEY, F.col("review_text").alias("raw_text"),
                     clean_corpus_text("review_text", stop_words).alias("review_text"),
                     "overall",

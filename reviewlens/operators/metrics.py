@@ -26,11 +26,14 @@ def scores_from_confusion(confusion: DataFrame) -> DataFrame:
     ``sum_c support_c / N * 2 tp_c / (support_c + predicted_c)`` over true
     classes only; predictions of other classes count as wrong.
     """
-    support = confusion.groupBy(F.col("label").alias("c")).agg(
-        F.sum("count").alias("support"),
-        F.sum(F.when(F.col("label") == F.col("predicted_label"), F.col("count")).otherwise(0)).alias("tp"))
-    predicted = confusion.groupBy(F.col("predicted_label").alias("c")).agg(F.sum("count").alias("predicted"))
-    per_class = support.join(predicted, "c", "left").fillna(0, subset=["predicted"])
+    hit = F.when(F.col("label") == F.col("predicted_label"), F.col("count")).otherwise(0)
+    sides = F.array(
+        F.struct(F.col("label").alias("c"), F.col("count").alias("support"), hit.alias("tp"), F.lit(0).alias("predicted")),
+        F.struct(F.col("predicted_label").alias("c"), F.lit(0).alias("support"), F.lit(0).alias("tp"),
+                 F.col("count").alias("predicted")))
+    # Each count goes to its true and to its predicted class, so the confusion rows are computed once.
+    per_class = (confusion.select(F.explode(sides).alias("s")).groupBy("s.c")
+                 .agg(*[F.sum(f"s.{x}").alias(x) for x in ("support", "tp", "predicted")]))
     n = F.sum("support")
     f1 = F.sum(F.col("support") * F.lit(2.0) * F.col("tp") / (F.col("support") + F.col("predicted")))
     return per_class.agg((f1 / n).alias("f1"), (F.sum("tp") / n).alias("accuracy"))

@@ -9,7 +9,6 @@ data.  Splits use MD5, which DuckDB computes identically.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -92,9 +91,8 @@ def sample_rows(rows: DataFrame, n: int = 50, seed: int = 42) -> DataFrame:
     return rows.orderBy(rank, *rows.columns).limit(n)
 
 
-# Largest Poisson mean drawn exactly by inverse CDF; larger means use a normal draw.
-_EXACT_POISSON_LIMIT = 100.0
-_POISSON_TERMS = 400
+# Largest Poisson mean drawn at once; a larger one is a sum of draws with smaller means.
+_POISSON_PART = 100.0
 # Copies are emitted in chunks of this many rows, so a hot group is spread out.
 _CHUNK = 10_000
 
@@ -105,29 +103,29 @@ def uniform(key: Column, seed: int, salt: str) -> Column:
     return (F.conv(h, 16, 10).cast("double") + F.lit(0.5)) / F.lit(float(2**32))
 
 
-def poisson_draw(lam: Column, u1: Column, u2: Column) -> Column:
-    """A Poisson(``lam``) draw from two uniforms, fully native.
+def poisson_draw(lam: Column, key: Column, seed: int, salt: str) -> Column:
+    """A Poisson(``lam``) draw for ``key``, fully native and exact for any mean.
 
-    Small means use the exact inverse CDF (the pmf is built term by term in an
-    ``aggregate``); large means use the normal approximation by Box-Muller.
+    The inverse CDF is built term by term in an ``aggregate``.  Independent Poisson draws
+    add up to a Poisson draw of the summed means, so large means are drawn in parts.
     """
+    parts = F.greatest(F.lit(1), F.ceil(lam / F.lit(_POISSON_PART)).cast("int"))
+    mean = lam / parts
     # Terms up to mean + 12 sd cover the distribution to far below 1e-12.
-    n_terms = F.least(F.lit(_POISSON_TERMS),
-                      F.ceil(lam + F.lit(12.0) * F.sqrt(lam) + F.lit(20.0)).cast("int"))
-    terms = F.sequence(F.lit(1), n_terms)
-    init = F.struct(F.exp(-lam).alias("p"), F.exp(-lam).alias("cdf"), F.lit(0).alias("k"))
+    terms = F.sequence(F.lit(1), F.ceil(mean + F.lit(12.0) * F.sqrt(mean) + F.lit(20.0)).cast("int"))
+    init = F.struct(F.exp(-mean).alias("p"), F.exp(-mean).alias("cdf"), F.lit(0).alias("k"))
 
-    def step(acc, i):
-        p = acc["p"] * lam / i.cast("double")
-        below = acc["cdf"] < u1
-        return F.struct(p.alias("p"),
-                        (acc["cdf"] + p).alias("cdf"),
-                        (acc["k"] + F.when(below, 1).otherwise(0)).alias("k"))
+    def draw(part):
+        u = uniform(F.concat_ws("#", key, part.cast("string")), seed, salt)
 
-    exact = F.aggregate(terms, init, step)["k"]
-    z = F.sqrt(F.lit(-2.0) * F.log(u1)) * F.cos(F.lit(2 * math.pi) * u2)
-    approx = F.greatest(F.lit(0), F.round(lam + F.sqrt(lam) * z).cast("int"))
-    return F.when(lam <= _EXACT_POISSON_LIMIT, exact).otherwise(approx).cast("long")
+        def step(acc, i):
+            p = acc["p"] * mean / i.cast("double")
+            return F.struct(p.alias("p"), (acc["cdf"] + p).alias("cdf"),
+                            (acc["k"] + F.when(acc["cdf"] < u, 1).otherwise(0)).alias("k"))
+
+        return F.aggregate(terms, init, step)["k"]
+
+    return F.aggregate(F.sequence(F.lit(1), parts), F.lit(0).cast("long"), lambda n, part: n + draw(part))
 
 
 def _draws(rows: DataFrame, factor: float, seed: int) -> DataFrame:
@@ -142,7 +140,7 @@ def _draws(rows: DataFrame, factor: float, seed: int) -> DataFrame:
     key = F.concat_ws("|", *[F.coalesce(F.col(c).cast("string"), F.lit("\u0000")) for c in cols])
     lam = F.col("copies").cast("double") * F.lit(float(factor))
     return grouped.withColumn(
-        "draws", poisson_draw(lam, uniform(key, seed, "draw-a"), uniform(key, seed, "draw-b")))
+        "draws", poisson_draw(lam, key, seed, "draw"))
 
 
 def oversample(rows: DataFrame, factor: float = 5.0, seed: int = 42,

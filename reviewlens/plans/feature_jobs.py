@@ -25,10 +25,15 @@ def nonempty_corpus(spark: SparkSession, base: str) -> DataFrame:
 
 
 def prepare_labelled_corpus(spark: SparkSession, base: str) -> DataFrame:
-    """Writes the labelled corpus as a headed CSV folder and returns the rows read back."""
+    """Writes the labelled corpus as a headed CSV folder and returns the rows read back.
+
+    The rows per label go to the report table ``corpus-labels``.
+    """
     path = f"{workspace.fresh_dir(spark, 'corpus')}/labelled_corpus"
     csv_files.write_labelled_csv(labelled_corpus(spark, base), path)
-    return csv_files.read_labelled_csv(spark, path)
+    rows = csv_files.read_labelled_csv(spark, path)
+    workspace.append_report(corpus.label_distribution(rows), "corpus-labels")
+    return rows
 
 
 def labelled_csv_roundtrip(spark: SparkSession, base: str) -> DataFrame:

@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens import tables, workspace
-from reviewlens.operators import history, sampling
-from reviewlens.plans import feature_jobs
+from reviewlens.operators import corpus, history, sampling
 from reviewlens.sources import csv_files, jsonl, topic
 
 
@@ -29,7 +28,9 @@ def replay_messages(corpus_rows: DataFrame, n: int = 50, seed: int = 42) -> Data
 def replay_reviews_to_topic(spark: SparkSession, base: str, servers: str | None = None,
                             topic_name: str = "reviews") -> DataFrame:
     """Publishes 50 seeded labelled reviews to the topic (or an offline folder) and returns them."""
-    messages = replay_messages(feature_jobs.labelled_corpus(spark, base))
+    # Drawn before cleaning, so only the drawn rows are decoded and cleaned.
+    drawn = sampling.sample_rows(corpus.complete_reviews(tables.review_records(spark, base)))
+    messages = replay_messages(corpus.prepare_labelled_corpus(drawn))
     folder = None if servers else f"{workspace.fresh_dir(spark, 'topic')}/messages"
     work = workspace.fresh_dir(spark, "replay")
     messages.write.mode("overwrite").parquet(work)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from reviewlens import tables, workspace
 from reviewlens.functions.labels import prediction_name
 from reviewlens.functions.text import is_nonblank
-from reviewlens.operators import corpus, features
+from reviewlens.operators import corpus, features, metrics
 from reviewlens.operators.sampling import split_column
 from reviewlens.plans import feature_jobs, models, training
 from reviewlens.plans import naive_bayes as nb
@@ -36,11 +36,19 @@ def _featurized(spark: SparkSession, base: str) -> training.Featurized:
 
 
 def _test_predictions(spark: SparkSession, base: str, family: str, **params) -> DataFrame:
+    """Fits ``family`` and classifies the test rows; its scores and the baseline's go to ``model-scores``."""
     feats = _featurized(spark, base)
     train = models.training_layout(feats.rows.where(F.col("split") == "train"))
     model = models.classifier(family, **params).fit(train)
     test = feats.rows.where(F.col("split") == "test").dropDuplicates(["review_id"])
-    return models.predict(model, test)
+    found = workspace.materialize(models.predict(model, test, ("review_id", "label")), "predictions")
+    feats.rows.unpersist()
+    majority = train.groupBy("label").count().orderBy(F.desc("count"), "label").first()
+    own, baseline = (metrics.scores_from_confusion(metrics.confusion_counts(rows, prediction="prediction")).select(
+        F.col("f1").alias(f"{name}f1"), F.col("accuracy").alias(f"{name}accuracy"))
+        for name, rows in (("", found), ("baseline_", found.withColumn("prediction", F.lit(majority and majority["label"])))))
+    workspace.append_report(own.crossJoin(baseline).select(F.lit(family).alias("family"), "*"), "model-scores")
+    return found.select("review_id", "prediction")
 
 
 def logistic_regression(spark: SparkSession, base: str) -> DataFrame:
@@ -93,24 +101,32 @@ def select_model(spark: SparkSession, base: str) -> DataFrame:
 
 def train_sentiment_model(spark: SparkSession, base: str) -> DataFrame:
     """Runs the whole training job; returns the chosen family's scores and the baseline."""
-    run = training.train_sentiment_model(spark, base, model_path=_model_path(spark, base))
+    return training.train_sentiment_model(spark, base).result
+
+
+def hashed_sentiment_model(spark: SparkSession, base: str) -> DataFrame:
+    """The training job with the hashed single-word recipe as fourth candidate.
+
+    Publishes the chosen model for the scoring jobs and returns its scores and the baseline.
+    """
+    run = training.train_sentiment_model(spark, base, recipes=("bigram", "hashed"))
+    workspace.publish(spark, _model_name(spark, base), run.model_path)
     return run.result
 
 
-def _model_path(spark: SparkSession, base: str) -> str:
-    """Where the model trained on the dump in ``base`` is kept; a changed dump gets a new path."""
+def _model_name(spark: SparkSession, base: str) -> str:
+    """Name under which the model of the dump in ``base`` is published; a changed dump gets a new one."""
     dump = tables.table_path(base, "review_records")
     key = f"{base.rstrip('/')}|{workspace.path_fingerprint(spark, dump)}"
-    digest = hashlib.sha1(key.encode()).hexdigest()[:16]
-    return workspace.stable_dir(spark, f"models/sentiment-{digest}")
+    return f"models/sentiment-{hashlib.sha1(key.encode()).hexdigest()[:16]}"
 
 
 def sentiment_model(spark: SparkSession, base: str) -> PipelineModel:
-    """The saved sentiment model of the dataset in ``base``, training it if none is saved."""
-    path = _model_path(spark, base)
-    if workspace.path_exists(spark, training.completion_marker(path)):
-        return PipelineModel.load(path)
-    return training.train_sentiment_model(spark, base, model_path=path).model
+    """The published sentiment model of the dataset in ``base``, trained first if there is none."""
+    name = _model_name(spark, base)
+    if workspace.published(spark, name) is None:
+        hashed_sentiment_model(spark, base)
+    return PipelineModel.load(workspace.published(spark, name))
 
 
 def scorable_reviews(spark: SparkSession, base: str) -> DataFrame:

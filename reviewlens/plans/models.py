@@ -37,7 +37,7 @@ from pyspark.ml.classification import (
     OneVsRest,
     RandomForestClassifier,
 )
-from pyspark.ml.feature import IDF, CountVectorizerModel, IndexToString, StringIndexer
+from pyspark.ml.feature import IDF, CountVectorizerModel, IndexToString, SQLTransformer, StringIndexer
 from pyspark.ml.param.shared import HasInputCol, HasOutputCol, Param, Params, TypeConverters
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
@@ -205,15 +205,13 @@ def oversample_weights(collapsed: DataFrame, factor: float = 5.0, seed: int = SE
     """
     lam = F.col("weight") * F.lit(float(factor))
     key = F.col("review_id").cast("string")
-    drawn = sampling.poisson_draw(lam, sampling.uniform(key, seed, "oversample-a"),
-                                  sampling.uniform(key, seed, "oversample-b")).cast("double")
+    drawn = sampling.poisson_draw(lam, key, seed, "oversample").cast("double")
     weight = F.when(F.col("label").isin(list(minority)), drawn).otherwise(F.col("weight"))
     return collapsed.withColumn("weight", weight).where(F.col("weight") > 0)
 
 
-# Training rows per partition of the fit layout, and the most partitions it uses.
+# Training rows per partition of the fit layout.
 ROWS_PER_FIT_PARTITION = 4_000
-MAX_FIT_PARTITIONS = 4_096
 
 
 def training_layout(df: DataFrame, partitions: int | None = None, oversample: float | None = None,
@@ -230,7 +228,7 @@ def training_layout(df: DataFrame, partitions: int | None = None, oversample: fl
     if oversample:
         rows = oversample_weights(rows, oversample, seed)
     if partitions is None:
-        partitions = min(MAX_FIT_PARTITIONS, max(1, math.ceil(rows.count() / ROWS_PER_FIT_PARTITION)))
+        partitions = max(1, math.ceil(rows.count() / ROWS_PER_FIT_PARTITION))
     return rows.repartition(partitions, "review_id").sortWithinPartitions("review_id", "label")
 
 
@@ -326,9 +324,10 @@ def fit_hashed_unit(train_raw: DataFrame, buckets: int = features.HASH_BUCKETS)
 
     Serving cleaner, tokens, hashed counts, IDF over the training rows, then
     multinomial logistic regression: 10 iterations, no regularisation,
-    standardised, with intercept.
+    standardised, with intercept.  All stages are Spark's own, so the saved
+    unit scores raw text wherever Spark runs.
     """
-    cleaner = TextCleaner(inputCol="review_text", outputCol="clean_text", mode="message")
+    cleaner = SQLTransformer(statement=f"SELECT *, {text_fn.clean_message_sql('review_text')} AS clean_text FROM __THIS__")
     tok = features.tokenizer("clean_text", "tokens")
     hashed = features.hasher("tokens", "term_counts", buckets)
     arrays = hashed.transform(tok.transform(cleaner.transform(train_raw)))
@@ -349,8 +348,6 @@ def keyword_rule_model(text_col: str = "review_text") -> PipelineModel:
     substrings of the lower-cased text.  Useful wherever a stream or a report
     needs a classifier before one is trained.
     """
-    from pyspark.ml.feature import SQLTransformer
-
     from reviewlens.functions.labels import NEGATIVE_KEYWORDS, POSITIVE_KEYWORDS
 
     lowered = f"lower(coalesce({text_col}, ''))"

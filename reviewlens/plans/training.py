@@ -131,17 +131,6 @@ def baseline_f1(rows: DataFrame) -> float | None:
     return models.scores(test)["f1"]
 
 
-def completion_marker(model_path: str) -> str:
-    """Path of the marker written once the model at ``model_path`` is saved in full."""
-    return f"{model_path.rstrip('/')}.complete"
-
-
-def mark_complete(spark: SparkSession, model_path: str) -> None:
-    """Records that the model at ``model_path`` was saved in full (written after the save)."""
-    spark.createDataFrame([(model_path,)], "model string").coalesce(1).write.mode("overwrite").json(
-        completion_marker(model_path))
-
-
 @dataclass
 class TrainingRun:
     result: DataFrame
@@ -153,11 +142,10 @@ class TrainingRun:
     work: str
 
 
-def train_sentiment_model(spark: SparkSession, base: str, model_path: str | None = None,
-                          select_on: str = "test", seed: int = models.SEED,
+def train_sentiment_model(spark: SparkSession, base: str, select_on: str = "test", seed: int = models.SEED,
                           families: tuple = models.FAMILIES, parallelism: int = 8,
                           oversample: float | None = None, recipes: tuple = ("bigram",)) -> TrainingRun:
-    """Runs the whole training job and saves the chosen model (overwriting ``model_path``).
+    """Runs the whole training job and saves the chosen model under a path of its own.
 
     ``oversample`` (off by default) resamples neutral and negative training
     rows by that factor inside tuning, after the inner split.  With
@@ -165,7 +153,7 @@ def train_sentiment_model(spark: SparkSession, base: str, model_path: str | None
     leaderboard as one more candidate, fitted on the same training rows.
     """
     work = workspace.fresh_dir(spark, "training")
-    model_path = model_path or f"{work}/model"
+    model_path = f"{work}/model"
     prepared = prepare(spark, base, work, seed)
     sizes = split_sizes(prepared.rows, seed)
     sizes.write.mode("overwrite").parquet(f"{work}/split_sizes")
@@ -188,8 +176,7 @@ def train_sentiment_model(spark: SparkSession, base: str, model_path: str | None
     chosen = select_model(board, select_on)
     winner = chosen.first()["family"]
     unit = units.get(winner) or models.bigram_unit(feats.stages, fitted[winner])
-    unit.write().overwrite().save(model_path)
-    mark_complete(spark, model_path)
+    unit.save(model_path)
     result = chosen.select(
         "family", "f1_validation", "accuracy_validation", "f1_test", "accuracy_test",
         F.lit(baseline_f1(feats.rows)).cast("double").alias("baseline_f1"))

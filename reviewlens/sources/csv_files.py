@@ -3,7 +3,8 @@
 Spark's CSV writer trims edge spaces by default and its reader turns an
 empty field into null; both are switched off so that empty strings, edge
 spaces, commas, quotes and line breaks all survive a write and a read.
-Nulls are written as ``\\N`` (the Hive convention), empty strings as ``""``.
+The files hold no null strings: no text is set aside to mark them, and an
+empty field is the empty string.
 Files are written in parallel by the executors, one part file per task,
 each with its own header line.
 """
@@ -14,16 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from reviewlens.tables import LABELLED_CORPUS
 
-# Nulls are written as this marker, so an empty field can only mean "".
-NULL_MARKER = "\\N"
-
 WRITE_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
     "quoteAll": "false",
     "emptyValue": '""',
-    "nullValue": NULL_MARKER,
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
@@ -34,7 +31,6 @@ READ_OPTIONS = {
     "escape": '"',
     "multiLine": "true",
     "mode": "FAILFAST",
-    "nullValue": NULL_MARKER,
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
@@ -49,8 +45,8 @@ def write_csv(df: DataFrame, path: str) -> str:
 
 
 def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Reads a headed CSV folder with a declared schema (no inference)."""
-    return spark.read.schema(schema).options(**READ_OPTIONS).csv(path)
+    """Reads a headed CSV folder with a declared schema (no inference); no string is null."""
+    return spark.read.schema(schema).options(**READ_OPTIONS).csv(path).fillna("")
 
 
 def write_labelled_csv(corpus: DataFrame, path: str) -> str:

@@ -53,7 +53,9 @@ def load_jsonl(spark: SparkSession, path: str, schema: str = REVIEW_RECORDS, mod
     columns = struct.fieldNames()
     with_corrupt = f"{schema}, {CORRUPT} string"
     lines = spark.read.text(path).select(F.input_file_name().alias("file"), F.col("value").alias("line"))
-    is_object = F.ltrim(F.col("line")).startswith("{")
+    # Spark's parser stops after the first value.  Inside an array, anything after it shows.
+    alone = F.size(F.from_json(F.concat(F.lit("["), "line", F.lit(",{}]")), "array<map<string,string>>")) == 2
+    is_object = F.col("line").rlike(r"^[ \t\r]*\{") & F.coalesce(alone, F.lit(False))
     if mode.upper() == "FAILFAST":
         parsed = lines.select(
             F.when(~is_object, F.raise_error(F.concat(F.lit("malformed JSON line: "), F.col("line"))))

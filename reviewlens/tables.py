@@ -71,40 +71,21 @@ def legacy_predictions(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "legacy_predictions")
 
 
-def stream_files(
-    spark: SparkSession,
-    folder: str,
-    name: str,
-    glob: str | None = None,
-    files_per_trigger: int | None = None,
-) -> DataFrame:
+def stream_files(spark: SparkSession, folder: str, name: str, files_per_trigger: int | None = None) -> DataFrame:
     """Read a folder of Parquet files of table ``name`` as a file stream.
 
-    Each new file is new input.  ``glob`` keeps other files out when several
-    tables share one folder; ``files_per_trigger`` bounds a micro-batch.
+    Each new file is new input.  ``files_per_trigger`` bounds a micro-batch.
     """
     reader = spark.readStream.schema(SCHEMAS[name])
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     return reader.parquet(folder)
 
 
 def stream_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """Stream one review table from the folder that holds all of them."""
-    return stream_files(spark, base, name, glob=f"{name}.parquet")
+    """Stream one review table from the folder that holds all of them.
 
-
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin a batch DataFrame that has fewer partitions than the cluster has cores.
-
-    Used in front of Python UDF stages: a table stored as one large row group
-    arrives as one partition and would otherwise run its Python work in one
-    task.  Inputs that are already split (the normal case at scale) and
-    streaming DataFrames are returned unchanged.
+    A stream's path must be a folder or a pattern; as a pattern, the path matches the
+    table whether it is a single file or a folder of part files.
     """
-    if df.isStreaming:
-        return df
-    wanted = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(wanted) if df.rdd.getNumPartitions() < wanted else df
+    return stream_files(spark, f"{table_path(base, name)[:-1]}[t]", name)

@@ -10,7 +10,8 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -73,3 +74,23 @@ def path_fingerprint(spark: SparkSession, path: str) -> str:
     size = fs.getContentSummary(hadoop_path).getLength()
     modified = fs.getFileStatus(hadoop_path).getModificationTime()
     return f"{size}-{modified}"
+
+
+def publish(spark: SparkSession, name: str, path: str) -> None:
+    """Makes ``path`` the current version of ``name``; readers of an earlier version keep theirs."""
+    append_report(spark.createDataFrame([(path,)], "path string"), name)
+
+
+def published(spark: SparkSession, name: str) -> str | None:
+    """Path of the version of ``name`` published last, if any."""
+    folder = stable_dir(spark, name)
+    if not path_exists(spark, folder):
+        return None
+    latest = spark.read.parquet(folder).orderBy(F.desc("written_at")).first()
+    return latest and latest["path"]
+
+
+def append_report(rows: DataFrame, name: str) -> None:
+    """Adds a job's small report, with the time, to the table ``name`` under the checkpoint root."""
+    rows.coalesce(1).withColumn("written_at", F.current_timestamp()).write.mode("append").parquet(
+        stable_dir(rows.sparkSession, name))

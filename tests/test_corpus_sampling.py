@@ -58,16 +58,13 @@ def test_oversample_counts_within_bounds(spark, sf001):
     assert out.select("review_id", "review_text", "label").subtract(rows).count() == 0
 
 
-def test_poisson_draw_mean_and_large_mean(spark):
-    df = spark.range(20000).select(
-        sampling.poisson_draw(F.lit(5.0), sampling.uniform(F.col("id"), 1, "a"),
-                              sampling.uniform(F.col("id"), 1, "b")).alias("k"))
-    mean = df.agg(F.avg("k")).first()[0]
-    assert abs(mean - 5.0) < 0.1
-    big = spark.range(2000).select(
-        sampling.poisson_draw(F.lit(1e6), sampling.uniform(F.col("id"), 1, "a"),
-                              sampling.uniform(F.col("id"), 1, "b")).alias("k")).agg(F.avg("k")).first()[0]
-    assert abs(big - 1e6) < 200
+def test_poisson_draw_mean_and_variance(spark):
+    for mean, rows in ((5.0, 20000), (1000.0, 2000)):
+        drawn = spark.range(rows).select(
+            sampling.poisson_draw(F.lit(mean), F.col("id").cast("string"), 1, "a").alias("k"))
+        average, variance = drawn.agg(F.avg("k"), F.variance("k")).first()
+        assert abs(average - mean) < 5 * (mean / rows) ** 0.5
+        assert abs(variance / mean - 1) < 0.2
 
 
 def test_corpus_filters_keep_copies(spark, sf001):

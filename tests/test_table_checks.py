@@ -165,6 +165,7 @@ def test_training_with_the_hashed_recipe_beats_the_baseline(spark, sf001):
     assert run.board.count() == 4
     assert result["f1_test"] > result["baseline_f1"]
     loaded = PipelineModel.load(run.model_path)
-    assert isinstance(loaded.stages[0], models.TextCleaner)
+    raw = spark.createDataFrame([(1, 'Great <b>product</b>!')], 'review_id long, review_text string')
+    assert models.predict(loaded, raw).count() == 1
     scored = models.predict(loaded, model_jobs.scorable_reviews(spark, sf001))
     assert scored.where("prediction not in (0, 1, 2)").count() == 0
