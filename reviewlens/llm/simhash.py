@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewlens.llm.components import connected_components, unite
+from reviewlens.operators.broadcast import bounded
 from reviewlens.workspace import materialize
 
 BITS = 64
@@ -224,13 +225,14 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int =
 def keep_first(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
     """``docs`` with all its columns, one document of each group: the one with the smallest doc_id.
 
-    Of rows that repeat a doc_id one stays.  Rows without a doc_id cannot stand for a group and go.
+    Of rows that repeat a doc_id one stays.  Rows without a doc_id all stay.  The documents that
+    go are fewer than those that stay, so it is their ids that ``docs`` is compared with.
     """
-    first = (near_duplicates(docs, shingle_words, max_distance).where("doc_id = component_id")
-             .groupBy("doc_id").agg(F.count("*").alias("n")))
-    first = materialize(first, "first-documents")
-    kept = docs.join(first.where("n = 1"), "doc_id", "left_semi")
-    repeated = first.where("n > 1")
+    found = near_duplicates(docs, shingle_words, max_distance).where("doc_id is not null")
+    gone = materialize(found.groupBy("doc_id").agg(F.first("component_id").alias("first"), F.count("*").alias("n"))
+                       .where("doc_id <> first or n > 1"), "near-duplicates")
+    drop, repeated = gone.select("doc_id"), gone.where("doc_id = first").select("doc_id")
+    kept = docs.join(bounded(drop, gone.count()), "doc_id", "left_anti").select(*docs.columns)
     if repeated.isEmpty():
         return kept
-    return kept.unionByName(docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+    return kept.unionByName(docs.join(repeated, "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id"]))
