@@ -5,7 +5,8 @@ A metric range join.  Vectors are scaled to length 1, where a cosine of at least
 pivots, and every vector lives in the cell of its nearest pivot.  By the triangle
 inequality a cell can hold a partner of ``x`` only if ``x`` is within ``e`` of the
 plane half-way to its pivot and within ``e`` plus the cell's radius of the pivot
-itself; only those cells get a copy of ``x``.  Each cell is then joined on its own.
+itself; only those cells get a copy of ``x``, and of two cells only the lower one.
+Each cell is then joined on its own.
 """
 
 from __future__ import annotations
@@ -124,7 +125,8 @@ def near_duplicates(embeddings: DataFrame, min_cosine: float = 0.9, cell_rows: i
             home = cosine.argmax(1)
             margin = (cosine.max(1)[:, None] - cosine) / between[home]
             away = np.sqrt(np.maximum(2 - 2 * cosine, 0))
-            there = (margin <= reach) & (away <= radius + reach)
+            # Two cells meet in the lower one, so every pair is compared once.
+            there = (margin <= reach) & (away <= radius + reach) & (np.arange(len(pivots)) < home[:, None])
             there[np.arange(len(home)), home] = True
             row, cell = np.nonzero(there)
             yield pa.RecordBatch.from_arrays(
@@ -135,7 +137,7 @@ def near_duplicates(embeddings: DataFrame, min_cosine: float = 0.9, cell_rows: i
         deal, "cell int, home boolean, vec_id long, vector array<double>, copies long"), "cells")
     # A large cell is cut in parts, and each pair of parts is joined in a task of its own.
     parts = (dealt.groupBy("cell").count()
-             .select("cell", F.ceil(F.col("count") / (2 * cell_rows)).cast("int").alias("parts")))
+             .select("cell", F.ceil(F.col("count") / (4 * cell_rows)).cast("int").alias("parts")))
     tasks = (dealt.join(F.broadcast(parts), "cell")
              .withColumn("own", F.pmod(F.xxhash64("vec_id"), F.col("parts")).cast("int"))
              .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
@@ -144,21 +146,34 @@ def near_duplicates(embeddings: DataFrame, min_cosine: float = 0.9, cell_rows: i
              .toDF("cell", "low", "high", "second", "home", "vec_id", "vector", "copies"))
 
     def compare(table: pa.Table) -> pa.Table:
-        """Link counts of the cell's own vectors, and one link per vector to its group here."""
+        """Link counts of the pairs that meet here, and one link per vector to its group."""
         ids, copies = table["vec_id"].to_numpy(), table["copies"].to_numpy()
         vectors = unit_vectors(table["vector"])[1]
         home, second = (table[c].to_numpy(zero_copy_only=False) for c in ("home", "second"))
         count, labels = np.zeros(len(ids), np.int64), np.arange(len(ids))
         two = table["low"][0].as_py() != table["high"][0].as_py()
         left, right = (np.flatnonzero(~second), np.flatnonzero(second)) if two else (np.arange(len(ids)),) * 2
-        for a in np.array_split(left, len(left) // 1000 + 1):
-            for b in np.array_split(right, len(right) // 4000 + 1):
-                x, y = np.nonzero(vectors[a] @ vectors[b].T >= min_cosine)
-                x, y = a[x], b[y]
-                np.add.at(count, x, np.where(home[x] & (x != y), copies[y], 0))
-                if two:
-                    np.add.at(count, y, np.where(home[y], copies[x], 0))
-                unite(labels, x, y)
+
+        def meet(a_rows: np.ndarray, b_rows: np.ndarray, same: bool = False) -> None:
+            for at in range(0, len(a_rows), 1000):
+                a, others = a_rows[at:at + 1000], b_rows[at:] if same else b_rows
+                for to in range(0, len(others), 4000):
+                    b = others[to:to + 4000]
+                    x, y = np.nonzero(vectors[a] @ vectors[b].T >= min_cosine)
+                    x, y = a[x], b[y]
+                    if same:
+                        x, y = x[x < y], y[x < y]
+                    count[:] += np.bincount(x, copies[y], len(ids)).astype(np.int64)
+                    count[:] += np.bincount(y, copies[x], len(ids)).astype(np.int64)
+                    unite(labels, x, y)
+
+        # Two visitors of a cell meet elsewhere, if at all.
+        if two:
+            meet(left[home[left]], right)
+            meet(left[~home[left]], right[home[right]])
+        else:
+            meet(left[home[left]], left[home[left]], same=True)
+            meet(left[home[left]], left[~home[left]])
         return pa.table({"vec_id": ids, "links": count, "to": ids[labels]})
 
     found = materialize(tasks.groupBy("cell", "low", "high").applyInArrow(compare, "vec_id long, links long, to long"),
