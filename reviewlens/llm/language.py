@@ -172,7 +172,9 @@ def train(docs: DataFrame, max_grams: int = MAX_GRAMS, calibration_docs: int = C
     """
     models = fit(count_grams(docs).orderBy(F.desc("n"), "lang", "gram").limit(max_grams).toArrow())
     if models.langs:
-        some = docs.where("lang is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(calibration_docs)
+        some = (docs.where("lang is not null").select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id")
+                .limit(calibration_docs))
+        some = docs.where("lang is not null").join(F.broadcast(some), "doc_id", "left_semi")
         limits = dict(predict(some, models, keep=("lang",)).where("lang = lang_pred").groupBy("lang")
                       .agg(F.percentile("entropy", F.lit(0.999))).collect())
         models.limits = np.array([limits.get(x, np.inf) for x in models.langs])
