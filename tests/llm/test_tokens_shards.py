@@ -17,13 +17,16 @@ def encoder():
     return Encoder(read_vocabulary(vocabulary_path()))
 
 
-def test_word_by_word_encoding_equals_whole_texts(encoder, spark, sf0001):
+def test_encoding_equals_the_plain_one_and_takes_endless_white_space(encoder, spark, sf0001):
     rng = random.Random(4)
-    texts = ["".join(rng.choice((" ", " ", "  ", "\n", "\t", " ", "a", "It's", "42", "!?", "é", "\U0001F600", "word"))
-                     for _ in range(rng.randint(1, 30))) for _ in range(3000)]
+    texts = ["".join(rng.choice((" ", " ", "  ", "\n", "\t", "\xa0", "a", "It's", "42", "!?", "é", "\U0001F600", "word", " " * 12_000, "\n " * 7000))
+                     for _ in range(rng.randint(1, 30))) for _ in range(300)]
     texts += [r.text for r in spark.read.parquet(f"{sf0001}/documents.parquet").select("text").collect()]
     for text in texts:
-        assert encoder.encode(text) == encoder.ids(text), repr(text)
+        if text:
+            assert encoder.encode(text) == np.array(encoder.bpe.encode_ordinary(text), "<u2").tobytes(), repr(text[:200])
+    for text in (" " * 3_000_000, "a" + "\n " * 1_000_000 + "b"):
+        assert encoder.bpe.decode(np.frombuffer(encoder.encode(text), "<u2").tolist()) == text
 
 
 def test_permutation_is_one_to_one():
