@@ -9,8 +9,8 @@ place of any slot is known and a reader can go on from wherever it stopped.
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -20,11 +20,13 @@ from pyspark.sql import functions as F
 
 from reviewlens.llm.tokens import Encoder, read_vocabulary
 from reviewlens.llm.words import mix
-from reviewlens.workspace import materialize
+from reviewlens.workspace import fresh_dir
 
 SEQUENCE_TOKENS = 2048
 SHARD_SEQUENCES = 8192
 ROUNDS = 6
+# Sequences that a task hands over at a time.
+BLOCK = 256
 # Two bytes after each record: Spark's text writer needs a line end, and two keep the ids aligned.
 RECORD_END = "\n\n"
 
@@ -70,67 +72,64 @@ def write_shards(docs: DataFrame, path: str, vocabulary: str, key: int = 0, sequ
                  shard_sequences: int = SHARD_SEQUENCES) -> DataFrame:
     """Writes ``path``/shard=k/ and returns the index (slot, shard, record, doc_ids, tokens).
 
-    ``docs`` (doc_id, text) must be read from stored files, as it is read twice: once to number the
-    sequences, once to write them.  The second pass checks that it sees what the
-    first saw.  Encoding twice is cheaper than keeping all sequences in between.
+    ``docs`` has the columns doc_id and text.  Its sequences are encoded and numbered once and kept in
+    a table in shared storage, so a lost executor costs a read of that table.  They stay compressed there
+    and on their way to the shards.
     Null and empty texts have no tokens.  ``doc_ids`` lists the documents that a
     sequence holds parts of, in order, null ids included; repeated rows occur as often as they are given.
     """
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(read_vocabulary(vocabulary))
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    # Spark splits files by the number of cores it has; both passes must split alike, whatever executors are lost.
-    split = "spark.sql.files.minPartitionNum"
-    before = spark.conf.get(split, None)
-    spark.conf.set(split, before or spark.sparkContext.defaultParallelism)
-    try:
-        return _write(docs, path, shared, key, sequence_tokens, shard_sequences)
-    finally:
-        spark.conf.unset(split) if before is None else spark.conf.set(split, before)
-
-
-def _write(docs, path, shared, key, length, per_shard) -> DataFrame:
-    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        part, state = TaskContext.get().partitionId(), 0
-        for n, (ids, doc_ids, tokens) in enumerate(_sequences(batches, shared.value, length)):
-            state = zlib.crc32(ids, state)
-            yield pa.RecordBatch.from_pylist(
-                [{"part": part, "n": n, "state": state, "doc_ids": doc_ids, "tokens": tokens}], schema=_INDEX)
-
-    index = materialize(docs.mapInArrow(number, "part int, n long, state long, doc_ids array<long>, tokens int"), "sequences")
-    parts = index.groupBy("part").agg(F.count("*").alias("n"), F.max_by("state", "n").alias("state")).orderBy("part").collect()
-    total = sum(p.n for p in parts)
-    first = dict(zip([p.part for p in parts], np.cumsum([0] + [p.n for p in parts]).tolist()))
-    known = docs.sparkSession.sparkContext.broadcast({p.part: (first[p.part], p.n, p.state) for p in parts})
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        start, count, last = known.value.get(TaskContext.get().partitionId(), (0, 0, 0))
-        state = n = 0
-        slots = permute(np.arange(start, start + count), total, key)
-        for n, (ids, _, _) in enumerate(_sequences(batches, shared.value, length), 1):
-            state = zlib.crc32(ids, state)
-            if n > count:
-                break
-            yield pa.RecordBatch.from_arrays([pa.array(slots[n - 1:n]), pa.array([ids], pa.binary())], ["slot", "ids"])
-        if (n, state) != (count, last):
-            raise RuntimeError("the documents changed between the two passes; write them to a table first")
+        part, n = TaskContext.get().partitionId(), 0
+        sequences = _sequences(batches, shared.value, sequence_tokens)
+        while block := list(islice(sequences, BLOCK)):
+            ids, doc_ids, tokens = zip(*block)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([part] * len(block), pa.int32()), pa.array(range(n, n + len(block)), pa.int64()),
+                 pa.array(doc_ids, pa.list_(pa.int64())), pa.array(tokens, pa.int32()), pa.array(ids, pa.binary())],
+                ["part", "n", "doc_ids", "tokens", "ids"])
+            n += len(block)
+
+    stored = fresh_dir(spark, "sequences")
+    (docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+     .mapInArrow(encode, "part int, n long, doc_ids array<long>, tokens int, ids binary")
+     .write.option("compression", "zstd").option("parquet.compression.codec.zstd.level", 9).parquet(stored))
+    sequences = spark.read.parquet(stored)
+
+    parts = sequences.groupBy("part").count().orderBy("part").collect()
+    total = sum(p["count"] for p in parts)
+    first = dict(zip([p.part for p in parts], np.cumsum([0] + [p["count"] for p in parts]).tolist()))
+
+    def slots(batch: pa.RecordBatch) -> pa.Array:
+        start = np.array([first[p] for p in batch.column(0).to_pylist()], np.int64)
+        return pa.array(permute(start + np.asarray(batch.column(1)), total, key))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            start = np.array([known.value[p][0] for p in batch.column(0).to_pylist()], np.int64)
-            slot = permute(start + np.asarray(batch.column(1)), total, key)
-            yield pa.RecordBatch.from_arrays([pa.array(slot), *batch.columns[2:]], ["slot", "doc_ids", "tokens"])
-
-    shard = F.floor(F.col("slot") / per_shard).cast("long")
-    (docs.mapInArrow(encode, "slot long, ids binary").withColumn("shard", shard)
-     .repartition(max(1, -(-total // per_shard)), "shard").sortWithinPartitions("shard", "slot")
-     .select("shard", F.col("ids").cast("string")).write.partitionBy("shard").option("lineSep", RECORD_END).text(path))
-    return (index.select("part", "n", "doc_ids", "tokens").mapInArrow(place, "slot long, doc_ids array<long>, tokens int")
-            .select("slot", shard.alias("shard"), (F.col("slot") % per_shard).alias("record"), "doc_ids", "tokens"))
+            yield pa.RecordBatch.from_arrays([slots(batch), *batch.columns[2:]], ["slot", "doc_ids", "tokens"])
 
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = pa.Codec("zstd", compression_level=3)
+        for batch in batches:
+            packed = [codec.compress(ids.as_buffer(), asbytes=True) for ids in batch.column(2)]
+            yield pa.RecordBatch.from_arrays([slots(batch), pa.array(packed, pa.binary())], ["slot", "ids"])
 
-_INDEX = pa.schema([("part", pa.int32()), ("n", pa.int64()), ("state", pa.int64()), ("doc_ids", pa.list_(pa.int64())),
-                    ("tokens", pa.int32())])
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = pa.Codec("zstd")
+        for batch in batches:
+            ids = [codec.decompress(packed.as_buffer(), 2 * sequence_tokens, asbytes=True) for packed in batch.column(1)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary()), batch.column(2)],
+                                             ["slot", "ids", "shard"])
+
+    shard = F.floor(F.col("slot") / shard_sequences).cast("long")
+    (sequences.select("part", "n", "ids").mapInArrow(pack, "slot long, ids binary").withColumn("shard", shard)
+     .repartition(max(1, -(-total // shard_sequences)), "shard").mapInArrow(unpack, "slot long, ids binary, shard long")
+     .sortWithinPartitions("shard", "slot").select("shard", F.col("ids").cast("string"))
+     .write.partitionBy("shard").option("lineSep", RECORD_END).text(path))
+    return (sequences.select("part", "n", "doc_ids", "tokens").mapInArrow(place, "slot long, doc_ids array<long>, tokens int")
+            .select("slot", shard.alias("shard"), (F.col("slot") % shard_sequences).alias("record"), "doc_ids", "tokens"))
 
 
 def read_shard(data: bytes, sequence_tokens: int = SEQUENCE_TOKENS) -> np.ndarray:
