@@ -1,54 +1,74 @@
-"""HTML character-reference decoding.
-
-Spark has no HTML decoder, and the HTML5 rules (2,000+ named references,
-legacy names without a semicolon, the Windows-1252 remapping of 0x80-0x9F)
-are too many for a chain of ``replace`` calls.  The decoder is therefore an
-Arrow-batched pandas UDF over the standard library's HTML5 implementation.
-Only texts containing ``&`` can change, so only those are shipped to Python:
-the UDF receives null for every other row (a validity bit, not the text),
-and the original text is kept for them.
+"""HTML character references as one Spark SQL expression.
+
+The expression is text, so that it can also be saved with a model and run wherever Spark runs.
+No reference spans an ``&``: the text is split there, each piece decodes its own start, and the
+pieces are joined again.  Names and the odd numbers come from Python's HTML5 tables.
 """
 
 from __future__ import annotations
 
 import html
-import sys
+import json
+from functools import cache
+from html.entities import html5
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import StringType
 
-# Ship this module's functions to the Python workers by value, so the UDF
-# runs even where the package is not installed on the executors.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+# Numbers below this one may stand for another character or for none.
+_FIRST_PLAIN = 0xA0
+
 
+def _constant(value, spark_type: str) -> str:
+    """``value`` as a SQL constant of a nested type."""
+    text = json.dumps(value).replace("'", "\\u0027")
+    return f"from_json(r'{text}', '{spark_type}')"
 
-def _decode_series(s: pd.Series) -> pd.Series:
-    def one(v):
-        if v is None or "&" not in v:
-            return v
-        return html.unescape(v)
 
-    return s.map(one, na_action="ignore")
+def _number(piece: str) -> str:
+    """The character for a piece that starts with ``#`` and a number."""
+    low = _constant([html.unescape(f"&#{n};") for n in range(_FIRST_PLAIN)], "array<string>")
+    hexadecimal = f"regexp_extract({piece}, '^#[xX]0*([0-9a-fA-F]*)', 1)"
+    decimal = f"regexp_extract({piece}, '^#0*([0-9]*)', 1)"
+    # Longer numbers are beyond the last character and would not fit an int.
+    code = (f"CASE WHEN length({hexadecimal}) > 6 OR length({decimal}) > 7 THEN {0x110000} "
+            f"WHEN {piece} RLIKE '^#[xX]' THEN CAST(conv(concat('0', {hexadecimal}), 16, 10) AS INT) "
+            f"ELSE CAST(concat('0', {decimal}) AS INT) END")
+    return f"""transform(array({code}), n -> CASE
+        WHEN n < {_FIRST_PLAIN} THEN {low}[n]
+        WHEN n BETWEEN {0xD800} AND {0xDFFF} OR n > {0x10FFFF} THEN '\\uFFFD'
+        WHEN n BETWEEN {0xFDD0} AND {0xFDEF} OR n & {0xFFFE} = {0xFFFE} THEN ''
+        ELSE decode(unhex(lpad(hex(n), 8, '0')), 'UTF-32') END)[0]"""
 
 
-@pandas_udf(StringType())
-def _decode_udf(s: pd.Series) -> pd.Series:
-    return _decode_series(s)
+@cache
+def _piece() -> str:
+    """Decodes ``p``, the text from behind an ``&`` to the next one."""
+    # Old names also count without a semicolon, then the longest one that fits.  They are the
+    # common ones, and a map is searched from its start.
+    old = sorted((name for name in html5 if not name.endswith(";")), key=len, reverse=True)
+    names = {f"{name};": html5[name] for name in old} | {k: v for k, v in html5.items() if k.endswith(";")}
+    table = _constant(names, "map<string,string>")
+    name = "regexp_extract(p, '^[a-zA-Z0-9]+;', 0)"
+    start = f"regexp_extract(p, '^(?:{'|'.join(old)})', 0)"
+    return f"""CASE
+        WHEN p RLIKE '^#([0-9]|[xX][0-9a-fA-F])'
+        THEN concat({_number('p')}, regexp_replace(p, '^#([0-9]+|[xX][0-9a-fA-F]+);?', ''))
+        ELSE coalesce(
+            concat(try_element_at({table}, {name}), substring(p, length({name}) + 1)),
+            concat(try_element_at({table}, concat({start}, ';')), substring(p, length({start}) + 1)),
+            concat('&', p)) END"""
 
 
-# Marked nondeterministic only so the optimizer never copies the call into a
-# pushed-down filter, which would run the decoder twice per row.
-_decode_once = _decode_udf.asNondeterministic()
+def decode_entities_sql(text: str) -> str:
+    """:func:`decode_entities` of the SQL expression ``text``, as SQL."""
+    return (f"CASE WHEN contains({text}, '&') THEN array_join(transform(split({text}, '&'), "
+            f"(p, i) -> CASE WHEN i = 0 THEN p ELSE {_piece()} END), '') ELSE {text} END")
 
 
-def decode_entities(c: Column | str) -> Column:
-    """Decode named and numeric HTML character references in one left-to-right pass.
+def decode_entities(column: str) -> Column:
+    """Decode named and numeric HTML character references of a column in one left-to-right pass.
 
     The output is not decoded again (``&amp;lt;`` gives ``&lt;``); null stays null.
     """
-    col = F.col(c) if isinstance(c, str) else c
-    return F.coalesce(_decode_once(F.when(col.contains("&"), col)), col)
+    return F.expr(decode_entities_sql(column))

@@ -3,8 +3,7 @@
 Everything here is a native Spark expression (regular expressions, ``lower``,
 higher-order array functions), so it runs inside whole-stage code generation
 on the executors and works the same on batch and streaming DataFrames.  The
-one exception is :func:`clean_corpus_text`, which needs the HTML entity
-decoder of :mod:`reviewlens.functions.entities`.
+two full cleaners also exist as SQL text, for steps that are saved with a model.
 
 Java's ``\\s``, ``\\w`` and ``\\d`` are ASCII-only, while the cleaners are
 defined over Unicode.  The character classes below spell the Unicode sets out
@@ -18,7 +17,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from reviewlens.functions.entities import decode_entities
+from reviewlens.functions.entities import decode_entities_sql
 from reviewlens.functions.stopwords import corpus_stop_words
 
 # Body of the white-space class: U+0009-U+000D, U+001C-U+001F, U+0085 and all
@@ -98,13 +97,23 @@ def drop_stop_words(c: Column | str, stop_words: Iterable[str] | None = None) ->
     return F.array_join(kept, " ")
 
 
-def clean_corpus_text(c: Column | str, stop_words: Iterable[str] | None = None) -> Column:
-    """Training-side cleaner: decode entities, lower-case, ASCII words, drop stop words.
+def clean_corpus_text(column: str, stop_words: Iterable[str] | None = None) -> Column:
+    """Training-side cleaner of a column: decode entities, lower-case, ASCII words, drop stop words.
 
     Never null: a null text gives the empty string.
     """
-    decoded = decode_entities(F.coalesce(_col(c), F.lit("")))
-    return drop_stop_words(ascii_words(decoded), stop_words)
+    return F.expr(clean_corpus_sql(column, stop_words))
+
+
+def clean_corpus_sql(column: str, stop_words: Iterable[str] | None = None) -> str:
+    """:func:`clean_corpus_text` as SQL text."""
+    # The words are ASCII letters and digits, so no other stop word can occur.
+    stop = [w for w in (corpus_stop_words() if stop_words is None else stop_words) if w.isascii() and w.isalnum()]
+    words = f"trim(regexp_replace(lower(coalesce({decode_entities_sql(column)}, '')), '{NON_ALNUM_RUN}', ' '))"
+    if not stop:
+        return words
+    listed = ", ".join(f"'{w}'" for w in stop)
+    return f"array_join(filter(split({words}, ' '), w -> w NOT IN ({listed})), ' ')"
 
 
 def clean_message_text(c: Column | str) -> Column:

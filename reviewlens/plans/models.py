@@ -28,7 +28,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel, keyword_only
-from pyspark.ml import Estimator, Model, PipelineModel, Transformer
+from pyspark.ml import Estimator, Model, PipelineModel
 from pyspark.ml.classification import (
     GBTClassifier,
     LinearSVC,
@@ -39,44 +39,19 @@ from pyspark.ml.classification import (
 )
 from pyspark.ml.feature import IDF, CountVectorizerModel, IndexToString, SQLTransformer, StringIndexer
 from pyspark.ml.param.shared import HasInputCol, HasOutputCol, Param, Params, TypeConverters
-from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reviewlens.functions import text as text_fn
-from reviewlens.functions.stopwords import corpus_stop_words
 from reviewlens.operators import features, metrics, sampling
 from reviewlens.operators.sampling import split_column
 
 SEED = 42
 
 
-class TextCleaner(Transformer, HasInputCol, HasOutputCol, DefaultParamsReadable, DefaultParamsWritable):
-    """Pipeline stage applying the corpus (training) or message (serving) cleaner.
-
-    Saved with the model, so loading a model brings its cleaner along.
-    """
-
-    mode = Param(Params._dummy(), "mode", "corpus or message", typeConverter=TypeConverters.toString)
-    stopWords = Param(Params._dummy(), "stopWords", "stop words of the corpus cleaner",
-                      typeConverter=TypeConverters.toListString)
-
-    @keyword_only
-    def __init__(self, inputCol: str = "review_text", outputCol: str = "clean_text",
-                 mode: str = "corpus", stopWords: list[str] | None = None):
-        super().__init__()
-        self._setDefault(inputCol="review_text", outputCol="clean_text", mode="corpus",
-                         stopWords=corpus_stop_words())
-        kwargs = {k: v for k, v in self._input_kwargs.items() if v is not None}
-        self._set(**kwargs)
-
-    def _transform(self, dataset: DataFrame) -> DataFrame:
-        source = F.col(self.getInputCol())
-        if self.getOrDefault(self.mode) == "message":
-            cleaned = text_fn.clean_message_text(source)
-        else:
-            cleaned = text_fn.clean_corpus_text(source, self.getOrDefault(self.stopWords))
-        return dataset.withColumn(self.getOutputCol(), cleaned)
+def cleaner_stage(expression: str) -> SQLTransformer:
+    """The cleaner given as SQL, as the pipeline stage that makes ``clean_text``; Spark alone can load it."""
+    return SQLTransformer(statement=f"SELECT *, {expression} AS clean_text FROM __THIS__")
 
 
 class RankedBigramVocabulary(Estimator, HasInputCol, HasOutputCol):
@@ -314,8 +289,7 @@ def tune(family: str, train: DataFrame, seed: int = SEED, parallelism: int = 4,
 
 def bigram_unit(feature_stages: Sequence, classifier_model, stop_words: Iterable[str] | None = None) -> PipelineModel:
     """The persisted bigram model: corpus cleaner on raw ``review_text``, features, classifier."""
-    cleaner = TextCleaner(inputCol="review_text", outputCol="clean_text", mode="corpus",
-                          stopWords=list(stop_words) if stop_words is not None else None)
+    cleaner = cleaner_stage(text_fn.clean_corpus_sql("review_text", stop_words))
     return PipelineModel(stages=[cleaner, *feature_stages, classifier_model])
 
 
@@ -327,7 +301,7 @@ def fit_hashed_unit(train_raw: DataFrame, buckets: int = features.HASH_BUCKETS)
     standardised, with intercept.  All stages are Spark's own, so the saved
     unit scores raw text wherever Spark runs.
     """
-    cleaner = SQLTransformer(statement=f"SELECT *, {text_fn.clean_message_sql('review_text')} AS clean_text FROM __THIS__")
+    cleaner = cleaner_stage(text_fn.clean_message_sql("review_text"))
     tok = features.tokenizer("clean_text", "tokens")
     hashed = features.hasher("tokens", "term_counts", buckets)
     arrays = hashed.transform(tok.transform(cleaner.transform(train_raw)))

@@ -25,7 +25,7 @@ def _distinct_text(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _text_job(spark: SparkSession, base: str, fn, out: str = "text") -> DataFrame:
-    return _distinct_text(spark, base).select("review_id", fn(F.col("review_text")).alias(out))
+    return _distinct_text(spark, base).select("review_id", fn("review_text").alias(out))
 
 
 def strip_tags(spark: SparkSession, base: str) -> DataFrame:

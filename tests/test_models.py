@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import math
+import os
+import subprocess
+import sys
 
 import pytest
 from pyspark.ml import PipelineModel
@@ -44,7 +47,19 @@ def test_bigram_unit_predicts_class_codes_and_survives_save(spark, scratch):
     loaded = PipelineModel.load(f"{scratch}/unit")
     after = {r["review_id"]: r["prediction"] for r in models.predict(loaded, raw).collect()}
     assert after == before
-    assert isinstance(loaded.stages[0], models.TextCleaner)
+    # A process that cannot see this package loads the model and scores raw text.
+    script = """
+import importlib.util
+from pyspark.ml import PipelineModel
+from pyspark.sql import SparkSession
+assert importlib.util.find_spec("reviewlens") is None
+spark = SparkSession.builder.master("local[1]").config("spark.ui.enabled", "false").getOrCreate()
+raw = spark.createDataFrame([("Terrible cable &amp; broke fast",)], "review_text string")
+print("prediction", PipelineModel.load("unit").transform(raw).first().prediction)
+"""
+    env = {k: v for k, v in os.environ.items() if not k.startswith(("PYTHONPATH", "PYSPARK_GATEWAY"))}
+    done = subprocess.run([sys.executable, "-c", script], cwd=scratch, env=env, capture_output=True, text=True)
+    assert "prediction 0.0" in done.stdout, done.stderr
 
 
 def test_hashed_unit_scores_raw_text(spark):

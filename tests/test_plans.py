@@ -46,6 +46,6 @@ def test_vocabulary_join_is_a_broadcast(spark):
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
 
 
-def test_entity_decoder_runs_once_per_row(spark, sf001):
+def test_corpus_cleaner_stays_in_the_jvm(spark, sf001):
     plan = _plan(review_jobs.clean_corpus_text(spark, sf001).where(F.col("clean_text") != ""))
-    assert plan.count("ArrowEvalPython") == 1
+    assert "Python" not in plan
