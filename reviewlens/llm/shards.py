@@ -125,7 +125,7 @@ def write_shards(docs: DataFrame, path: str, vocabulary: str, key: int = 0, sequ
 
     shard = F.floor(F.col("slot") / shard_sequences).cast("long")
     (sequences.select("part", "n", "ids").mapInArrow(pack, "slot long, ids binary").withColumn("shard", shard)
-     .repartition(max(1, -(-total // shard_sequences)), "shard").mapInArrow(unpack, "slot long, ids binary, shard long")
+     .repartitionById(max(1, -(-total // shard_sequences)), F.col("shard").cast("int")).mapInArrow(unpack, "slot long, ids binary, shard long")
      .sortWithinPartitions("shard", "slot").select("shard", F.col("ids").cast("string"))
      .write.partitionBy("shard").option("lineSep", RECORD_END).text(path))
     return (sequences.select("part", "n", "doc_ids", "tokens").mapInArrow(place, "slot long, doc_ids array<long>, tokens int")
