@@ -22,9 +22,11 @@ from pyspark.sql.types import StructType
 from reviewlens.llm import words
 from reviewlens.workspace import materialize
 
-# Labelled documents the text classifier is fitted on, and words it may know.
+# Labelled documents the text classifier is fitted on, and marks it may know.
 TRAINING_DOCS = 20_000
-TELLING_WORDS = 200
+TELLING_WORDS = 400
+# Words count as forms of one if they begin with the same bytes; so many share it in a text that is about it.
+STEM_BYTES, STEM_SHARE = 6, 0.01
 # Column of ``features`` that is 0 for texts without words.
 WORDS_AT = 7
 # Byte classes: blank, lower-case or non-ASCII letter, capital, digit, sentence mark, other symbol.
@@ -32,8 +34,33 @@ _CLASS = np.array([0 if not words.NOT_BLANK[b] else 1 if b >= 0x80 or 97 <= b <=
                    else 3 if 48 <= b <= 57 else 4 if chr(b) in ".,;:?'\"()-" else 5 for b in range(256)], np.uint8)
 
 
+def text_marks(plain: np.ndarray, offsets: np.ndarray, known: np.ndarray | None = None):
+    """Which marks each text has: (hashes ``known``, texts, positions in ``known``).
+
+    A mark is a word that occurs, or a beginning that several words of the text share: compounds and
+    inflected forms are rare one by one.  By default all marks of the texts are known.
+    """
+    starts, ends, first = words.spans(plain, offsets, words.ALPHANUMERIC)
+    size = np.diff(first)
+    doc = np.repeat(np.arange(len(size)), size)
+    long = np.flatnonzero(ends - starts >= STEM_BYTES)
+    word = words.hashes(plain, starts, ends)
+    stem = words.hashes(plain, starts[long], starts[long] + STEM_BYTES) ^ np.uint64(1)
+    if known is None:
+        known = np.unique(np.concatenate((word, stem)))
+    if not len(known):
+        return known, np.zeros(0, np.int64), np.zeros(0, np.int64)
+    found = []
+    for mark, text, least in ((word, doc, np.ones(len(size))), (stem, doc[long], np.maximum(2, STEM_SHARE * size))):
+        at = np.minimum(np.searchsorted(known, mark), len(known) - 1)
+        hit = known[at] == mark
+        pairs, times = np.unique(text[hit] * len(known) + at[hit], return_counts=True)
+        found.append(pairs[times >= least[pairs // len(known)]])
+    return known, *np.divmod(np.concatenate(found), len(known))
+
+
 def features(texts: pa.Array, telling: np.ndarray) -> np.ndarray:
-    """A row per text: shares of byte classes, word lengths, repeats, and which telling words occur."""
+    """A row per text: shares of byte classes, word lengths, repeats, and which telling marks it has."""
     data, offsets = words.flat(texts)
     n = len(offsets) - 1
     kind = _CLASS[data]
@@ -48,29 +75,21 @@ def features(texts: pa.Array, telling: np.ndarray) -> np.ndarray:
     some = np.maximum(size, 1)
     rows = np.column_stack([count[:, 1:] / np.maximum(count.sum(1), 1)[:, None], total(ends - starts) / some,
                             total(again) / some, marks / some, np.log1p(size)])
-    starts, ends, first = words.spans(plain, offsets, words.ALPHANUMERIC)
     found = np.zeros((n, len(telling)))
-    if len(telling) and len(starts):
-        hashed = words.hashes(plain, starts, ends)
-        at = np.minimum(np.searchsorted(telling, hashed), len(telling) - 1)
-        hit = np.flatnonzero(telling[at] == hashed)
-        found[np.searchsorted(first, hit, "right") - 1, at[hit]] = 1
+    _, doc, at = text_marks(plain, offsets, telling)
+    found[doc, at] = 1
     return np.column_stack([rows, found])
 
 
 def telling_words(labelled: DataFrame, n: int = TELLING_WORDS) -> np.ndarray:
-    """Hashes of the ``n`` words whose presence says most about ``good`` in ``labelled`` (text, good)."""
+    """Hashes of the ``n`` marks whose presence says most about ``good`` in ``labelled`` (text, good)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in words.pieces(batch, 0):
                 data, offsets = words.flat(piece.column(0))
-                data = words.LOWER[data]
-                starts, ends, first = words.spans(data, offsets, words.ALPHANUMERIC)
-                doc = np.repeat(np.arange(piece.num_rows), np.diff(first))
-                pairs = np.unique(np.rec.fromarrays([words.hashes(data, starts, ends), doc]))
-                good = np.asarray(piece.column(1).to_numpy(zero_copy_only=False), float)[pairs["f1"]]
-                word, where = np.unique(pairs["f0"], return_inverse=True)
+                word, doc, where = text_marks(words.LOWER[data], offsets)
+                good = np.asarray(piece.column(1).to_numpy(zero_copy_only=False), float)[doc]
                 yield pa.RecordBatch.from_arrays([pa.array(word.view(np.int64)), pa.array(np.bincount(where, good, len(word))),
                                                   pa.array(np.bincount(where, 1 - good, len(word)))], ["word", "good", "bad"])
 

@@ -1,8 +1,10 @@
 """Quality classifier: held-out accuracy, site shrinkage and odd rows."""
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
-from reviewlens.llm import quality
+from reviewlens.llm import quality, words
 
 
 def test_held_out_accuracy(spark, sf001):
@@ -32,3 +34,12 @@ def test_odd_rows(spark):
     rows = {r.doc.doc_id: r for r in quality.classify(docs, labels).collect()}
     assert len(rows) == 4 and not rows[1].keep and not rows[2].keep and rows[1].quality is None and rows[3].doc.keep is False
     assert quality.classify(docs.limit(0), labels).count() == 0
+
+
+def test_marks_are_words_and_shared_beginnings():
+    # Made-up texts: one with two forms of a word, one with a single form, an empty and a null one.
+    texts = pa.array(["Ungeheuerlich und ungeheuerliches", "ungeheuerlich und gut", "", None])
+    data, offsets = words.flat(texts)
+    known, doc, _ = quality.text_marks(words.LOWER[data], offsets)
+    assert np.bincount(doc, minlength=4).tolist() == [4, 3, 0, 0]
+    assert quality.features(texts, known)[:, quality.WORDS_AT + 1:].sum(1).tolist() == [4, 3, 0, 0]
