@@ -1,12 +1,15 @@
-"""Jobs over the prediction log as a whole: one history with the older collection, and a check against the topic."""
+"""Jobs over the prediction log as a whole: one history with the older collection, a check against the topic, re-scoring."""
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewlens import tables, workspace
-from reviewlens.functions.labels import day_key, normalize_sentiment
+from reviewlens.functions.labels import day_key, normalize_sentiment, prediction_name
+from reviewlens.functions.text import clean_message_text
+from reviewlens.plans import model_jobs
 from reviewlens.plans.message_jobs import accepted_messages
 
 _TIME = r"(?:T(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?"
@@ -58,3 +61,27 @@ def reconcile_prediction_log(spark: SparkSession, base: str) -> DataFrame:
         (accepted_messages(spark, base), 1, 0), (tables.sentiment_log(spark, base), 0, 1))]
     return (sides[0].unionByName(sides[1]).groupBy("reviewText")
             .agg(F.sum("accepted").alias("accepted"), F.sum("logged").alias("logged")).where("accepted <> logged"))
+
+
+def rescored_log(log: DataFrame, model: PipelineModel) -> DataFrame:
+    """``log`` cleaned and classified again; ``previous_label`` keeps the stored class.  A null text counts as empty."""
+    rows = model.transform(log.withColumn("review_text", F.coalesce("reviewText", F.lit(""))))
+    code = F.col("prediction").cast("int")
+    return rows.select("doc_id", "reviewText", clean_message_text("reviewText").alias("cleanedReview"), code.alias("predicted_label"),
+                       prediction_name(code).alias("predicted_sentiment"), "summary", "overall", "label", "created_at",
+                       F.col("predicted_label").alias("previous_label"))
+
+
+def rescore_prediction_log(spark: SparkSession, base: str) -> DataFrame:
+    """Scores the whole log with the current model and publishes the corrected log, partitioned by UTC day.
+
+    Readers find it with ``workspace.published(spark, "rescored-log")`` once it is complete.  Rows per
+    previous and new class go to the report table ``rescored-labels``.
+    """
+    rows = rescored_log(tables.sentiment_log(spark, base), model_jobs.sentiment_model(spark, base))
+    path = workspace.fresh_dir(spark, "rescored-log")
+    (rows.withColumn("day", day_key("created_at")).hint("rebalance", "day").write.partitionBy("day").parquet(path))
+    workspace.publish(spark, "rescored-log", path)
+    saved = spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    workspace.append_report(saved.groupBy("previous_label", "predicted_label").agg(F.count("*").alias("total")), "rescored-labels")
+    return saved

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from reviewlens import tables, workspace
 from reviewlens.functions.labels import MAIN_CLASS_NAMES, day_key
 from reviewlens.plans import model_jobs, models
-from reviewlens.streaming import scoring, snapshots
+from reviewlens.streaming import alerts, scoring, snapshots
 
 DRAIN = {"availableNow": True}
 
@@ -43,6 +43,14 @@ def stream_rejects(spark: SparkSession, base: str) -> DataFrame:
     return scoring.read_rejects(spark, rejects_path)
 
 
+def negative_review_alerts(spark: SparkSession, base: str, threshold: float = alerts.THRESHOLD) -> DataFrame:
+    """One alert for each strongly negative review on the topic, however often it was sent."""
+    work = workspace.fresh_dir(spark, "alerts")
+    alerts.start_alerts(tables.stream_table(spark, base, "review_messages"), model_jobs.sentiment_model(spark, base),
+                        f"{work}/alerts", f"{work}/checkpoint", threshold, DRAIN).awaitTermination()
+    return spark.read.schema(alerts.ALERTS).parquet(f"{work}/alerts")
+
+
 def refresh_live_latest(spark: SparkSession, base: str, n: int = 10) -> DataFrame:
     """The ten newest log rows, kept current while the log streams in."""
     work = workspace.fresh_dir(spark, "latest")

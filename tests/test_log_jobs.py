@@ -4,10 +4,14 @@ import re
 from collections import Counter
 from datetime import date
 
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.sql import functions as F
 
 from reviewlens import tables
-from reviewlens.plans import log_jobs, message_jobs
+from reviewlens.functions.labels import day_key
+from reviewlens.plans import log_jobs, message_jobs, models
+from reviewlens.streaming import alerts, compaction
 
 
 def plain_day(text):
@@ -47,3 +51,58 @@ def test_topic_and_log_are_compared_by_text(spark, sf001):
     logged = Counter(r.reviewText for r in tables.sentiment_log(spark, sf001).collect())
     want = {t: (accepted[t], logged[t]) for t in accepted | logged if accepted[t] != logged[t]}
     assert {r.reviewText: (r.accepted, r.logged) for r in log_jobs.reconcile_prediction_log(spark, sf001).collect()} == want
+
+
+def test_rescoring_replaces_names_and_labels(spark, sf001):
+    log = tables.sentiment_log(spark, sf001)
+    once = log_jobs.rescored_log(log, models.keyword_rule_model())
+    assert once.select("doc_id", "reviewText", "summary", "overall", "label", "created_at", "previous_label").exceptAll(log.select(
+        "doc_id", "reviewText", "summary", "overall", "label", "created_at", "predicted_label")).isEmpty()
+    assert {(r.predicted_label, r.predicted_sentiment) for r in once.collect()} == {(0, "Negative"), (1, "Neutral"), (2, "Positive")}
+    twice = log_jobs.rescored_log(once.drop("previous_label"), models.keyword_rule_model())
+    assert twice.drop("previous_label").exceptAll(once.drop("previous_label")).isEmpty() and twice.count() == log.count()
+
+
+def test_compaction_keeps_rows_and_takes_late_batches(spark, sf001, scratch):
+    path, store = f"{scratch}/log", f"{scratch}/store"
+    rows = tables.sentiment_log(spark, sf001).withColumn("day", day_key("created_at"))
+
+    def append(part, first):
+        batch = F.pmod(F.xxhash64("doc_id"), F.lit(4)) + first
+        part.withColumn("batch", batch).write.mode("append").partitionBy("day", "batch").parquet(path)
+
+    def files():
+        return {r.day: r.files for r in compaction.files_per_day(spark, path, store).collect()}
+
+    def check(part):
+        found = compaction.read_log(spark, path, store).withColumn("day", F.col("day").cast("string"))
+        assert found.count() == part.count() and found.exceptAll(part).isEmpty()
+
+    early = rows.where("substring(doc_id, -1, 1) < '8'")
+    append(early, 0)
+    before = files()
+    assert compaction.compact_log(spark, path, store) == len(before) - 1
+    after = files()
+    newest = max(before)
+    assert after[newest] == before[newest] and all(after[d] == 1 for d in before if d != newest)
+    check(early)
+    assert compaction.compact_log(spark, path, store) == 0
+    append(rows.exceptAll(early), 4)
+    check(rows)
+    assert compaction.compact_log(spark, path, store) > 0 and compaction.compact_log(spark, path, store) == 0
+    check(rows)
+
+
+def test_alerts_come_once_per_review_and_text(spark, sf001, scratch):
+    records = tables.review_messages(spark, sf001)
+    # A model with a probability: certain of what the keyword rule says.
+    rule = models.keyword_rule_model()
+    certain = SQLTransformer(statement="SELECT *, double(prediction = 0) AS negative FROM __THIS__")
+    model = PipelineModel(stages=[*rule.stages, certain, VectorAssembler(inputCols=["negative"], outputCol="probability")])
+    want = {(r.review_id, r.reviewText) for r in alerts.negative_reviews(records, model).collect()}
+    for part in (0, 1):
+        records.where(F.pmod("offset", F.lit(2)) == part).write.mode("append").parquet(f"{scratch}/topic")
+        stream = tables.stream_files(spark, f"{scratch}/topic", "review_messages", 1)
+        alerts.start_alerts(stream, model, f"{scratch}/alerts", f"{scratch}/checkpoint").awaitTermination()
+    found = [(r.review_id, r.reviewText) for r in spark.read.parquet(f"{scratch}/alerts").collect()]
+    assert want and len(found) == len(want) and set(found) == want
