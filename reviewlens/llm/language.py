@@ -3,6 +3,7 @@
 One model per language, counted over all training texts.  The models share sorted arrays of
 packed n-grams with one column of log-probabilities per language, so a text is scored in
 all languages by one search.  The language of the lowest cross-entropy per character wins.
+Models too large to broadcast stay tables, and blocks of texts are joined with the n-grams they hold.
 Texts that even their best language predicts worse than almost all of its own
 training texts are marked as rejected.
 """
@@ -14,13 +15,17 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from reviewlens.workspace import materialize
+
 ORDER = 4
-# Most n-grams that the models hold together; the rarest are left to the lower orders.
-MAX_GRAMS = 1_000_000
+# Log-probabilities (n-grams times languages) up to which models are broadcast; larger ones stay tables.
+BROADCAST_VALUES = 10_000_000
+# Text that is joined with the tables as one block.
+BLOCK_BYTES = 32 << 20
 # Documents on which the rejection limits are set.
 CALIBRATION_DOCS = 5_000
 UNKNOWN = "und"
@@ -165,12 +170,82 @@ def fit(counts: pa.Table, order: int = ORDER) -> Models:
     return out
 
 
-def train(docs: DataFrame, max_grams: int = MAX_GRAMS, calibration_docs: int = CALIBRATION_DOCS) -> Models:
+@dataclass
+class ModelTables:
+    """Models of any size as a table (level, key, found), where ``found`` holds (lang, p) for each language with the key.
+
+    Level 2k has the n-grams of k + 1 characters with their discounted shares, level 2k + 1 what
+    precedes them with the weight of the order below.  ``lang`` is a position in ``langs``.
+    """
+
+    langs: list[str]
+    table: DataFrame
+    limits: np.ndarray
+
+
+def tabulate(counts: DataFrame, langs: list[str], order: int = ORDER) -> ModelTables:
+    """The models of ``fit`` from counts (lang, gram, n) of any number."""
+    names = F.create_map(*[F.lit(x) for pair in zip(langs, range(len(langs))) for x in pair])
+    own, parts = counts.select(names[F.col("lang")].alias("lang"), "gram", "n"), []
+    for k in range(order - 1, -1, -1):
+        once, twice = F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)
+        discount = own.groupBy("lang").agg(
+            F.when((once > 0) & (twice > 0), once / (once + 2 * twice)).otherwise(0.5).alias("discount"))
+        before = F.shiftrightunsigned("gram", 16)
+        same = Window.partitionBy("lang", "before")
+        seen = own.withColumn("before", before).withColumn("total", F.sum("n").over(same)).join(F.broadcast(discount), "lang")
+        parts.append(seen.select(F.lit(2 * k).alias("level"), F.col("gram").alias("key"), "lang",
+                                 (F.greatest(F.col("n") - F.col("discount"), F.lit(0.0)) / F.col("total")).alias("p")))
+        parts.append(seen.groupBy("lang", "before").agg((F.first("discount") * F.count("*") / F.first("total")).alias("p"))
+                     .select(F.lit(2 * k + 1).alias("level"), F.col("before").alias("key"), "lang", "p"))
+        if k:
+            own = materialize(own.groupBy("lang", F.col("gram").bitwiseAND(F.lit((1 << 16 * k) - 1)).alias("gram"))
+                              .agg(F.count("*").alias("n")), "language-grams")
+    table = parts[0]
+    for part in parts[1:]:
+        table = table.unionByName(part)
+    table = table.groupBy("level", "key").agg(F.collect_list(F.struct("lang", "p")).alias("found"))
+    return ModelTables(langs, materialize(table, "language-models"), np.full(len(langs), np.inf))
+
+
+def _keys(texts: list[str | None], letters: np.ndarray, order: int = ORDER) -> list[np.ndarray]:
+    """What a block of texts looks up at each level of ``ModelTables``."""
+    own = [np.unique(grams(symbols(text[at:at + PIECE], letters))) for text in texts if text for at in range(0, len(text), PIECE)]
+    own, levels = np.unique(np.concatenate([np.zeros(0, np.uint64), *own])), []
+    for k in range(order - 1, -1, -1):
+        levels[:0] = [own, np.unique(own >> np.uint64(16))]
+        own = np.unique(own & np.uint64((1 << 16 * k) - 1))
+    return levels
+
+
+def _extract(found: pa.Table, levels: list[np.ndarray], langs: list[str], limits: np.ndarray) -> Models:
+    """Models of just the n-grams in ``levels`` from their rows (level, key, lang, p)."""
+    level, key = found["level"].to_numpy(), found["key"].to_numpy().view(np.uint64)
+    lang, p = found["lang"].to_numpy(), found["p"].to_numpy()
+
+    def values(at: int, missing: float) -> np.ndarray:
+        out, own = np.full((len(levels[at]), len(langs)), missing), level == at
+        out[np.searchsorted(levels[at], key[own]), lang[own]] = p[own]
+        return out
+
+    lower = np.full((1, len(langs)), 1 / 0x10000)
+    for k in range(len(levels) // 2):
+        keys = levels[2 * k]
+        suffix = np.searchsorted(levels[2 * k - 2], keys & np.uint64((1 << 16 * k) - 1)) if k else np.zeros(len(keys), int)
+        before = np.searchsorted(levels[2 * k + 1], keys >> np.uint64(16))
+        lower = values(2 * k, 0.0) + values(2 * k + 1, 1.0)[before] * lower[suffix]
+    return Models(langs, [keys], [np.log(lower).astype(np.float32)], [], [], limits)
+
+
+def train(docs: DataFrame, broadcast_values: int = BROADCAST_VALUES, calibration_docs: int = CALIBRATION_DOCS) -> Models | ModelTables:
     """Models of every non-null ``lang`` in ``docs`` (doc_id, text, lang).
 
-    Every text is counted.  The models are bounded by ``max_grams``, so they can be broadcast.
+    Every text is counted and every n-gram kept.
     """
-    models = fit(count_grams(docs).orderBy(F.desc("n"), "lang", "gram").limit(max_grams).toArrow())
+    counts = materialize(count_grams(docs), "language-grams")
+    size = {r["lang"]: r["count"] for r in counts.groupBy("lang").count().collect()}
+    small = sum(size.values()) * len(size) <= broadcast_values
+    models = fit(counts.toArrow()) if small else tabulate(counts, sorted(size))
     if models.langs:
         some = (docs.where("lang is not null").select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id")
                 .limit(calibration_docs))
@@ -181,7 +256,52 @@ def train(docs: DataFrame, max_grams: int = MAX_GRAMS, calibration_docs: int = C
     return models
 
 
-def predict(docs: DataFrame, models: Models, keep: tuple[str, ...] = ()) -> DataFrame:
+def _judge(texts: list[str | None], m: Models, letters: np.ndarray) -> list[pa.Array]:
+    """lang_pred, score, entropy and rejected of each text."""
+    rows = []
+    for text in texts:
+        total, n = np.zeros(len(m.langs)), 0
+        for at in range(0, len(text or ""), PIECE):
+            g = grams(symbols(text[at:at + PIECE], letters))
+            if len(g) and len(m.langs):
+                total += m.score(g).sum(0, dtype=np.float64)
+                n += len(g)
+        if not n:
+            rows.append((UNKNOWN, 0.0, None, True))
+            continue
+        entropy = -total / n
+        best = int(entropy.argmin())
+        share = 1 / np.exp((entropy[best] - entropy) * min(n, 50)).sum()
+        rows.append((m.langs[best], float(share), float(entropy[best]), bool(entropy[best] > m.limits[best])))
+    columns = list(zip(*rows)) if rows else [()] * 4
+    return [pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.float64(), pa.float64(), pa.bool_()))]
+
+
+def _predict_joined(docs: DataFrame, models: ModelTables, schema: StructType) -> DataFrame:
+    """Joins blocks of texts with the n-grams they hold; the last column of ``docs`` is the text."""
+    size = docs.agg(F.sum(F.octet_length("_text"))).first()[0] or 0
+    block = F.pmod(F.xxhash64("doc_id", "_text"), F.lit(-(-size // BLOCK_BYTES) or 1)).alias("_block")
+    blocks = docs.select(block, "*").groupBy("_block")
+    langs, limits = models.langs, models.limits
+
+    def ask(texts: pa.Table) -> pa.Table:
+        levels = _keys(texts["_text"].to_pylist(), letter_table())
+        sizes = [len(keys) for keys in levels]
+        return pa.table({"_block": pa.array(np.full(sum(sizes), texts["_block"][0].as_py())),
+                         "level": pa.array(np.repeat(np.arange(len(levels), dtype=np.int32), sizes)),
+                         "key": pa.array(np.concatenate(levels).view(np.int64))})
+
+    def judge(found: pa.Table, texts: pa.Table) -> pa.Table:
+        letters, column = letter_table(), texts["_text"].to_pylist()
+        m = _extract(found, _keys(column, letters), langs, limits)
+        return pa.Table.from_arrays([*texts.columns[1:-1], *_judge(column, m, letters)], schema.names)
+
+    found = (blocks.applyInArrow(ask, "_block long, level int, key long").join(models.table, ["level", "key"])
+             .select("_block", "level", "key", F.inline("found")))
+    return found.groupBy("_block").cogroup(blocks).applyInArrow(judge, schema)
+
+
+def predict(docs: DataFrame, models: Models | ModelTables, keep: tuple[str, ...] = ()) -> DataFrame:
     """doc_id and the columns ``keep`` of ``docs`` with the language of each whole text.
 
     - lang_pred: the language of the lowest cross-entropy, ties by name; ``und`` if the text
@@ -190,32 +310,17 @@ def predict(docs: DataFrame, models: Models, keep: tuple[str, ...] = ()) -> Data
     - entropy: cross-entropy per character in nats, null for ``und``;
     - rejected: no language was learned that predicts the text well.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(tuple(vars(models).values()))
     names = ["doc_id", *keep]
+    docs = docs.select(*names, F.col("text").alias("_text"))
+    schema = (StructType(docs.schema.fields[:-1]).add("lang_pred", "string").add("score", "double")
+              .add("entropy", "double").add("rejected", "boolean"))
+    if isinstance(models, ModelTables):
+        return _predict_joined(docs, models, schema)
+    shared = docs.sparkSession.sparkContext.broadcast(tuple(vars(models).values()))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m, letters = Models(*shared.value), letter_table()
         for batch in batches:
-            rows = []
-            for text in batch.column(len(names)).to_pylist():
-                total, n = np.zeros(len(m.langs)), 0
-                for at in range(0, len(text or ""), PIECE):
-                    g = grams(symbols(text[at:at + PIECE], letters))
-                    if len(g) and len(m.langs):
-                        total += m.score(g).sum(0, dtype=np.float64)
-                        n += len(g)
-                if not n:
-                    rows.append((UNKNOWN, 0.0, None, True))
-                    continue
-                entropy = -total / n
-                best = int(entropy.argmin())
-                share = 1 / np.exp((entropy[best] - entropy) * min(n, 50)).sum()
-                rows.append((m.langs[best], float(share), float(entropy[best]), bool(entropy[best] > m.limits[best])))
-            columns = list(zip(*rows)) if rows else [()] * 4
-            yield pa.RecordBatch.from_arrays(
-                batch.columns[:-1] + [pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.float64(), pa.float64(), pa.bool_()))],
-                names + ["lang_pred", "score", "entropy", "rejected"])
+            yield pa.RecordBatch.from_arrays(batch.columns[:-1] + _judge(batch.column(len(names)).to_pylist(), m, letters), schema.names)
 
-    docs = docs.select(*names, F.col("text").alias("_text"))
-    return docs.mapInArrow(run, StructType(docs.schema.fields[:-1]).add("lang_pred", "string").add("score", "double")
-                           .add("entropy", "double").add("rejected", "boolean"))
+    return docs.mapInArrow(run, schema)

@@ -31,6 +31,22 @@ def test_held_out_accuracy(spark, sf001):
     assert rows[4].lang_pred == "en" and 0 <= rows[3].score <= 1
 
 
+def test_no_language_is_lost_beside_a_large_one(spark):
+    # Made-up words: each n-gram of the small language is rarer than all of the large one.
+    large = [(i, "the cat sat on the mat and the dog sat on the log", "en") for i in range(50)]
+    docs = spark.createDataFrame([*large, (50, "кот сидел на окне", "ru"), (51, None, "en")], "doc_id long, text string, lang string")
+    texts = spark.createDataFrame([(1, "кот на окне"), (2, "the dog and the cat"), (3, None), (4, "12"), (None, "zzz кот")],
+                                  "doc_id long, text string")
+    small, tables = language.train(docs), language.train(docs, 10)
+    assert isinstance(small, language.Models) and isinstance(tables, language.ModelTables)
+    one, other = ({r.doc_id: r for r in language.predict(texts, m).collect()} for m in (small, tables))
+    assert len(one) == 5 and one.keys() == other.keys() and np.allclose(small.limits, tables.limits, atol=1e-4)
+    for i, row in one.items():
+        assert (row.lang_pred, row.rejected) == (other[i].lang_pred, other[i].rejected)
+        assert np.allclose([row.score, row.entropy or 0], [other[i].score, other[i].entropy or 0], atol=1e-4)
+    assert [other[i].lang_pred for i in (1, 2, 3, 4)] == ["ru", "en", "und", "und"]
+
+
 def test_nothing_learned(spark):
     docs = spark.createDataFrame([(1, "text", None)], "doc_id long, text string, lang string")
     assert language.predict(docs, language.train(docs)).first().lang_pred == "und"
