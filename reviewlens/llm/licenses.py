@@ -29,9 +29,9 @@ SENTENCES = {
     "bsd-endorse": "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or "
                    "promote products derived from this software without specific prior written permission.",
     "gpl3-short": "This work is licensed under the GNU General Public License, version 3.",
-    "gpl-grant": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-                 "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your "
-                 "option) any later version.",
+    "gpl-free": "This program is free software:",
+    "gpl-grant": "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by "
+                 "the Free Software Foundation, either version 3 of the License, or (at your option) any later version.",
     "cc-by-nc-short": "Licensed under CC BY-NC 4.0.",
     "cc-by-short": "Licensed under CC BY 4.0.",
 }
@@ -45,7 +45,7 @@ RULES = [
     ("MIT", ["mit-short"]),
     ("MIT", ["mit-licensed"]),
     ("BSD-3-Clause", ["bsd-grant", "bsd-endorse"]),
-    ("GPL-3.0-or-later", ["gpl-grant"]),
+    ("GPL-3.0-or-later", ["gpl-free", "gpl-grant"]),
     ("GPL-3.0-only", ["gpl3-short"]),
     ("CC-BY-NC-4.0", ["cc-by-nc-short"]),
     ("CC-BY-4.0", ["cc-by-short"]),

@@ -1,6 +1,6 @@
 """Licence rules on made-up texts."""
 
-from reviewlens.llm.licenses import SENTENCES, scan_licenses
+from reviewlens.llm.licenses import RULES, SENTENCES, scan_licenses
 
 
 def test_rules_over_sentence_sequences(spark):
@@ -21,3 +21,9 @@ def test_rules_over_sentence_sequences(spark):
     docs = spark.createDataFrame([(i, t, "x") for i, (t, _) in texts.items()], "doc_id long, text string, licenses string")
     assert {r.doc_id: r.licenses for r in scan_licenses(docs).collect()} == {i: want for i, (_, want) in texts.items()}
     assert scan_licenses(docs.limit(0)).count() == 0
+
+
+def test_every_rule_holds_in_its_own_text(spark):
+    texts = [" ".join(SENTENCES[s] for s in rule) for _, rule in RULES]
+    found = scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.sentences, r.licenses) for r in found} == {i: (rule, [name]) for i, (name, rule) in enumerate(RULES)}
