@@ -1,12 +1,14 @@
 """Licence scans: known licence sentences, then rules over their sequence.
 
-A text is cut into sentences, each is normalised and looked up among the sentences
-that licences are made of.  What remains of a text is a short sequence of sentence names,
+A text is reduced to its words and the places where lines and sentences end, and searched for
+the sentences that licences are made of.  What remains of a text is a short sequence of sentence names,
 which is matched against the rules.  All of it is row-local SQL.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -55,16 +57,43 @@ RULES = [
 CUE = "(?i)licen[sc]|permission|permitted|endorse"
 
 
-def normalise(sentence: Column) -> Column:
-    """Lower-case letters and digits with single spaces between them."""
-    return F.trim(F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}]+", " "))
+def split_words(sentence: str) -> list[str]:
+    """Lower-case runs of letters and digits."""
+    return re.findall(r"[^\W_]+", sentence.lower())
+
+
+def words_and_ends(text: Column) -> Column:
+    """Lower-case words with a line feed between them where a line or sentence ends, and else a space."""
+    text = F.regexp_replace(F.lower(text), r"(?<=[.;:!?])\s|\r", "\n")
+    text = F.regexp_replace(text, r"[^\p{L}\p{N}\n]+", " ")
+    return F.trim(F.regexp_replace(text, r" ?\n[ \n]*", "\n"))
+
 
+def longest_of(sentences: list[list[str]]) -> str:
+    """A pattern for the longest of some word sequences that ends where a line or sentence does."""
+    after: dict[str, list[list[str]]] = {}
+    for first, *rest in sentences:
+        after.setdefault(first, []).append(rest)
+    choices = []
+    for word, rests in after.items():
+        more = [r for r in rests if r]
+        tails = [rf"[ \n]{longest_of(more)}"] if more else []
+        if len(more) < len(rests):
+            tails.append(r"(?![^\n])")
+        choices.append(word + (tails[0] if len(tails) == 1 else f"(?:{'|'.join(tails)})"))
+    return choices[0] if len(choices) == 1 else f"(?:{'|'.join(choices)})"
 
-def known_sentences(text: Column, ends: str, sentences: dict[str, str] = SENTENCES) -> Column:
-    """Names of the known sentences of a text in order; ``ends`` is the pattern that parts them."""
-    names = F.create_map(*[c for name, s in sentences.items() for c in (normalise(F.lit(s)), F.lit(name))])
-    found = F.transform(F.split(text, ends), lambda s: F.element_at(names, normalise(s)))
-    return F.filter(found, lambda s: s.isNotNull())
+
+def known_sentences(text: Column, sentences: dict[str, str] = SENTENCES) -> Column:
+    """Names of the known sentences of a text in order.
+
+    They start and end where a line or sentence does, and may run over line ends.
+    """
+    known = {" ".join(split_words(s)): name for name, s in sentences.items()}
+    names = F.create_map(*[F.lit(x) for pair in known.items() for x in pair])
+    pattern = r"(?<![^\n])" + longest_of([s.split() for s in known])
+    found = F.regexp_extract_all(words_and_ends(text), F.lit(pattern), F.lit(0))
+    return F.transform(found, lambda s: F.element_at(names, F.translate(s, "\n", " ")))
 
 
 def scan_licenses(docs: DataFrame, sentences: dict[str, str] = SENTENCES,
@@ -78,10 +107,7 @@ def scan_licenses(docs: DataFrame, sentences: dict[str, str] = SENTENCES,
     text = F.col("text").cast("string")
     cue = F.coalesce(text.rlike(CUE), F.lit(False)) if sentences is SENTENCES else text.isNotNull()
     none = F.array().cast("array<string>")
-    by_line, running = (known_sentences(text, ends, sentences) for ends in (r"(?<=[.;:!?])\s+|[\r\n]+", r"(?<=[.;:!?])\s+"))
-    docs = docs.select("doc_id", F.when(cue, by_line).otherwise(none).alias("a"), F.when(cue, running).otherwise(none).alias("b"))
-    found = F.when(F.size("b") > F.size("a"), F.col("b")).otherwise(F.col("a"))
-    docs = docs.select("doc_id", found.alias("sentences"))
+    docs = docs.select("doc_id", F.when(cue, known_sentences(text, sentences)).otherwise(none).alias("sentences"))
     line = F.concat(F.lit("|"), F.array_join("sentences", "||"), F.lit("|"))
     held = F.array(*[F.when(line.rlike(".*".join(rf"\|{s}\|" for s in rule)), F.lit(name)) for name, rule in rules])
     return docs.withColumn("licenses", F.array_distinct(F.array_compact(held)))

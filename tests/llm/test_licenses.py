@@ -27,3 +27,17 @@ def test_every_rule_holds_in_its_own_text(spark):
     texts = [" ".join(SENTENCES[s] for s in rule) for _, rule in RULES]
     found = scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
     assert {r.doc_id: (r.sentences, r.licenses) for r in found} == {i: (rule, [name]) for i, (name, rule) in enumerate(RULES)}
+
+
+def test_notices_of_any_layout(spark):
+    # Made-up files with the usual line breaks.
+    grant = SENTENCES["mit-grant"].replace("of this software and ", "of this software and\n").replace("including ", "including\n")
+    mit = "MIT License\n\nCopyright (c) 2020 Some One\n\n" + grant + "\n\n" + SENTENCES["mit-notice"].replace("in all ", "in all\n")
+    apache = " * Licensed under the Apache License,\n * Version 2.0 (the \"License\");\n * you may not use this file except in\n" \
+             " * compliance with the License."
+    texts = {1: (mit, ["MIT"]), 2: (mit.replace("\n", "\r\n"), ["MIT"]), 3: (mit.replace("\n\n", "\n"), ["MIT"]),
+             4: ("# Terms\nReleased under the MIT License\n" + apache, ["Apache-2.0", "MIT"]),
+             5: ("Not released under the MIT License. Released under the MIT License of old.", []),
+             6: (" \n-" * 200_000 + "licence", [])}
+    docs = spark.createDataFrame([(i, t) for i, (t, _) in texts.items()], "doc_id long, text string")
+    assert {r.doc_id: r.licenses for r in scan_licenses(docs).collect()} == {i: want for i, (_, want) in texts.items()}
