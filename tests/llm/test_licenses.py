@@ -23,10 +23,36 @@ def test_rules_over_sentence_sequences(spark):
     assert scan_licenses(docs.limit(0)).count() == 0
 
 
-def test_every_rule_holds_in_its_own_text(spark):
-    texts = [" ".join(SENTENCES[s] for s in rule) for _, rule in RULES]
-    found = scan_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
-    assert {r.doc_id: (r.sentences, r.licenses) for r in found} == {i: (rule, [name]) for i, (name, rule) in enumerate(RULES)}
+def test_every_rule_and_wording_holds_in_its_own_text(spark):
+    wordings = {name: [s] if isinstance(s, str) else s for name, s in SENTENCES.items()}
+    cases = [(name, " ".join(wordings[s][0] for part in rule for s in part.split("+"))) for name, rule in RULES]
+    cases += [(name, text) for name, rule in RULES for text in wordings.get(rule[0], ()) if len(rule) == 1]
+    found = scan_licenses(spark.createDataFrame(list(enumerate(t for _, t in cases)), "doc_id long, text string")).collect()
+    assert [(cases[r.doc_id], r.licenses) for r in found if r.licenses != [cases[r.doc_id][0]]] == []
+    every = [(name, text) for name, texts in wordings.items() for text in texts]
+    found = scan_licenses(spark.createDataFrame(every, "doc_id string, text string"))
+    assert found.where("size(sentences) != 1").count() == 0
+
+
+def test_licences_that_share_sentences(spark):
+    # Made-up headers in the usual words.
+    conditions = [SENTENCES["bsd-grant"], "1. Redistributions of source code must retain the above copyright notice.",
+                  "2. " + SENTENCES["bsd-binary"][4:]]
+    endorse = "3. Neither the name of Some Company nor the names of its\n contributors may " + SENTENCES["bsd-endorse"][4:]
+    advertising = "3. " + SENTENCES["bsd-advertising"][4:] + " This product has parts by Some Company."
+    as_is = "THIS SOFTWARE IS PROVIDED BY SOME COMPANY " + SENTENCES["bsd-as-is"][4:]
+    gnu = "Frob is free software; you can redistribute it and/or modify\n# it under the terms of the GNU {} Public License as published\n" \
+          "# by the Free Software Foundation; either version {} of the License, or\n# (at your option) any later version.\n"
+    texts = {1: ("\n".join([*conditions, as_is]), ["BSD-2-Clause"]),
+             2: ("\n".join([*conditions, endorse, as_is]), ["BSD-3-Clause"]),
+             3: ("\n".join([*conditions, advertising, endorse, as_is]), ["BSD-4-Clause"]),
+             4: (gnu.format("General", "2"), ["GPL-2.0-or-later"]),
+             5: (gnu.format("Lesser General", "2.1"), ["LGPL-2.1-or-later"]),
+             6: (gnu.format("Affero General", "3"), ["AGPL-3.0-or-later"]),
+             7: ("/* SPDX-License-Identifier: MPL-2.0 */\nint x;", ["MPL-2.0"]),
+             8: ("This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.", ["CC-BY-SA-4.0"])}
+    docs = spark.createDataFrame([(i, t) for i, (t, _) in texts.items()], "doc_id long, text string")
+    assert {r.doc_id: r.licenses for r in scan_licenses(docs).collect()} == {i: want for i, (_, want) in texts.items()}
 
 
 def test_notices_of_any_layout(spark):
