@@ -26,14 +26,25 @@ SHINGLE_WORDS = 5
 # Text of the items that one index holds; more items make more indexes, each probed with all passages.
 INDEX_BYTES = 16 << 20
 SHORT_ITEM_WORDS = 128
+# Scripts written without spaces; each of their characters is a word.
+UNSPACED = ("Han", "Hiragana", "Katakana", "Thai", "Lao", "Khmer", "Myanmar")
 _FOUND = "doc_id long, item_id long, score double, question_overlap double, answer_overlap double"
 
 
+def cut(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """A hash for each word of lower-cased texts, and the number of the first word of each text (plus the total)."""
+    texts = pc.utf8_lower(texts.cast(pa.large_string()))
+    texts = pc.replace_substring_regex(texts, f"[{''.join(rf'\p{{{s}}}' for s in UNSPACED)}]", r" \0 ")
+    # ASCII is left to the byte mask.
+    data, offsets = words.flat(pc.replace_substring_regex(texts, r"[^\x00-\x7F\p{L}\p{N}]+", " "))
+    starts, ends, first = words.spans(data, offsets, words.ALPHANUMERIC)
+    return words.hashes(data, starts, ends), first
+
+
 def build_index(items: pa.Table, min_score: float) -> dict:
     """The inverted index of ``items`` (item_id, text) as plain arrays."""
-    data, offsets = words.flat(pc.utf8_lower(items["text"]))
-    starts, ends, first = words.spans(data, offsets, words.ALPHANUMERIC)
-    vocabulary, term = np.unique(words.hashes(data, starts, ends), return_inverse=True)
+    hashed, first = cut(items["text"])
+    vocabulary, term = np.unique(hashed, return_inverse=True)
     length = np.diff(first)
     n = len(length)
     posting, tf = np.unique(term * n + np.repeat(np.arange(n), length), return_counts=True)
@@ -81,11 +92,9 @@ def overlap(part: np.ndarray, passage: np.ndarray) -> float:
 
 def leaks_in(texts: pa.Array, index: dict, min_score: float, min_overlap: float) -> Iterator[tuple]:
     """(row, item, score, question overlap, answer overlap), the best passage of each leaked item."""
-    data, offsets = words.flat(pc.utf8_lower(texts))
-    starts, ends, first = words.spans(data, offsets, words.ALPHANUMERIC)
-    if not len(starts):
+    hashed, first = cut(texts)
+    if not len(hashed):
         return
-    hashed = words.hashes(data, starts, ends)
     term = np.minimum(np.searchsorted(index["vocabulary"], hashed), len(index["vocabulary"]) - 1)
     known = index["vocabulary"][term] == hashed
     # Passages twice as long as any item, half overlapping, so an item is always whole in one.
@@ -125,7 +134,8 @@ def leaks_in(texts: pa.Array, index: dict, min_score: float, min_overlap: float)
 def _indexes(items: DataFrame, min_score: float) -> Iterator:
     """Broadcast indexes of bounded size over items of like length."""
     text = F.col("text").cast("string")
-    n = F.regexp_count(text, F.lit(r"[\p{L}\p{N}]+"))
+    alone = "".join(rf"\p{{Is{s}}}" for s in UNSPACED)
+    n = F.regexp_count(text, F.lit(rf"[\p{{L}}\p{{N}}&&[{alone}]]|[\p{{L}}\p{{N}}&&[^{alone}]]+"))
     items = (items.select(F.col("item_id").cast("long").alias("item_id"), text.alias("text"), n.alias("n")).where("n > 0")
              .withColumn("size", F.greatest(F.lit(0), F.ceil(F.log2(F.col("n") / SHORT_ITEM_WORDS))).cast("int")))
     for size, volume in sorted(tuple(r) for r in items.groupBy("size").agg(F.sum(F.octet_length("text"))).collect()):
@@ -140,7 +150,8 @@ def _indexes(items: DataFrame, min_score: float) -> Iterator:
 def find_leaks(docs: DataFrame, items: DataFrame, min_score: float = 0.6, min_overlap: float = 0.8) -> DataFrame:
     """(doc_id, item_id, score, question_overlap, answer_overlap) of every document and item it holds.
 
-    Texts are lower-cased and words are runs of letters and digits.  Null or wordless texts hold
+    Texts are lower-cased and words are runs of letters and digits, or single characters in scripts
+    without spaces.  Null or wordless texts hold
     nothing, and items without a word are never found.  Repeated documents or items have a row each.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))

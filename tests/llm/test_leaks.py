@@ -40,3 +40,12 @@ def test_edits_lengths_and_odd_rows(spark):
     assert (4, 1) in {(r.doc_id, r.item_id) for r in find_leaks(docs, table, min_overlap=0.6).collect()}
     assert remove_leaks(docs, table).count() == 7
     assert find_leaks(docs, table.limit(0)).count() == 0 and remove_leaks(docs.limit(0), table).count() == 0
+
+
+def test_punctuation_and_scripts_without_spaces(spark):
+    item = "which of the two rivers that meet below the old town carries more water in spring"
+    docs = [(1, f"He asked\u2014\u201c{item}\u201d\u2014and left."), (2, item.replace(" ", "\u00a0")),
+            (3, "昨天有人问：「法国的首都是哪座城市？」没有人回答。"), (4, "法国的城市很多，首都是一座大城。"), (5, "เขาถามว่าเมืองหลวงของฝรั่งเศสคืออะไรแล้วก็ไป")]
+    items = [(1, item), (2, "法国的首都是哪座城市"), (3, "เมืองหลวงของฝรั่งเศสคืออะไร")]
+    found = find_leaks(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(1, 1), (2, 1), (3, 2), (5, 3)}
