@@ -5,7 +5,7 @@ a query against it.  An item's score is its share of what its own text would get
 one threshold fits all.  The search skips, in order: passages whose words could not reach the threshold
 even with their best postings; blocks of items whose block maxima sum to less;
 items whose exact score is less.  What is left is verified by shared word shingles, for the first half
-of the item (the question) and the second (the answer) alike.
+of the item (the question) and the second (the answer) alike; short items must be there word for word.
 """
 
 from __future__ import annotations
@@ -85,9 +85,20 @@ def search(index: dict, terms: np.ndarray, min_score: float) -> list[tuple[int,
 
 
 def overlap(part: np.ndarray, passage: np.ndarray) -> float:
-    """Share of the distinct word shingles of ``part`` that the passage has; shorter parts are one shingle."""
-    length = min(SHINGLE_WORDS, len(part))
-    return float(np.isin(np.unique(words.runs(part, length)), words.runs(passage, length)).mean()) if length else 1.0
+    """Share of the distinct word shingles of ``part`` that the passage has."""
+    return float(np.isin(np.unique(words.runs(part, SHINGLE_WORDS)), words.runs(passage, SHINGLE_WORDS)).mean())
+
+
+def overlaps(item: np.ndarray, passage: np.ndarray) -> list[float]:
+    """Overlap of the first and second half of an item.
+
+    If a half is no longer than one shingle, the words of both could stand apart by chance; then the
+    whole item must be in the passage as one run.
+    """
+    half = len(item) // 2
+    if half <= SHINGLE_WORDS:
+        return [float(np.isin(words.runs(item, len(item)), words.runs(passage, len(item))).all())] * 2
+    return [overlap(part, passage) for part in (item[:half], item[half:])]
 
 
 def leaks_in(texts: pa.Array, index: dict, min_score: float, min_overlap: float) -> Iterator[tuple]:
@@ -123,7 +134,7 @@ def leaks_in(texts: pa.Array, index: dict, min_score: float, min_overlap: float)
         a, b = start[p], end[p]
         for item, score in search(index, np.unique(term[a:b][known[a:b]]), min_score):
             own = index["words"][index["first"][item]:index["first"][item + 1]]
-            both = [overlap(part, hashed[a:b]) for part in (own[:len(own) // 2], own[len(own) // 2:])]
+            both = overlaps(own, hashed[a:b])
             if min(both) >= min_overlap:
                 key = (int(row[p]), item)
                 best[key] = max(best.get(key, (0.0, 0.0, 0.0)), (score, *both))

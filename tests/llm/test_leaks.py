@@ -49,3 +49,11 @@ def test_punctuation_and_scripts_without_spaces(spark):
     items = [(1, item), (2, "法国的首都是哪座城市"), (3, "เมืองหลวงของฝรั่งเศสคืออะไร")]
     found = find_leaks(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(1, 1), (2, 1), (3, 2), (5, 3)}
+
+
+def test_short_items_are_found_only_as_a_whole(spark):
+    long = " ".join(f"w{i}" for i in range(60))
+    docs = [(1, "Nobody knew what is the matter. It is the old capital of France."), (2, "So: what is the capital of France?"), (3, "Paris")]
+    items = [(1, "What is the capital of France"), (2, long), (3, "paris")]
+    found = find_leaks(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(2, 1), (3, 3)}
