@@ -26,8 +26,6 @@ ORDER = 4
 BROADCAST_VALUES = 10_000_000
 # Text that is joined with the tables as one block.
 BLOCK_BYTES = 32 << 20
-# Documents on which the rejection limits are set.
-CALIBRATION_DOCS = 5_000
 UNKNOWN = "und"
 _BLANK = 32
 # Characters scored at a time; a longer text is scored in pieces and summed.
@@ -237,21 +235,18 @@ def _extract(found: pa.Table, levels: list[np.ndarray], langs: list[str], limits
     return Models(langs, [keys], [np.log(lower).astype(np.float32)], [], [], limits)
 
 
-def train(docs: DataFrame, broadcast_values: int = BROADCAST_VALUES, calibration_docs: int = CALIBRATION_DOCS) -> Models | ModelTables:
+def train(docs: DataFrame, broadcast_values: int = BROADCAST_VALUES) -> Models | ModelTables:
     """Models of every non-null ``lang`` in ``docs`` (doc_id, text, lang).
 
-    Every text is counted and every n-gram kept.
+    Every text is counted and every n-gram kept, and each language's rejection limit comes from all of its texts.
     """
     counts = materialize(count_grams(docs), "language-grams")
     size = {r["lang"]: r["count"] for r in counts.groupBy("lang").count().collect()}
     small = sum(size.values()) * len(size) <= broadcast_values
     models = fit(counts.toArrow()) if small else tabulate(counts, sorted(size))
     if models.langs:
-        some = (docs.where("lang is not null").select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id")
-                .limit(calibration_docs))
-        some = docs.where("lang is not null").join(F.broadcast(some), "doc_id", "left_semi")
-        limits = dict(predict(some, models, keep=("lang",)).where("lang = lang_pred").groupBy("lang")
-                      .agg(F.percentile("entropy", F.lit(0.999))).collect())
+        limits = dict(predict(docs.where("lang is not null"), models, keep=("lang",)).where("lang = lang_pred").groupBy("lang")
+                      .agg(F.percentile_approx("entropy", F.lit(0.999), F.lit(100_000))).collect())
         models.limits = np.array([limits.get(x, np.inf) for x in models.langs])
     return models
 

@@ -47,6 +47,17 @@ def test_no_language_is_lost_beside_a_large_one(spark):
     assert [other[i].lang_pred for i in (1, 2, 3, 4)] == ["ru", "en", "und", "und"]
 
 
+def test_limits_come_from_all_texts_of_a_language(spark):
+    # Made-up sentences; the small language has five among thousands.
+    small = ["кот сидел на окне", "собака спит", "на окне кот", "щука живёт в реке", "кот и собака"]
+    docs = spark.createDataFrame([*((i, "the cat sat on the mat", "en") for i in range(20_000)), *((20_000 + i, t, "ru") for i, t in enumerate(small))],
+                                 "doc_id long, text string, lang string")
+    models = language.train(docs)
+    found = language.predict(docs.where("lang = 'ru'"), models).collect()
+    assert not any(r.rejected for r in found)
+    assert np.isclose(models.limits[models.langs.index("ru")], max(r.entropy for r in found))
+
+
 def test_nothing_learned(spark):
     docs = spark.createDataFrame([(1, "text", None)], "doc_id long, text string, lang string")
     assert language.predict(docs, language.train(docs)).first().lang_pred == "und"
