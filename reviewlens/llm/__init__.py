@@ -4,8 +4,9 @@ Each module holds one operator over DataFrames: near-duplicate detection on
 fingerprints (``simhash``) and vectors (``embeddings``), exact repeats
 (``substrings``), test-set leaks (``leaks``), language (``language``), quality
 (``quality``), licences (``licenses``), source mixing (``mixing``), token
-totals (``token_totals``) and training shards (``shards``).  ``jobs`` applies
-them to a folder of tables.
+totals (``token_totals``), training shards (``shards``), differences between
+sources (``divergence``), hard negatives (``negatives``) and SentencePiece ids
+(``pieces``).  ``jobs`` applies them to a folder of tables.
 """
 
 import sys

@@ -12,12 +12,13 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewlens.llm import (embeddings, language, leaks, licenses, mixing, quality, shards, simhash, substrings,
-                            token_totals)
+from reviewlens.llm import (divergence, embeddings, language, leaks, licenses, mixing, pieces, quality, shards, simhash,
+                            substrings, token_totals)
 from reviewlens.tables import table_path
 from reviewlens.workspace import fresh_dir
 
 TOKENIZER = "byte_bpe_50k"
+PIECES = "piece_bpe_32k.model"
 
 
 def read(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -99,3 +100,16 @@ def embedding_near_duplicates(spark: SparkSession, base: str) -> DataFrame:
     """Links and near-duplicate group of every vector; the first of each group is kept."""
     found = embeddings.near_duplicates(read(spark, base, "embeddings"))
     return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def source_divergence(spark: SparkSession, base: str) -> DataFrame:
+    """How far the sources of each language lie apart, and the words that set each source apart."""
+    return divergence.source_divergence(read(spark, base, "documents"))
+
+
+def document_pieces(spark: SparkSession, base: str) -> DataFrame:
+    """Digests of every document's SentencePiece ids, and of the text that they give back."""
+    model = pieces.read_model(os.path.join(os.environ["TOKENIZER_DIR"], PIECES))
+    coded = pieces.decode_ids(pieces.encode_texts(read(spark, base, "documents"), model), model)
+    return coded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+                        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
