@@ -21,6 +21,8 @@ import sentencepiece
 from pyspark.sql import DataFrame
 
 SPACE = "▁"
+# Letters as Python's patterns know them, without the raised digits and fractions of Latin-1.
+LETTER = r"[^\W\d_²³¹¼½¾]"
 # Remembered words and pairs of pieces; longer words are encoded anew each time.
 REMEMBERED = 1 << 19
 WORD = 40
@@ -44,15 +46,16 @@ class PieceEncoder:
         for piece in self.ids:
             self.automaton.add_word(piece, len(piece))
         self.automaton.make_automaton()
-        # No piece goes on from other characters to a space, or holds a character that no piece has: cut there.
+        # Most models have no piece that goes on after a letter with anything else, or from another character to a
+        # space.  Texts are then cut there into short words, and at ASCII characters that no piece has.
         known = set("".join(self.ids))
         alone = "".join(re.escape(chr(c)) for c in range(128) if chr(c) not in known)
-        inner = any(SPACE in piece.lstrip(SPACE) for piece in self.ids)
-        self.words = re.compile(f"[^{alone}]+|[{alone}]" if inner and alone else "(?s:.+)" if inner else
-                                f"{SPACE}+[^{SPACE}{alone}]*|[^{SPACE}{alone}]+" + (f"|[{alone}]" if alone else ""))
+        across = re.compile(f"{LETTER}(?!{LETTER}).|[^{SPACE}]{SPACE}", re.DOTALL)
+        self.words = re.compile("(?s:.+)" if any(map(across.search, self.ids)) else
+                                (f"[{alone}]|" if alone else "") + f"{SPACE}*(?:(?!{LETTER})[^{SPACE}{alone}])*{LETTER}*")
         self.fits = lru_cache(REMEMBERED)(self._fits)
         self.shorter = lru_cache(REMEMBERED)(self._shorter)
-        self.word = lru_cache(REMEMBERED)(self._encode)
+        self.word = lru_cache(REMEMBERED)(self._word)
 
     def merge(self, text: str) -> list[str]:
         """The pieces of a short text by merging; of equal scores the leftmost pair goes first."""
@@ -75,35 +78,35 @@ class PieceEncoder:
 
     def pieces(self, text: str) -> list[str]:
         """The pieces of a normalised text."""
-        longest = list(range(1, len(text) + 1))
+        fits, shorter, size = self.fits, self.shorter, len(text)
+        longest = list(range(1, size + 1))
         for last, length in self.automaton.iter(text):
             longest[last + 1 - length] = last + 1  # ends only grow, so the longest match stays
-        failed = bytearray(len(text) // 8 + 1)
-        parts, at, piece = [], 0, text[:longest[0]] if text else ""
-        while at < len(text):
-            before = parts[-1] if parts else ""
+        longest.append(size)
+        failed = bytearray(size // 8 + 1)
+        parts, at, before, piece = [], 0, "", text[:longest[0]]
+        while at < size:
             while piece:
-                end = at + len(piece)
-                if not failed[end >> 3] >> (end & 7) & 1 and self.fits(before, piece):
-                    break
-                piece = self.shorter(piece)
+                if fits(before, piece):
+                    end = at + len(piece)
+                    if not failed[end >> 3] >> (end & 7) & 1:
+                        break
+                piece = shorter(piece)
             if piece:
                 parts.append(piece)
-                at = end
-                piece = text[at:longest[at]] if at < len(text) else ""
+                at, before, piece = end, piece, text[end:longest[end]]
             else:
                 failed[at >> 3] |= 1 << (at & 7)
-                parts.pop()
-                at -= len(before)
-                piece = self.shorter(before)
+                at, piece = at - len(parts.pop()), shorter(before)
+                before = parts[-1] if parts else ""
         return parts
 
-    def _encode(self, text: str) -> bytes:
+    def _word(self, text: str) -> bytes:
         return b"".join([self.ids.get(p) or b"".join(self.bytes[b] for b in p.encode()) for p in self.pieces(text)])
 
     def encode(self, text: str) -> bytes:
         """Ids of a whole text, as little-endian unsigned 32-bit integers, without begin and end ids."""
-        return b"".join([self.word(w) if len(w) <= WORD else self._encode(w)
+        return b"".join([self.word(w) if len(w) <= WORD else self._word(w)
                          for w in self.words.findall(self.library.normalize(text))])
 
 
