@@ -106,7 +106,14 @@ SPARSE_FIELDS = ("reviewText", "cleanedReview", "predicted_label", "predicted_se
 def sparse_documents(log: DataFrame) -> DataFrame:
     """Each log row as the stored JSON document; null fields are left out.
 
-    ``created_at`` is written as an ISO-8601 UTC instant with microseconds.
+    ``created_at`` is written as an ISO-8601 UTC instant with microseconds.  A rating that is no finite number is
+    written as the bare literal ``NaN``, ``Infinity`` or ``-Infinity``, as topic payloads have it.
     """
     options = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'", "timeZone": "UTC"}
-    return log.select("doc_id", F.to_json(F.struct(*SPARSE_FIELDS), options).alias("document"))
+    bare = F.col("overall").cast("string").isin("NaN", "Infinity", "-Infinity")
+    fields = [F.when(~bare, F.col(f)).alias(f) if f == "overall" else F.col(f) for f in SPARSE_FIELDS]
+    document = F.to_json(F.struct(*fields), options)
+    # Such a rating goes in front of the other fields.
+    rating = F.concat(F.lit('{"overall":'), F.col("overall").cast("string"), F.when(document == "{}", "").otherwise(","),
+                      F.substring(document, 2, 2 ** 31 - 1))
+    return log.select("doc_id", F.when(bare, rating).otherwise(document).alias("document"))

@@ -78,7 +78,7 @@ def rescore_prediction_log(spark: SparkSession, base: str) -> DataFrame:
     Readers find it with ``workspace.published(spark, "rescored-log")`` once it is complete.  Rows per
     previous and new class go to the report table ``rescored-labels``.
     """
-    rows = rescored_log(tables.sentiment_log(spark, base), model_jobs.sentiment_model(spark, base))
+    rows = rescored_log(tables.sentiment_log(spark, base), model_jobs.load_model(spark, base))
     path = workspace.fresh_dir(spark, "rescored-log")
     (rows.withColumn("day", day_key("created_at")).hint("rebalance", "day").write.partitionBy("day").parquet(path))
     workspace.publish(spark, "rescored-log", path)

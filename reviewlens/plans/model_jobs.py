@@ -2,10 +2,9 @@
 
 Each job reads the review dump, builds the labelled corpus and the 80/10/10
 split, fits features on training rows only and then does its own part.
-Jobs that need "a trained sentiment model" use :func:`sentiment_model`, which
-trains once per version of the review dump (its folder, size and
-modification time) and keeps the saved model under the shared checkpoint
-folder.
+Jobs that need a trained model use :func:`load_model`, which trains once per
+version of the review dump (its folder, size and modification time) and keeps
+the saved model under the shared checkpoint folder.
 """
 
 from __future__ import annotations
@@ -31,19 +30,14 @@ def _split_rows(spark: SparkSession, base: str) -> DataFrame:
     return workspace.materialize(rows.withColumn("split", split_column("review_id")), "split-corpus")
 
 
-def _featurized(spark: SparkSession, base: str) -> training.Featurized:
-    return training.featurize_splits(_split_rows(spark, base))
-
-
 def _test_predictions(spark: SparkSession, base: str, family: str, **params) -> DataFrame:
     """Fits ``family`` and classifies the test rows; its scores and the baseline's go to ``model-scores``."""
-    feats = _featurized(spark, base)
-    train = models.training_layout(feats.rows.where(F.col("split") == "train"))
-    model = models.classifier(family, **params).fit(train)
-    test = feats.rows.where(F.col("split") == "test").dropDuplicates(["review_id"])
-    found = workspace.materialize(models.predict(model, test, ("review_id", "label")), "predictions")
-    feats.rows.unpersist()
-    majority = train.groupBy("label").count().orderBy(F.desc("count"), "label").first()
+    with training.featurize_splits(_split_rows(spark, base)) as feats:
+        train = models.training_layout(feats.rows.where(F.col("split") == "train"))
+        model = models.classifier(family, **params).fit(train)
+        test = feats.rows.where(F.col("split") == "test").dropDuplicates(["review_id"])
+        found = workspace.materialize(models.predict(model, test, ("review_id", "label")), "predictions")
+        majority = train.groupBy("label").count().orderBy(F.desc("count"), "label").first()
     own, baseline = (metrics.scores_from_confusion(metrics.confusion_counts(rows, prediction="prediction")).select(
         F.col("f1").alias(f"{name}f1"), F.col("accuracy").alias(f"{name}accuracy"))
         for name, rows in (("", found), ("baseline_", found.withColumn("prediction", F.lit(majority and majority["label"])))))
@@ -73,60 +67,78 @@ def boosted_trees(spark: SparkSession, base: str) -> DataFrame:
 
 def tune_classifier(spark: SparkSession, base: str) -> DataFrame:
     """Every candidate of the three grids with its inner-validation F1 and the best flag."""
-    feats = _featurized(spark, base)
-    train = feats.rows.where(F.col("split") == "train")
-    out = []
-    for family, result in models.tune_families(models.FAMILIES, train).items():
-        for i, cand in enumerate(result.candidates):
-            out.append((family, cand["params"], cand["validation_f1"], i == result.best_index))
+    with training.featurize_splits(_split_rows(spark, base)) as feats:
+        tuned = models.tune_families(models.FAMILIES, feats.rows.where(F.col("split") == "train"))
+    out = [(family, cand["params"], cand["validation_f1"], i == result.best_index)
+           for family, result in tuned.items() for i, cand in enumerate(result.candidates)]
     return spark.createDataFrame(out, "family string, params string, validation_f1 double, best boolean")
 
 
-def _leaderboard(spark: SparkSession, base: str) -> DataFrame:
-    feats = _featurized(spark, base)
-    train = feats.rows.where(F.col("split") == "train")
-    fitted = {family: t.model for family, t in models.tune_families(models.FAMILIES, train).items()}
-    return training.leaderboard(spark, fitted, feats.rows)
-
-
 def compare_models(spark: SparkSession, base: str) -> DataFrame:
-    """Leaderboard of the three tuned families on test and validation rows."""
-    return _leaderboard(spark, base)
+    """Leaderboard of the three tuned families on test and validation rows.
+
+    The same rows and, beside them, the majority baseline's scores go to the report table ``leaderboard``.
+    """
+    with training.featurize_splits(_split_rows(spark, base)) as feats:
+        tuned = models.tune_families(models.FAMILIES, feats.rows.where(F.col("split") == "train"))
+        board = training.leaderboard(spark, {family: t.model for family, t in tuned.items()}, feats.rows)
+        workspace.append_report(board.unionByName(training.majority_baseline(feats.rows)), "leaderboard")
+    return board
 
 
 def select_model(spark: SparkSession, base: str) -> DataFrame:
     """The leaderboard's winner by test weighted F1, the earliest family on ties."""
-    return training.select_model(_leaderboard(spark, base), "test")
+    return training.select_model(compare_models(spark, base), "test")
 
 
 def train_sentiment_model(spark: SparkSession, base: str) -> DataFrame:
-    """Runs the whole training job; returns the chosen family's scores and the baseline."""
-    return training.train_sentiment_model(spark, base).result
+    """Runs the whole training job; returns the chosen family's scores and the baseline.
+
+    The chosen model becomes the current ``bigram`` model of the dump, see :func:`load_model`.
+    """
+    return _train(spark, base, "bigram").result
 
 
 def hashed_sentiment_model(spark: SparkSession, base: str) -> DataFrame:
     """The training job with the hashed single-word recipe as fourth candidate.
 
-    Publishes the chosen model for the scoring jobs and returns its scores and the baseline.
+    Returns the chosen candidate's scores and the baseline.  The chosen model becomes the current
+    ``sentiment`` model of the dump, which the scoring jobs load.
     """
-    run = training.train_sentiment_model(spark, base, recipes=("bigram", "hashed"))
-    workspace.publish(spark, _model_name(spark, base), run.model_path)
-    return run.result
+    return _train(spark, base, "sentiment").result
 
 
-def _model_name(spark: SparkSession, base: str) -> str:
-    """Name under which the model of the dump in ``base`` is published; a changed dump gets a new one."""
+# Published models and the recipes that compete to be them.
+RECIPES = {"bigram": ("bigram",), "sentiment": ("bigram", "hashed")}
+
+
+def _train(spark: SparkSession, base: str, name: str) -> training.TrainingRun:
+    run = training.train_sentiment_model(spark, base, recipes=RECIPES[name])
+    workspace.publish(spark, _published_name(spark, base, name), run.model_path)
+    return run
+
+
+def _published_name(spark: SparkSession, base: str, name: str) -> str:
+    """Name under which a model of the dump in ``base`` is published; a changed dump gets a new one."""
     dump = tables.table_path(base, "review_records")
     key = f"{base.rstrip('/')}|{workspace.path_fingerprint(spark, dump)}"
-    return f"models/sentiment-{hashlib.sha1(key.encode()).hexdigest()[:16]}"
+    return f"models/{name}-{hashlib.sha1(key.encode()).hexdigest()[:16]}"
+
+
+def model_path(spark: SparkSession, base: str, name: str = "sentiment") -> str:
+    """Folder of the current model ``name`` of the dump in ``base``, which is trained first if there is none.
+
+    Spark alone can load it (``PipelineModel.load``) and score raw ``review_text``.
+    """
+    published = _published_name(spark, base, name)
+    if workspace.published(spark, published) is None:
+        _train(spark, base, name)
+    return workspace.published(spark, published)
 
 
-def sentiment_model(spark: SparkSession, base: str) -> PipelineModel:
-    """The published sentiment model of the dataset in ``base``, trained first if there is none."""
-    name = _model_name(spark, base)
-    if workspace.published(spark, name) is None:
-        hashed_sentiment_model(spark, base)
-    return PipelineModel.load(workspace.published(spark, name))
+def load_model(spark: SparkSession, base: str, name: str = "sentiment") -> PipelineModel:
+    """The current model ``name`` of the dump in ``base``; see :func:`model_path`."""
+    return PipelineModel.load(model_path(spark, base, name))
 
 
 def scorable_reviews(spark: SparkSession, base: str) -> DataFrame:
@@ -137,20 +149,17 @@ def scorable_reviews(spark: SparkSession, base: str) -> DataFrame:
 
 def batch_score_reviews(spark: SparkSession, base: str) -> DataFrame:
     """Every distinct non-blank review scored by the trained model, with the class name."""
-    model = sentiment_model(spark, base)
+    model = load_model(spark, base)
     scored = models.predict(model, scorable_reviews(spark, base))
     return scored.select("review_id", "prediction", prediction_name("prediction").alias("predicted_sentiment"))
 
 
 def model_roundtrip(spark: SparkSession, base: str) -> DataFrame:
-    """Predictions of the trained model before and after a save (overwrite) and load."""
-    model = sentiment_model(spark, base)
-    path = f"{workspace.fresh_dir(spark, 'roundtrip')}/model"
-    model.write().overwrite().save(path)
-    loaded = PipelineModel.load(path)
-    before = models.predict(model, scorable_reviews(spark, base), ("review_id", "review_text"))
-    before = before.withColumnRenamed("prediction", "prediction_before")
-    after = models.predict(loaded, before, ("review_id", "prediction_before"))
+    """Classes of every review from a freshly trained model in memory, and from the same model saved and loaded by name."""
+    run = _train(spark, base, "bigram")
+    before = models.predict(run.model, scorable_reviews(spark, base), ("review_id", "review_text"))
+    before = workspace.materialize(before.withColumnRenamed("prediction", "prediction_before"), "before-saving")
+    after = models.predict(load_model(spark, base, "bigram"), before, ("review_id", "prediction_before"))
     return after.select("review_id", "prediction_before", F.col("prediction").alias("prediction_after"))
 
 
@@ -162,11 +171,11 @@ def _test_raw_text(spark: SparkSession, base: str, rows: DataFrame) -> DataFrame
 
 def bigram_tfidf_model(spark: SparkSession, base: str) -> DataFrame:
     """The bigram recipe fitted on training rows and applied to raw test texts."""
-    feats = _featurized(spark, base)
-    train = models.training_layout(feats.rows.where(F.col("split") == "train"))
-    lr = models.classifier("logistic_regression").fit(train)
-    unit = models.bigram_unit(feats.stages, lr)
-    return models.predict(unit, _test_raw_text(spark, base, feats.rows))
+    rows = _split_rows(spark, base)
+    with training.featurize_splits(rows) as feats:
+        train = models.training_layout(feats.rows.where(F.col("split") == "train"))
+        unit = models.bigram_unit(feats.stages, models.classifier("logistic_regression").fit(train))
+    return models.predict(unit, _test_raw_text(spark, base, rows))
 
 
 def hashed_tfidf_model(spark: SparkSession, base: str) -> DataFrame:
@@ -210,10 +219,9 @@ def compare_recipes(spark: SparkSession, base: str) -> DataFrame:
     rows = workspace.materialize(labelled.withColumn("split", split_column("review_id")), "recipe-corpus")
     held_out = rows.where(F.col("split").isin("validation", "test")).select(
         "review_id", F.col("raw_text").alias("review_text"), "label", "split")
-    feats = training.featurize_splits(rows.drop("raw_text"))
-    train = feats.rows.where(F.col("split") == "train")
-    bigram = models.bigram_unit(feats.stages, models.classifier("logistic_regression").fit(
-        models.training_layout(train)))
+    with training.featurize_splits(rows.drop("raw_text")) as feats:
+        train = models.training_layout(feats.rows.where(F.col("split") == "train"))
+        bigram = models.bigram_unit(feats.stages, models.classifier("logistic_regression").fit(train))
     hashed = models.fit_hashed_unit(rows.where(F.col("split") == "train").select(
         "review_id", F.col("raw_text").alias("review_text"), "label"))
     majority = (rows.where(F.col("split") == "train").groupBy("label").count()
@@ -236,7 +244,7 @@ def product_model_sentiment(spark: SparkSession, base: str) -> DataFrame:
     needed; a product holding a large share of the reviews is combined
     map-side in the final count.
     """
-    model = sentiment_model(spark, base)
+    model = load_model(spark, base)
     reviews = corpus.distinct_reviews(tables.review_records(spark, base), "asin", "review_text")
     scorable = reviews.where(is_nonblank("review_text"))
     scored = models.predict(model, scorable, ("review_id", "asin"))

@@ -31,7 +31,7 @@ def run_scoring(spark: SparkSession, records: DataFrame, model) -> tuple[str, st
 
 def score_review_stream(spark: SparkSession, base: str) -> DataFrame:
     """The prediction log after scoring the topic stream with the trained model."""
-    model = model_jobs.sentiment_model(spark, base)
+    model = model_jobs.load_model(spark, base)
     log_path, _ = run_scoring(spark, tables.stream_table(spark, base, "review_messages"), model)
     return scoring.read_log(spark, log_path)
 
@@ -46,7 +46,7 @@ def stream_rejects(spark: SparkSession, base: str) -> DataFrame:
 def negative_review_alerts(spark: SparkSession, base: str, threshold: float = alerts.THRESHOLD) -> DataFrame:
     """One alert for each strongly negative review on the topic, however often it was sent."""
     work = workspace.fresh_dir(spark, "alerts")
-    alerts.start_alerts(tables.stream_table(spark, base, "review_messages"), model_jobs.sentiment_model(spark, base),
+    alerts.start_alerts(tables.stream_table(spark, base, "review_messages"), model_jobs.load_model(spark, base),
                         f"{work}/alerts", f"{work}/checkpoint", threshold, DRAIN).awaitTermination()
     return spark.read.schema(alerts.ALERTS).parquet(f"{work}/alerts")
 

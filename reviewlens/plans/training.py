@@ -17,7 +17,9 @@ Steps, each a Spark job over the whole corpus:
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -32,6 +34,10 @@ from reviewlens.plans import models
 from reviewlens.sources import csv_files
 
 
+BOARD = ("position int, family string, f1_test double, accuracy_test double, f1_validation double, "
+         "accuracy_validation double")
+
+
 @dataclass
 class Prepared:
     """Non-empty labelled rows with their split, and the path of the written corpus."""
@@ -55,14 +61,18 @@ class Featurized:
     rows: DataFrame
 
 
-def featurize_splits(prepared: DataFrame) -> Featurized:
-    """Fits bigram features on training rows; returns the stages and every row featurized."""
+@contextmanager
+def featurize_splits(prepared: DataFrame) -> Iterator[Featurized]:
+    """Fits bigram features on training rows; gives the stages and every row featurized, kept until the block ends."""
     rows = prepared.withColumnRenamed("review_text", "clean_text")
     stages = models.bigram_feature_stages(rows.where(F.col("split") == "train"))
     featurized = (models.featurize(stages, rows)
                   .select("review_id", "label", "split", "features")
                   .persist(StorageLevel.MEMORY_AND_DISK))
-    return Featurized(stages, featurized)
+    try:
+        yield Featurized(stages, featurized)
+    finally:
+        featurized.unpersist()
 
 
 def leaderboard(spark: SparkSession, fitted: dict, rows: DataFrame) -> DataFrame:
@@ -90,9 +100,7 @@ def leaderboard(spark: SparkSession, fitted: dict, rows: DataFrame) -> DataFrame
         scored = list(pool.map(score, families))
     out = [(position, family, s["test"]["f1"], s["test"]["accuracy"], s["validation"]["f1"],
             s["validation"]["accuracy"]) for position, (family, s) in enumerate(zip(families, scored), start=1)]
-    return spark.createDataFrame(
-        out, "position int, family string, f1_test double, accuracy_test double, "
-             "f1_validation double, accuracy_validation double")
+    return spark.createDataFrame(out, BOARD)
 
 
 HASHED_FAMILY = "hashed_logistic_regression"
@@ -120,15 +128,21 @@ def select_model(board: DataFrame, split: str = "test") -> DataFrame:
             .select("family", "f1_test", "accuracy_test", "f1_validation", "accuracy_validation"))
 
 
-def baseline_f1(rows: DataFrame) -> float | None:
-    """Test weighted F1 of always answering the commonest training label."""
-    majority = (rows.where(F.col("split") == "train").groupBy("label").count()
-                .orderBy(F.desc("count"), F.asc("label")).first())
-    if majority is None:
-        return None
-    test = rows.where(F.col("split") == "test").select(
-        "label", F.lit(majority["label"]).cast("int").alias("prediction"))
-    return models.scores(test)["f1"]
+def majority_baseline(rows: DataFrame) -> DataFrame:
+    """Leaderboard row of always answering the commonest training label; it has no position.
+
+    One count per split and label gives all of its scores: with share p of that label in a split, accuracy is
+    p and weighted F1 is 2 p^2 / (1 + p).
+    """
+    counts = rows.groupBy("split", "label").count().collect()
+    train = [(-r["count"], r.label) for r in counts if r.split == "train"]
+    scores = []
+    for split in ("test", "validation"):
+        total = sum(r["count"] for r in counts if r.split == split)
+        hits = sum(r["count"] for r in counts if r.split == split and train and r.label == min(train)[1])
+        share = hits / total if total and train else None
+        scores += [share and 2 * share ** 2 / (1 + share), share]
+    return rows.sparkSession.createDataFrame([(None, "majority_baseline", *scores)], BOARD)
 
 
 @dataclass
@@ -158,19 +172,20 @@ def train_sentiment_model(spark: SparkSession, base: str, select_on: str = "test
     sizes = split_sizes(prepared.rows, seed)
     sizes.write.mode("overwrite").parquet(f"{work}/split_sizes")
     sizes = spark.read.parquet(f"{work}/split_sizes")
-    feats = featurize_splits(prepared.rows)
-    train = feats.rows.where(F.col("split") == "train")
-    tuning = models.tune_families(families, train, seed, parallelism, oversample)
-    fitted = {family: t.model for family, t in tuning.items()}
-    board = leaderboard(spark, fitted, feats.rows)
+    with featurize_splits(prepared.rows) as feats:
+        train = feats.rows.where(F.col("split") == "train")
+        tuning = models.tune_families(families, train, seed, parallelism, oversample)
+        fitted = {family: t.model for family, t in tuning.items()}
+        board = leaderboard(spark, fitted, feats.rows)
+        baseline = majority_baseline(feats.rows)
     units = {family: None for family in fitted}
     if "hashed" in recipes:
         hashed_unit, hashed_scores = hashed_candidate(spark, base, seed)
         units[HASHED_FAMILY] = hashed_unit
-        extra = spark.createDataFrame(
+        board = board.unionByName(spark.createDataFrame(
             [(len(fitted) + 1, HASHED_FAMILY, hashed_scores["test"]["f1"], hashed_scores["test"]["accuracy"],
-              hashed_scores["validation"]["f1"], hashed_scores["validation"]["accuracy"])], board.schema)
-        board = board.unionByName(extra)
+              hashed_scores["validation"]["f1"], hashed_scores["validation"]["accuracy"])], BOARD))
+    workspace.append_report(board.unionByName(baseline), "leaderboard")
     board.write.mode("overwrite").parquet(f"{work}/leaderboard")
     board = spark.read.parquet(f"{work}/leaderboard")
     chosen = select_model(board, select_on)
@@ -179,5 +194,5 @@ def train_sentiment_model(spark: SparkSession, base: str, select_on: str = "test
     unit.save(model_path)
     result = chosen.select(
         "family", "f1_validation", "accuracy_validation", "f1_test", "accuracy_test",
-        F.lit(baseline_f1(feats.rows)).cast("double").alias("baseline_f1"))
+        F.lit(baseline.first()["f1_test"]).cast("double").alias("baseline_f1"))
     return TrainingRun(result, board, tuning, sizes, unit, model_path, work)

@@ -35,7 +35,7 @@ def register(spark: SparkSession, base: str, prefix: str = "") -> list[str]:
     """Registers the tables and reports as temporary views; returns the view names."""
     names = []
     for name in tables.SCHEMAS:
-        tables.read_table(spark, base, name).createOrReplaceTempView(prefix + name)
+        getattr(tables, name)(spark, base).createOrReplaceTempView(prefix + name)
         names.append(prefix + name)
     log, legacy = tables.sentiment_log(spark, base), tables.legacy_predictions(spark, base)
     for name, build in REPORTS.items():

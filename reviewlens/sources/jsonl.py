@@ -24,8 +24,8 @@ CORRUPT = "_corrupt_record"
 def write_jsonl(df: DataFrame, path: str, nan_as_null: bool = False) -> str:
     """Writes one JSON object per line, null fields written as null.
 
-    Spark writes NaN as the bare literal ``NaN``, which its reader accepts;
-    ``nan_as_null`` writes null instead, for consumers that need strict JSON.
+    Spark writes NaN as the string ``"NaN"``, which its reader takes for a number where the
+    schema declares one; ``nan_as_null`` writes null instead, for consumers that would see a string.
     """
     rows = df
     if nan_as_null:

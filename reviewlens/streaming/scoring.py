@@ -19,13 +19,15 @@ from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from reviewlens.functions.labels import day_key
 from reviewlens.operators import messages
+from reviewlens.streaming import compaction
+from reviewlens.tables import SENTIMENT_LOG
+from reviewlens.workspace import folders
 
 LOG_COLUMNS = ("partition", "offset", "review_id", "asin", "reviewText", "cleanedReview", "predicted_label",
                "predicted_sentiment", "summary", "overall", "label", "created_at")
@@ -94,18 +96,14 @@ LOG_SCHEMA = (
 REJECT_SCHEMA = "partition int, offset bigint, reject_reason string, value string"
 
 
-def _read_output(spark, path: str, columns: tuple[str, ...], schema: str) -> DataFrame:
-    try:
-        return spark.read.parquet(path).select(*columns)
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
-            raise
-        return spark.createDataFrame([], schema)
-
-
 def read_log(spark, log_path: str) -> DataFrame:
-    """The prediction log written by the scoring stream (empty if nothing was accepted yet)."""
-    return _read_output(spark, log_path, LOG_COLUMNS, LOG_SCHEMA)
+    """The prediction log written by the scoring stream (empty if nothing was accepted yet).
+
+    Written to ``sentiment_log.parquet`` in a folder of tables, the log also serves all dashboard reports.
+    """
+    if not compaction.is_log(spark, log_path):
+        return spark.createDataFrame([], LOG_SCHEMA)
+    return compaction.read_log(spark, log_path).select(*LOG_COLUMNS)
 
 
 SENTIMENT_LOG_COLUMNS = ("doc_id", "reviewText", "cleanedReview", "predicted_label", "predicted_sentiment",
@@ -114,16 +112,13 @@ SENTIMENT_LOG_COLUMNS = ("doc_id", "reviewText", "cleanedReview", "predicted_lab
 
 def read_log_documents(spark, log_path: str) -> DataFrame:
     """The prediction log shaped like the ``sentiment_log`` table, for the dashboard reports."""
-    try:
-        return spark.read.parquet(log_path).select(*SENTIMENT_LOG_COLUMNS)
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
-            raise
-        from reviewlens.tables import SENTIMENT_LOG
-
+    if not compaction.is_log(spark, log_path):
         return spark.createDataFrame([], SENTIMENT_LOG)
+    return compaction.read_log(spark, log_path).select(*SENTIMENT_LOG_COLUMNS)
 
 
 def read_rejects(spark, rejects_path: str) -> DataFrame:
     """The dead-letter records written by the scoring stream (empty if none were rejected)."""
-    return _read_output(spark, rejects_path, REJECT_COLUMNS, REJECT_SCHEMA)
+    if not folders(spark, rejects_path):
+        return spark.createDataFrame([], REJECT_SCHEMA)
+    return spark.read.parquet(rejects_path).select(*REJECT_COLUMNS)

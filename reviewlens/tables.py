@@ -8,6 +8,9 @@ one Parquet dataset per table, so a caller can point them at any storage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from reviewlens.streaming import compaction
 
 REVIEW_RECORDS = (
     "review_id bigint, reviewer_id string, reviewer_name string, asin string, "
@@ -62,7 +65,13 @@ def review_messages(spark: SparkSession, base: str) -> DataFrame:
 
 
 def sentiment_log(spark: SparkSession, base: str) -> DataFrame:
-    """The prediction log the dashboards read."""
+    """The prediction log the dashboards read.
+
+    This may be the log folder of the scoring stream itself; days that were compacted then come from their few files.
+    """
+    path = table_path(base, "sentiment_log")
+    if compaction.is_log(spark, path):
+        return compaction.read_log(spark, path).select(*StructType.fromDDL(SENTIMENT_LOG).names)
     return read_table(spark, base, "sentiment_log")
 
 

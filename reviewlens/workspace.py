@@ -64,6 +64,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path)
 
 
+def folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders right below ``path``, in order; none if it is a file or missing."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hadoop_path):
+        return []
+    return sorted(s.getPath().getName() for s in fs.listStatus(hadoop_path) if s.isDirectory())
+
+
 def path_fingerprint(spark: SparkSession, path: str) -> str:
     """Size and last modification time of ``path`` (a file or a folder), for cache keys."""
     jvm = spark.sparkContext._jvm

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from reviewlens import tables
 from reviewlens.functions.labels import day_key
-from reviewlens.plans import log_jobs, message_jobs, models
+from reviewlens.plans import dashboard_jobs, log_jobs, message_jobs, models
 from reviewlens.streaming import alerts, compaction
 
 
@@ -64,7 +64,7 @@ def test_rescoring_replaces_names_and_labels(spark, sf001):
 
 
 def test_compaction_keeps_rows_and_takes_late_batches(spark, sf001, scratch):
-    path, store = f"{scratch}/log", f"{scratch}/store"
+    path = f"{scratch}/sentiment_log.parquet"
     rows = tables.sentiment_log(spark, sf001).withColumn("day", day_key("created_at"))
 
     def append(part, first):
@@ -72,25 +72,54 @@ def test_compaction_keeps_rows_and_takes_late_batches(spark, sf001, scratch):
         part.withColumn("batch", batch).write.mode("append").partitionBy("day", "batch").parquet(path)
 
     def files():
-        return {r.day: r.files for r in compaction.files_per_day(spark, path, store).collect()}
+        return {r.day: r.files for r in compaction.files_per_day(spark, path).collect()}
 
     def check(part):
-        found = compaction.read_log(spark, path, store).withColumn("day", F.col("day").cast("string"))
+        found = compaction.read_log(spark, path).withColumn("day", F.col("day").cast("string"))
         assert found.count() == part.count() and found.exceptAll(part).isEmpty()
 
     early = rows.where("substring(doc_id, -1, 1) < '8'")
     append(early, 0)
     before = files()
-    assert compaction.compact_log(spark, path, store) == len(before) - 1
+    assert compaction.compact_log(spark, path) == len(before) - 1
     after = files()
     newest = max(before)
     assert after[newest] == before[newest] and all(after[d] == 1 for d in before if d != newest)
     check(early)
-    assert compaction.compact_log(spark, path, store) == 0
+    assert compaction.compact_log(spark, path) == 0
     append(rows.exceptAll(early), 4)
     check(rows)
-    assert compaction.compact_log(spark, path, store) > 0 and compaction.compact_log(spark, path, store) == 0
+    assert compaction.compact_log(spark, path) > 0 and compaction.compact_log(spark, path) == 0
     check(rows)
+    # Reports read the same folder, and finished days cost them no small folder.
+    listed = compaction.open_folders(spark, path, compaction._compacted(spark, path))
+    assert listed == [f"{path}/day={newest}"]
+    for report in (dashboard_jobs.daily_volume, dashboard_jobs.latest_reviews):
+        assert report(spark, scratch).collect() == report(spark, sf001).collect()
+
+
+def test_a_batch_that_arrives_during_compaction_counts_once(spark, sf001, scratch, monkeypatch):
+    path = f"{scratch}/log"
+    rows = tables.sentiment_log(spark, sf001).withColumn("day", day_key("created_at"))
+
+    def append(part, batch):
+        part.withColumn("batch", F.lit(batch)).write.mode("append").partitionBy("day", "batch").parquet(path)
+
+    early = rows.where("substring(doc_id, -1, 1) < '8'")
+    append(early, 0)
+    first_look = compaction.files_per_day
+
+    def look(*args):
+        found = first_look(*args)
+        if not late:
+            found = spark.createDataFrame(found.collect(), found.schema)
+            late.append(append(rows.exceptAll(early), 1))
+        return found
+
+    late = []
+    monkeypatch.setattr(compaction, "files_per_day", look)
+    assert compaction.compact_log(spark, path) > 0 and late
+    assert sorted(r.doc_id for r in compaction.read_log(spark, path).collect()) == sorted(r.doc_id for r in rows.collect())
 
 
 def test_alerts_come_once_per_review_and_text(spark, sf001, scratch):

@@ -5,21 +5,26 @@ from __future__ import annotations
 import html
 import json
 import math
+import os
 import re
+import subprocess
+import sys
 from collections import Counter
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
+from reviewlens import tables
 from reviewlens.functions.payloads import parse_payload
 from reviewlens.functions.stopwords import corpus_stop_words
+from reviewlens.operators import messages
+from reviewlens.operators.sampling import split_column
 from reviewlens.plans import feature_jobs, io_jobs, message_jobs, model_jobs, review_jobs
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
 def folder(request, data_dir):
-    import os
-
     return os.path.join(data_dir, request.param)
 
 
@@ -135,10 +140,8 @@ def test_labelled_csv_round_trip_is_exact(spark, sf001):
 
 
 def test_saved_model_scores_like_the_batch_and_the_stream(spark, sf0001):
-    from pyspark.sql import functions as F
 
     from reviewlens import tables
-    from reviewlens.operators import messages
     from reviewlens.plans import models, stream_jobs
 
     roundtrip = model_jobs.model_roundtrip(spark, sf0001)
@@ -146,7 +149,7 @@ def test_saved_model_scores_like_the_batch_and_the_stream(spark, sf0001):
     assert roundtrip.where("prediction_before <> prediction_after").count() == 0
     assert roundtrip.where(~F.col("prediction_before").isin(0, 1, 2)).count() == 0
 
-    model = model_jobs.sentiment_model(spark, sf0001)
+    model = model_jobs.load_model(spark, sf0001)
     accepted = messages.accepted(messages.with_payload(tables.review_messages(spark, sf0001)))
     batch = messages.prediction_record(
         models.predict(model, accepted.withColumn("review_text", F.col("reviewText")),
@@ -169,3 +172,60 @@ def test_training_with_the_hashed_recipe_beats_the_baseline(spark, sf001):
     assert models.predict(loaded, raw).count() == 1
     scored = models.predict(loaded, model_jobs.scorable_reviews(spark, sf001))
     assert scored.where("prediction not in (0, 1, 2)").count() == 0
+
+
+def test_leaderboard_has_the_baseline_beside_it(spark, sf0001):
+    from pyspark.storagelevel import StorageLevel
+
+    from reviewlens import workspace
+    from reviewlens.operators import metrics
+    from reviewlens.plans import feature_jobs
+
+    board = model_jobs.compare_models(spark, sf0001).orderBy("position").collect()
+    assert [r.family for r in board] == ["logistic_regression", "random_forest", "naive_bayes"]
+    stored = spark.read.parquet(workspace.stable_dir(spark, "leaderboard")).orderBy(F.desc("written_at"), "position").limit(4).collect()
+    baseline, *families = stored
+    assert [tuple(r)[:6] for r in families] == [tuple(r) for r in board]
+    rows = feature_jobs.nonempty_corpus(spark, sf0001).withColumn("split", split_column("review_id")).cache()
+    commonest = rows.where("split = 'train'").groupBy("label").count().orderBy(F.desc("count"), "label").first().label
+    assert baseline.family == "majority_baseline" and baseline.position is None
+    for split in ("test", "validation"):
+        constant = rows.where(F.col("split") == split).withColumn("predicted_label", F.lit(commonest))
+        want = metrics.scores_from_confusion(metrics.confusion_counts(constant)).first()
+        assert abs(baseline[f"f1_{split}"] - want.f1) < 1e-12 and abs(baseline[f"accuracy_{split}"] - want.accuracy) < 1e-12
+    rows.unpersist()
+    # Nothing that a model job kept in memory stays there.
+    assert rows.storageLevel == StorageLevel.NONE
+    assert spark.sparkContext._jsc.getPersistentRDDs().isEmpty()
+
+
+def test_the_trained_model_is_found_by_name_and_scores_alike_elsewhere(spark, sf0001, scratch):
+    roundtrip = model_jobs.model_roundtrip(spark, sf0001)
+    want = {r.review_id: r.prediction_before for r in roundtrip.collect()}
+    assert all(r.prediction_before == r.prediction_after for r in roundtrip.collect())
+    model_jobs.scorable_reviews(spark, sf0001).write.parquet(f"{scratch}/reviews")
+    # A process of its own, which cannot see this package, loads the model that the training job published.
+    script = f"""
+import importlib.util
+from pyspark.ml import PipelineModel
+from pyspark.sql import SparkSession
+assert importlib.util.find_spec("reviewlens") is None
+spark = SparkSession.builder.master("local[2]").config("spark.ui.enabled", "false").getOrCreate()
+scored = PipelineModel.load({model_jobs.model_path(spark, sf0001, "bigram")!r}).transform(spark.read.parquet("reviews"))
+scored.selectExpr("review_id", "int(prediction) AS prediction").write.parquet("scored")
+"""
+    env = {k: v for k, v in os.environ.items() if not k.startswith(("PYTHONPATH", "PYSPARK_GATEWAY"))}
+    done = subprocess.run([sys.executable, "-c", script], cwd=scratch, env=env, capture_output=True, text=True)
+    assert done.returncode == 0, done.stderr
+    assert {r.review_id: r.prediction for r in spark.read.parquet(f"{scratch}/scored").collect()} == want
+
+
+def test_ratings_that_are_no_finite_number_stay_numbers(spark):
+    values = [float("nan"), float("inf"), float("-inf"), 0.0, None]
+    log = spark.createDataFrame([(str(i), "t" if i % 2 else None, v) for i, v in enumerate(values)], "doc_id string, reviewText string, overall double")
+    for field in tables.SENTIMENT_LOG.split(", "):
+        if field.split()[0] not in log.columns:
+            log = log.withColumn(field.split()[0], F.lit(None).cast(field.split()[1]))
+    found = [json.loads(r.document) for r in messages.sparse_documents(log).orderBy("doc_id").collect()]
+    assert repr(found) == repr([{"overall": values[0]}, {"overall": values[1], "reviewText": "t"}, {"overall": values[2]},
+                                {"reviewText": "t", "overall": 0.0}, {}])
