@@ -202,6 +202,19 @@ def _link(bits, labels, a, b, c, d, budget) -> None:
     unite(labels, i[near], j[near])
 
 
+def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
+    """(doc_id, fingerprint, group, component_id) of every document; ``group`` is a fingerprint and tells groups apart."""
+    prints = materialize(fingerprints(docs, shingle_words), "fingerprints")
+    first = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
+    groups = connected_components(links(prints, max_distance))
+    first = (first.join(groups, F.col("fingerprint") == F.col("node"), "left")
+             .select("fingerprint", "first", F.coalesce("component", "fingerprint").alias("group")))
+    first = materialize(first, "fingerprint-groups")
+    least = first.groupBy("group").agg(F.min("first").alias("component_id"))
+    return (prints.join(first.join(least, "group").select("fingerprint", "group", "component_id"), "fingerprint")
+            .select("doc_id", "fingerprint", "group", "component_id"))
+
+
 def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
     """(doc_id, fingerprint, component_id) of every document.
 
@@ -211,28 +224,28 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int =
     keep a row each.  A null doc_id keeps its row and never names a component,
     unless all its members are null.
     """
-    prints = materialize(fingerprints(docs, shingle_words), "fingerprints")
-    first = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
-    groups = connected_components(links(prints, max_distance))
-    first = (first.join(groups, F.col("fingerprint") == F.col("node"), "left")
-             .select("fingerprint", "first", F.coalesce("component", "fingerprint").alias("component")))
-    first = materialize(first, "fingerprint-groups")
-    least = first.groupBy("component").agg(F.min("first").alias("component_id"))
-    return (prints.join(first.join(least, "component").select("fingerprint", "component_id"), "fingerprint")
-            .select("doc_id", "fingerprint", "component_id"))
+    return _grouped(docs, shingle_words, max_distance).drop("group")
 
 
 def keep_first(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
     """``docs`` with all its columns, one document of each group: the one with the smallest doc_id.
 
-    Of rows that repeat a doc_id one stays.  Rows without a doc_id all stay.  The documents that
-    go are fewer than those that stay, so it is their ids that ``docs`` is compared with.
+    Rows that share a doc_id are told apart by their texts, so each group keeps one row even if ids of
+    different texts clash.  Rows without a doc_id all stay.  The documents that go are fewer than those that
+    stay, so it is their ids that ``docs`` is compared with.
     """
-    found = near_duplicates(docs, shingle_words, max_distance).where("doc_id is not null")
+    found = _grouped(docs, shingle_words, max_distance).where("doc_id is not null")
     gone = materialize(found.groupBy("doc_id").agg(F.first("component_id").alias("first"), F.count("*").alias("n"))
                        .where("doc_id <> first or n > 1"), "near-duplicates")
-    drop, repeated = gone.select("doc_id"), gone.where("doc_id = first").select("doc_id")
-    kept = docs.join(bounded(drop, gone.count()), "doc_id", "left_anti").select(*docs.columns)
-    if repeated.isEmpty():
+    kept = docs.join(bounded(gone.select("doc_id"), gone.count()), "doc_id", "left_anti").select(*docs.columns)
+    shared = gone.where("n > 1").select("doc_id")
+    if shared.isEmpty():
         return kept
-    return kept.unionByName(docs.join(repeated, "doc_id", "left_semi").select(*docs.columns).dropDuplicates(["doc_id"]))
+    # An id that several rows share does not say which of them leads a group; their own fingerprints do.
+    rows = materialize(docs.join(shared, "doc_id", "left_semi").select(F.struct(*docs.columns).alias("doc"), F.monotonically_increasing_id().alias("row")),
+                       "shared-ids")
+    prints = fingerprints(rows.select(F.col("row").alias("doc_id"), "doc.text"), shingle_words).withColumnRenamed("doc_id", "row")
+    leaders = found.where("doc_id = component_id").select("doc_id", "fingerprint", "group").distinct()
+    first = (rows.select("row", F.col("doc.doc_id").cast("long").alias("doc_id")).join(prints, "row")
+             .join(leaders, ["doc_id", "fingerprint"]).groupBy("group").agg(F.min("row").alias("row")))
+    return kept.unionByName(rows.join(first, "row", "left_semi").select("doc.*"))

@@ -88,3 +88,12 @@ def test_components_of_chains_hubs_and_loops(spark):
     want = roots({x for e in edges for x in e}, edges)
     assert got == {i: r for i, r in want.items() if i != r}
     assert connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
+
+
+def test_clashing_ids_lose_no_text(spark):
+    a, b, c = "the quick brown fox jumps", "an entirely different sentence stands here", "a third text"
+    rows = [(1, a), (7, a), (7, b), (9, b), (20, c), (20, c), (21, c), (30, None), (30, a), (None, b), (None, b)]
+    docs = spark.createDataFrame([(i, t, "x", "y") for i, t in rows], "doc_id int, text string, row string, `group` string")
+    kept = simhash.keep_first(docs)
+    assert kept.columns == docs.columns
+    assert sorted(((r.doc_id or 0, r.text) for r in kept.collect()), key=repr) == sorted([(0, b), (0, b), (1, a), (7, b), (20, c), (30, None)], key=repr)
