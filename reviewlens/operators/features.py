@@ -18,6 +18,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.ml.feature import HashingTF, NGram, StopWordsRemover, Tokenizer
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -109,25 +110,6 @@ def tf_idf(counts: DataFrame, n_docs: int, frequencies: DataFrame | None = None,
             .select("review_id", "term_index", (F.col("count") * idf).alias("weight")))
 
 
-SPARSE_VECTOR = "struct<type:tinyint,size:int,indices:array<int>,values:array<double>>"
-
-
-def vector_entries(df: DataFrame, vector_col: str, index_name: str, value_name: str,
-                   key: str = "review_id") -> DataFrame:
-    """One row per non-zero entry of an ML vector column: key, index, value.
-
-    Vectors are user-defined types; ``to_json`` renders their storage struct,
-    which ``from_json`` reads back, so the entries are reached without Python.
-    Dense vectors come out with ``indices`` null and are enumerated by position.
-    """
-    parsed = df.select(key, F.from_json(F.to_json(F.struct(F.col(vector_col).alias("v"))),
-                                        f"v {SPARSE_VECTOR}")["v"].alias("v"))
-    idx = F.coalesce(F.col("v.indices"), F.sequence(F.lit(0), F.size("v.values") - 1))
-    pairs = parsed.select(key, F.explode(F.arrays_zip(idx.alias("i"), F.col("v.values").alias("x"))).alias("e"))
-    return (pairs.where(F.col("e.x") != 0)
-            .select(key, F.col("e.i").cast("int").alias(index_name), F.col("e.x").alias(value_name)))
-
-
 def hashed_vectors(token_docs: DataFrame, buckets: int = HASH_BUCKETS, tokens_col: str = "tokens",
                    key: str = "review_id") -> DataFrame:
     """Per document, token counts hashed into ``buckets`` buckets: key, bucket, count.
@@ -135,8 +117,8 @@ def hashed_vectors(token_docs: DataFrame, buckets: int = HASH_BUCKETS, tokens_co
     Each document is hashed where it lies; no shuffle is involved.
     """
     hashed = hasher(tokens_col, "_hashed", buckets).transform(token_docs.select(key, tokens_col))
-    entries = vector_entries(hashed, "_hashed", "bucket", "_n", key)
-    return entries.select(key, "bucket", F.col("_n").cast("bigint").alias("count"))
+    entries = hashed.select(key, F.posexplode(vector_to_array("_hashed")).alias("bucket", "_n"))
+    return entries.where("_n <> 0").select(key, "bucket", F.col("_n").cast("bigint").alias("count"))
 
 
 def index_labels(rows: DataFrame, label_col: str = "label") -> DataFrame:
