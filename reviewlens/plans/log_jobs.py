@@ -85,3 +85,40 @@ def rescore_prediction_log(spark: SparkSession, base: str) -> DataFrame:
     saved = spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
     workspace.append_report(saved.groupBy("previous_label", "predicted_label").agg(F.count("*").alias("total")), "rescored-labels")
     return saved
+
+
+def with_products(log: DataFrame, reviews: DataFrame) -> DataFrame:
+    """``log`` with ``products``, the number of products whose reviews have the row's text, and ``asin`` if it is one.
+
+    Reviews are first reduced to one row per text, so no log row is doubled, however common its text.
+    """
+    sources = (reviews.where("review_text is not null").select("review_text", "asin").distinct().groupBy("review_text")
+               .agg(F.count("asin").alias("products"), F.min("asin").alias("asin")))
+    found = log.join(sources, log["reviewText"] == sources["review_text"], "left")
+    products = F.coalesce("products", F.lit(0)).cast("bigint")
+    return found.select(*[log[c] for c in log.columns], F.when(products == 1, sources["asin"]).alias("asin"), products.alias("products"))
+
+
+def restore_log_products(spark: SparkSession, base: str) -> DataFrame:
+    """Writes the log with the product of every row and publishes it as ``log-with-products``.
+
+    How many rows found no product, one or several goes to the report table ``restored-products``.
+    """
+    rows = with_products(tables.sentiment_log(spark, base), tables.review_records(spark, base))
+    path = workspace.fresh_dir(spark, "log-with-products")
+    rows.write.parquet(path)
+    workspace.publish(spark, "log-with-products", path)
+    saved = spark.read.schema(rows.schema).parquet(path)
+    found = F.when(F.col("products") == 0, "none").when(F.col("products") == 1, "one").otherwise("several")
+    workspace.append_report(saved.groupBy(found.alias("found")).agg(F.count("*").alias("total")), "restored-products")
+    return saved.select("doc_id", "created_at", "asin", "reviewText", "predicted_sentiment", "overall", "products")
+
+
+RESTORE_LOG_PRODUCTS_SQL = """
+WITH sources AS (
+    SELECT review_text, COUNT(DISTINCT asin) AS products, MIN(asin) AS asin FROM review_records
+    WHERE review_text IS NOT NULL GROUP BY review_text)
+SELECT doc_id, created_at, CASE WHEN products = 1 THEN asin END AS asin, reviewText, predicted_sentiment, overall,
+       CAST(COALESCE(products, 0) AS BIGINT) AS products
+FROM sentiment_log LEFT JOIN sources ON reviewText = review_text
+"""

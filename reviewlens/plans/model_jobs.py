@@ -114,11 +114,11 @@ RECIPES = {"bigram": ("bigram",), "sentiment": ("bigram", "hashed")}
 
 def _train(spark: SparkSession, base: str, name: str) -> training.TrainingRun:
     run = training.train_sentiment_model(spark, base, recipes=RECIPES[name])
-    workspace.publish(spark, _published_name(spark, base, name), run.model_path)
+    workspace.publish(spark, published_name(spark, base, name), run.model_path)
     return run
 
 
-def _published_name(spark: SparkSession, base: str, name: str) -> str:
+def published_name(spark: SparkSession, base: str, name: str) -> str:
     """Name under which a model of the dump in ``base`` is published; a changed dump gets a new one."""
     dump = tables.table_path(base, "review_records")
     key = f"{base.rstrip('/')}|{workspace.path_fingerprint(spark, dump)}"
@@ -130,7 +130,7 @@ def model_path(spark: SparkSession, base: str, name: str = "sentiment") -> str:
 
     Spark alone can load it (``PipelineModel.load``) and score raw ``review_text``.
     """
-    published = _published_name(spark, base, name)
+    published = published_name(spark, base, name)
     if workspace.published(spark, published) is None:
         _train(spark, base, name)
     return workspace.published(spark, published)

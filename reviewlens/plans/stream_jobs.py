@@ -85,6 +85,15 @@ def stream_daily_volume(spark: SparkSession, base: str) -> DataFrame:
     return _counts(spark, base, day_key("created_at"), "day", finish=lambda t: t.orderBy("day"))
 
 
+def refresh_report_summary(spark: SparkSession, base: str) -> DataFrame:
+    """The log's rows per day, class and rating, kept current while it streams in."""
+    work = workspace.fresh_dir(spark, "summary")
+    snapshots.start_summary(tables.stream_table(spark, base, "sentiment_log"), f"{work}/snapshots",
+                            f"{work}/checkpoint", DRAIN).awaitTermination()
+    snap = snapshots.latest_snapshot(spark, f"{work}/snapshots")
+    return spark.createDataFrame([], snapshots.SUMMARY) if snap is None else snap
+
+
 # The drained streams equal their batch reports over the whole table.
 STREAM_DASHBOARD_COUNTS_SQL = """
 WITH c AS (SELECT predicted_sentiment, COUNT(*) AS total FROM sentiment_log GROUP BY predicted_sentiment),
@@ -103,3 +112,8 @@ REFRESH_LIVE_LATEST_SQL = """
 SELECT doc_id, created_at, reviewText, predicted_sentiment, overall
 FROM sentiment_log ORDER BY created_at DESC, doc_id DESC LIMIT 10
 """
+
+REFRESH_REPORT_SUMMARY_SQL = """
+SELECT CAST(timezone('UTC', created_at) AS DATE) AS day, predicted_sentiment, overall, CAST(COUNT(*) AS BIGINT) AS total
+FROM sentiment_log GROUP BY 1, 2, 3
+"""

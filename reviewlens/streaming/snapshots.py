@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from reviewlens.functions.labels import day_key
 from reviewlens.operators import dashboard
 
 
@@ -111,3 +112,30 @@ def start_counts(log_stream: DataFrame, key: Column, key_name: str, path: str, c
                 .trigger(**(trigger or {"processingTime": "3 seconds"})).start())
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", previous)
+
+
+SUMMARY = "day date, predicted_sentiment string, overall double, total bigint"
+
+
+def summarize(log: DataFrame) -> DataFrame:
+    """Log rows per UTC day, stored class and rating: every dashboard count is a sum over these few rows."""
+    return (log.groupBy(day_key("created_at").cast("date").alias("day"), "predicted_sentiment", "overall")
+            .agg(F.count(F.lit(1)).alias("total")))
+
+
+def start_summary(log_stream: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Keeps :func:`summarize` of the log current; each batch adds the counts of its own rows to the last snapshot.
+
+    A batch that is replayed starts from the snapshot before it, so no row is lost or counted twice.
+    """
+    keys = ["day", "predicted_sentiment", "overall"]
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        table = summarize(batch)
+        previous = latest_snapshot(batch.sparkSession, path, before=batch_id)
+        if previous is not None:
+            table = table.unionByName(previous).groupBy(*keys).agg(F.sum("total").alias("total"))
+        _write_snapshot(table, path, batch_id)
+
+    return (log_stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+            .trigger(**(trigger or {"availableNow": True})).start())

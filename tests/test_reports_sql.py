@@ -9,12 +9,12 @@ from __future__ import annotations
 import pytest
 
 from reviewlens.functions.stopwords import corpus_stop_words
-from reviewlens.plans import dashboard_jobs, io_jobs, message_jobs, review_jobs, stream_jobs
+from reviewlens.plans import dashboard_jobs, io_jobs, log_jobs, message_jobs, product_jobs, review_jobs, stream_jobs
 from tests.sqlcheck import duck, same_rows
 
 
 def _cases():
-    for mod in (dashboard_jobs, review_jobs, io_jobs, stream_jobs, message_jobs):
+    for mod in (dashboard_jobs, review_jobs, io_jobs, stream_jobs, message_jobs, log_jobs, product_jobs):
         for name in sorted(dir(mod)):
             if name.endswith("_SQL") and not name.startswith("_"):
                 yield pytest.param(mod, name[:-4].lower(), getattr(mod, name), id=name[:-4].lower())

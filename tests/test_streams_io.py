@@ -179,3 +179,16 @@ def test_replay_publishes_one_line_per_message(spark, sf001, scratch):
     again = sorted(r["review_id"] for r in io_jobs.replay_messages(
         feature_jobs.labelled_corpus(spark, sf001).repartition(5), 50, 42).collect())
     assert again == sorted(r["review_id"] for r in messages_df.collect())
+
+
+def test_summary_follows_new_rows_only(spark, sf001, scratch):
+    rows = tables.sentiment_log(spark, sf001)
+    for part in range(3):
+        rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(3)) == part).repartition(2).write.mode("append").parquet(f"{scratch}/log")
+        for _ in range(2):  # the second refresh finds nothing new
+            stream = tables.stream_files(spark, f"{scratch}/log", "sentiment_log", 1)
+            snapshots.start_summary(stream, f"{scratch}/summary", f"{scratch}/checkpoint").awaitTermination()
+            found = snapshots.latest_snapshot(spark, f"{scratch}/summary")
+            fresh = snapshots.summarize(spark.read.parquet(f"{scratch}/log"))
+            assert found.exceptAll(fresh).isEmpty() and fresh.exceptAll(found).isEmpty()
+    assert found.agg(F.sum("total")).first()[0] == rows.count()
