@@ -33,11 +33,15 @@ PIECE = 1 << 20
 
 
 def letter_table() -> np.ndarray:
-    """Maps each code point to its lower-case letter, or to a blank if it is no letter."""
+    """Maps each code point to its lower-case letter, or to a blank if it is no letter.
+
+    Letters beyond 16 bits share the 6,400 private code points, which are no letters themselves.
+    """
     table = np.full(0x110000, _BLANK, np.uint16)
     for c in range(0x110000):
         if (s := chr(c)).isalpha():
-            table[c] = ord(s.lower()[0]) & 0xFFFF
+            letter = ord(s.lower()[0])
+            table[c] = letter if letter < 0x10000 else 0xE000 + letter % 6400
     return table
 
 

@@ -62,3 +62,13 @@ def test_nothing_learned(spark):
     docs = spark.createDataFrame([(1, "text", None)], "doc_id long, text string, lang string")
     assert language.predict(docs, language.train(docs)).first().lang_pred == "und"
     assert language.predict(docs.limit(0), language.train(docs)).count() == 0
+
+
+def test_letters_beyond_16_bits_are_letters(spark):
+    # Made-up texts of rare Chinese characters and of Gothic letters.
+    docs = spark.createDataFrame([(1, "\U00020020\U00020021\U00020022", "zh"), (2, "\U00010330\U00010331\U00010332", "got")],
+                                 "doc_id long, text string, lang string")
+    found = language.predict(docs, language.train(docs)).collect()
+    assert sorted((r.doc_id, r.lang_pred) for r in found) == [(1, "zh"), (2, "got")]
+    alone = spark.createDataFrame([(3, "\U00020020")], "doc_id long, text string")
+    assert language.predict(alone, language.train(docs)).first().lang_pred == "zh"

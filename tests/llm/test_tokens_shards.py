@@ -79,3 +79,18 @@ def test_totals_follow_signed_batches(spark, scratch, encoder):
     assert token_totals.commit(store, "revise", token_totals.changes(count(revised), old))
     assert token_totals.commit(store, "delete", token_totals.changes(deleted=count(docs.where("doc_id = 2"))))
     assert get() == {("a", "en", "v1"): (2, len(encoder.encode("one two three four")) // 2), (None, "en", "v1"): (1, 0)}
+    assert token_totals.fold(spark, store) == 3 and token_totals.fold(spark, store) == 0
+    folded = get()
+    assert token_totals.commit(store, "again", token_totals.changes(count(docs.where("doc_id = 2"))))
+    assert not token_totals.commit(store, "load", token_totals.changes(count(docs)))
+    assert len(token_totals._live(spark, store)) == 2 and get() == folded | {("a", None, "v1"): (1, len(encoder.encode("three")) // 2)}
+    assert token_totals.fold(spark, store) == 2 and len(token_totals._live(spark, store)) == 1 and len(get()) == 3
+
+
+def test_the_attempt_recorded_first_counts(spark, scratch):
+    row = lambda n: spark.createDataFrame([("s", "en", "v1", 1, n)], "source string, lang string, tokenizer string, documents long, tokens long")
+    store = f"{scratch}/race"
+    slow = token_totals._write(store, row(5))  # written first, recorded last
+    assert token_totals.commit(store, "load", row(7))
+    token_totals._record(spark, f"{store}/commits", ("load", slow), token_totals._COMMITS)
+    assert [r.tokens for r in token_totals.totals(spark, store).collect()] == [7]
