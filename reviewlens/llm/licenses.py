@@ -37,9 +37,13 @@ for _id, _terms in {"BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-
     for _version, _area in (("3.0", "Unported"), ("4.0", "International")):
         NAMES[f"CC-{_id}-{_version}"] = [f"CC {_id} {_version}", *(
             f"{_the} Creative Commons {_terms} {_version} {_end}" for _the in ("a", "the") for _end in ("License", f"{_area} License"))]
-NOTICES = ["SPDX-License-Identifier: {id}", *(
-    f"{who}{how} under {{name}}" for how in ("licensed", "released", "distributed")
-    for who in ("", *(f"This {what} is " for what in ("work", "project", "software", "program", "library", "code", "file", "document"))))]
+_WORKS = [f"This {what} is " for what in ("work", "project", "software", "program", "library", "code", "file", "document")]
+NOTICES = ["License: {name}", *(f"{who}{{name}} licensed" for who in _WORKS), *(
+    f"{who}{how} under {terms}{{name}}" for how in ("licensed", "released", "distributed") for terms in ("", "the terms of ")
+    for who in ("", *_WORKS))]
+# Identifiers as they stand in SPDX lines, old ones of the GNU licences included.
+IDS = {name.lower(): name for name in NAMES} | {
+    f"{name}{sign}".lower(): f"{name}-{which}" for name in GNU for sign, which in (("", "only"), ("+", "or-later"))}
 
 # Sentences of common licences, by name; those that start with dots may follow other words.
 SENTENCES = {
@@ -71,6 +75,13 @@ SENTENCES = {
     "mpl-grant": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
     "unlicense-grant": "This is free and unencumbered software released into the public domain.",
     "gpl3-short": "This work is licensed under the GNU General Public License, version 3.",
+    "apache-title": "Apache License Version 2.0, January 2004",
+    "mpl-title": "Mozilla Public License Version 2.0",
+    "GPL-2.0-title": "GNU GENERAL PUBLIC LICENSE Version 2, June 1991",
+    "GPL-3.0-title": "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+    "LGPL-2.1-title": "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999",
+    "LGPL-3.0-title": "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007",
+    "AGPL-3.0-title": "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007",
     "cc-by-nc-short": "Licensed under CC BY-NC 4.0.",
     "cc-by-short": "Licensed under CC BY 4.0.",
 }
@@ -99,6 +110,10 @@ RULES = [
     *((f"{_id}-{_which}", [f"{_id}-{_which}-grant"]) for _id in GNU for _which in ("or-later", "only")),
     *((f"{_id}-only", [f"{_id}-only-version"]) for _id in GNU),
     ("GPL-3.0-only", ["gpl3-short"]),
+    # A full text without a notice names no later version.
+    *((f"{_id}-only", [f"{_id}-title"]) for _id in GNU),
+    ("Apache-2.0", ["apache-title"]),
+    ("MPL-2.0", ["mpl-title"]),
     ("CC-BY-NC-4.0", ["cc-by-nc-short"]),
     ("CC-BY-4.0", ["cc-by-short"]),
 ]
@@ -156,18 +171,27 @@ def known_sentences(text: Column, sentences: dict[str, str | list[str]] = SENTEN
     return F.transform(found, lambda s: F.element_at(names, F.translate(s, "\n", " ")))
 
 
+def spdx_names(text: Column) -> Column:
+    """Names of the notices that the SPDX lines of a text stand for, one per known identifier of an expression."""
+    lines = F.regexp_extract_all(text, F.lit(r"(?i)SPDX-License-Identifier:([^\r\n]*)"), F.lit(1))
+    ids = F.split(F.lower(F.array_join(lines, " ")), r"[^\w.+-]+")
+    known = F.create_map(*[F.lit(x) for key, name in IDS.items() for x in (key, f"{name}-named")])
+    return F.array_compact(F.transform(ids, lambda i: F.try_element_at(known, i)))
+
+
 def scan_licenses(docs: DataFrame, sentences: dict[str, str | list[str]] = SENTENCES,
                   rules: list[tuple[str, list[str]]] = RULES) -> DataFrame:
     """(doc_id, sentences, licenses) of every document, over whole texts.
 
     ``licenses`` holds each recognised licence once, in the order of the rules;
     both arrays are empty for a null text or one without a known sentence.  Sentences may
-    stand on a line each or run over line ends.
+    stand on a line each or run over line ends.  The identifiers in SPDX lines count like notices and come last.
     """
     text = F.col("text").cast("string")
     cue = F.coalesce(text.rlike(CUE), F.lit(False)) if sentences is SENTENCES else text.isNotNull()
     none = F.array().cast("array<string>")
-    docs = docs.select("doc_id", F.when(cue, known_sentences(text, sentences)).otherwise(none).alias("sentences"))
+    spdx = F.when(text.contains("SPDX") | text.contains("spdx"), spdx_names(text)).otherwise(none)
+    docs = docs.select("doc_id", F.when(cue, F.concat(known_sentences(text, sentences), spdx)).otherwise(none).alias("sentences"))
     line = F.concat(F.lit("|"), F.array_join("sentences", "||"), F.lit("|"))
     patterns: dict[str, list[str]] = {}
     for name, rule in rules:

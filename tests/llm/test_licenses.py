@@ -67,3 +67,18 @@ def test_notices_of_any_layout(spark):
              6: (" \n-" * 200_000 + "licence", [])}
     docs = spark.createDataFrame([(i, t) for i, (t, _) in texts.items()], "doc_id long, text string")
     assert {r.doc_id: r.licenses for r in scan_licenses(docs).collect()} == {i: want for i, (_, want) in texts.items()}
+
+
+def test_plain_wordings_titles_and_identifiers(spark):
+    # Made-up texts in usual words.
+    texts = {1: ("This project is MIT licensed.", ["MIT"]), 2: ("License: MIT", ["MIT"]),
+             3: ("Licensed under the terms of the MIT license.", ["MIT"]),
+             4: ("// SPDX-License-Identifier: MIT OR Apache-2.0\nint x;", ["Apache-2.0", "MIT"]),
+             5: ("SPDX-License-Identifier: GPL-2.0", ["GPL-2.0-only"]),
+             6: ("/* SPDX-License-Identifier: (GPL-2.0+ WITH Classpath-exception-2.0) */", ["GPL-2.0-or-later"]),
+             7: ("    Apache License\n  Version 2.0, January 2004\n  http://www.apache.org/licenses/\n\n TERMS AND CONDITIONS", ["Apache-2.0"]),
+             8: ("GNU GENERAL PUBLIC LICENSE\n Version 3, 29 June 2007\n\nEveryone is permitted to copy", ["GPL-3.0-only"]),
+             9: ("This project is not MIT licensed. It was never licensed under the terms of the MIT license.", []),
+             10: ("SPDX-License-Identifier: LicenseRef-Own", [])}
+    docs = spark.createDataFrame([(i, t) for i, (t, _) in texts.items()], "doc_id long, text string")
+    assert {r.doc_id: r.licenses for r in scan_licenses(docs).collect()} == {i: want for i, (_, want) in texts.items()}
