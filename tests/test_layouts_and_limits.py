@@ -7,7 +7,7 @@ import sys
 import pytest
 from pyspark.sql import functions as F
 
-from reviewlens import tables, workspace
+from reviewlens import tables
 from reviewlens.functions.payloads import parse_payload
 from reviewlens.operators import corpus, metrics
 from reviewlens.plans import dashboard_jobs, message_jobs, model_jobs, stream_jobs
@@ -78,7 +78,7 @@ def test_published_model_beats_the_baseline_and_needs_only_spark(spark, sf001, s
     assert scored.select("prediction").distinct().count() > 1
     own = metrics.weighted_f1(rows, prediction="prediction").first()[0]
     assert own > metrics.majority_baseline(rows).first()["weighted_f1"]
-    path = workspace.published(spark, model_jobs._model_name(spark, sf001))
+    path = model_jobs.model_path(spark, sf001)
     code = ("import sys; from pyspark.sql import SparkSession; from pyspark.ml import PipelineModel\n"
             "s = SparkSession.builder.master('local[1]').config('spark.ui.enabled', 'false').getOrCreate()\n"
             "m = PipelineModel.load(sys.argv[1])\n"
