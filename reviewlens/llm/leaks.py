@@ -23,8 +23,10 @@ from reviewlens.llm import words
 K1, B = 1.2, 0.75
 BLOCK_ITEMS = 8
 SHINGLE_WORDS = 5
-# Text of the items that one index holds; more items make more indexes, each probed with all passages.
+# Text of the items that one index holds; more items, and items of other lengths, make more indexes.
 INDEX_BYTES = 16 << 20
+# Text of the items whose indexes are probed in one pass over the documents.
+PASS_BYTES = 32 << 20
 SHORT_ITEM_WORDS = 128
 # Scripts written without spaces; each of their characters is a word.
 UNSPACED = ("Han", "Hiragana", "Katakana", "Thai", "Lao", "Khmer", "Myanmar")
@@ -101,11 +103,15 @@ def overlaps(item: np.ndarray, passage: np.ndarray) -> list[float]:
     return [overlap(part, passage) for part in (item[:half], item[half:])]
 
 
-def leaks_in(texts: pa.Array, index: dict, min_score: float, min_overlap: float) -> Iterator[tuple]:
-    """(row, item, score, question overlap, answer overlap), the best passage of each leaked item."""
+def leaks_in(texts: pa.Array, indexes: list[dict], min_score: float, min_overlap: float) -> Iterator[tuple]:
+    """(row, item id, score, question overlap, answer overlap), the best passage of each leaked item."""
     hashed, first = cut(texts)
-    if not len(hashed):
-        return
+    if len(hashed):
+        for index in indexes:
+            yield from _probe(index, hashed, first, min_score, min_overlap)
+
+
+def _probe(index: dict, hashed: np.ndarray, first: np.ndarray, min_score: float, min_overlap: float) -> Iterator[tuple]:
     term = np.minimum(np.searchsorted(index["vocabulary"], hashed), len(index["vocabulary"]) - 1)
     known = index["vocabulary"][term] == hashed
     # Passages twice as long as any item, half overlapping, so an item is always whole in one.
@@ -139,23 +145,31 @@ def leaks_in(texts: pa.Array, index: dict, min_score: float, min_overlap: float)
                 key = (int(row[p]), item)
                 best[key] = max(best.get(key, (0.0, 0.0, 0.0)), (score, *both))
     for (r, item), found in best.items():
-        yield r, item, *found
+        yield r, index["ids"][item], *found
 
 
 def _indexes(items: DataFrame, min_score: float) -> Iterator:
-    """Broadcast indexes of bounded size over items of like length."""
+    """Broadcast lists of indexes over items of like length; each list is of bounded size and serves one pass."""
     text = F.col("text").cast("string")
     alone = "".join(rf"\p{{Is{s}}}" for s in UNSPACED)
     n = F.regexp_count(text, F.lit(rf"[\p{{L}}\p{{N}}&&[{alone}]]|[\p{{L}}\p{{N}}&&[^{alone}]]+"))
     items = (items.select(F.col("item_id").cast("long").alias("item_id"), text.alias("text"), n.alias("n")).where("n > 0")
              .withColumn("size", F.greatest(F.lit(0), F.ceil(F.log2(F.col("n") / SHORT_ITEM_WORDS))).cast("int")))
+    share, held, volume_held = items.sparkSession.sparkContext.broadcast, [], 0
     for size, volume in sorted(tuple(r) for r in items.groupBy("size").agg(F.sum(F.octet_length("text"))).collect()):
         parts = -(-volume // INDEX_BYTES)
         for part in range(parts):
             own = items.where((F.col("size") == size) & (F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part))
             table = own.select("item_id", "text").orderBy("item_id", "text").toArrow()
-            if table.num_rows:
-                yield items.sparkSession.sparkContext.broadcast(build_index(table, min_score))
+            if not table.num_rows:
+                continue
+            if held and volume_held + table.nbytes > PASS_BYTES:
+                yield share(held)
+                held, volume_held = [], 0
+            held.append(build_index(table, min_score))
+            volume_held += table.nbytes
+    if held:
+        yield share(held)
 
 
 def find_leaks(docs: DataFrame, items: DataFrame, min_score: float = 0.6, min_overlap: float = 0.8) -> DataFrame:
@@ -167,12 +181,12 @@ def find_leaks(docs: DataFrame, items: DataFrame, min_score: float = 0.6, min_ov
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     found = docs.sparkSession.createDataFrame([], _FOUND)
-    for index in _indexes(items, min_score):
-        def run(batches: Iterator[pa.RecordBatch], index=index) -> Iterator[pa.RecordBatch]:
+    for indexes in _indexes(items, min_score):
+        def run(batches: Iterator[pa.RecordBatch], indexes=indexes) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for piece in words.pieces(batch, 1):
-                    rows = [(piece.column(0)[r].as_py(), index.value["ids"][i], *x)
-                            for r, i, *x in leaks_in(piece.column(1), index.value, min_score, min_overlap)]
+                    rows = [(piece.column(0)[r].as_py(), *x)
+                            for r, *x in leaks_in(piece.column(1), indexes.value, min_score, min_overlap)]
                     yield pa.RecordBatch.from_pylist([dict(zip(_SCHEMA.names, r)) for r in rows], schema=_SCHEMA)
 
         found = found.unionByName(docs.mapInArrow(run, _FOUND))
@@ -185,12 +199,12 @@ _SCHEMA = pa.schema([("doc_id", pa.int64()), ("item_id", pa.int64()), ("score",
 
 def remove_leaks(docs: DataFrame, items: DataFrame, min_score: float = 0.6, min_overlap: float = 0.8) -> DataFrame:
     """``docs`` with all its columns, without the documents that hold a test item."""
-    for index in _indexes(items, min_score):
-        def run(batches: Iterator[pa.RecordBatch], index=index, at=docs.columns.index("text")) -> Iterator[pa.RecordBatch]:
+    for indexes in _indexes(items, min_score):
+        def run(batches: Iterator[pa.RecordBatch], indexes=indexes, at=docs.columns.index("text")) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for piece in words.pieces(batch, at):
                     clean = np.ones(piece.num_rows, bool)
-                    clean[[r for r, *_ in leaks_in(piece.column(at), index.value, min_score, min_overlap)]] = False
+                    clean[[r for r, *_ in leaks_in(piece.column(at), indexes.value, min_score, min_overlap)]] = False
                     yield piece.filter(pa.array(clean))
 
         docs = docs.mapInArrow(run, docs.schema)

@@ -3,6 +3,7 @@
 import random
 import re
 
+from reviewlens.llm import leaks
 from reviewlens.llm.leaks import find_leaks, remove_leaks
 
 
@@ -57,3 +58,16 @@ def test_short_items_are_found_only_as_a_whole(spark):
     items = [(1, "What is the capital of France"), (2, long), (3, "paris")]
     found = find_leaks(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(2, 1), (3, 3)}
+
+
+def test_short_and_long_items_share_one_pass(spark, monkeypatch):
+    rng = random.Random(5)
+    items = [(n, " ".join(f"w{rng.randint(0, 5000)}" for _ in range(n))) for n in (12, 40, 300, 900, 5000)]
+    docs = [(n, f"before {text} after") for n, text in items] + [(0, " ".join(text for _, text in items))]
+    docs, items = (spark.createDataFrame(rows, f"{key} long, text string") for key, rows in (("doc_id", docs), ("item_id", items)))
+    passes = lambda: find_leaks(docs, items)._jdf.queryExecution().optimizedPlan().toString().count("MapInArrow")
+    found = lambda: sorted(tuple(r) for r in find_leaks(docs, items).collect())
+    once = found()
+    assert passes() == 1 and [r[:2] for r in once] == [(0, n) for n in (12, 40, 300, 900, 5000)] + [(n, n) for n in (12, 40, 300, 900, 5000)]
+    monkeypatch.setattr(leaks, "PASS_BYTES", 1)
+    assert passes() > 1 and found() == once

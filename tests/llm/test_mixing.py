@@ -4,7 +4,7 @@ from collections import defaultdict
 
 import pytest
 
-from reviewlens.llm.mixing import mix_sources
+from reviewlens.llm.mixing import STEPS, _random, mix_sources, mixed_documents, weight_step
 
 
 def plain_targets(sizes, weights=(1, 2, 3), most=3):
@@ -48,3 +48,40 @@ def test_odd_rows(spark):
     rows += [(1, None, "b", "x"), (None, "some text", "alone", "x"), (2, None, "empty", "x"), (3, "a b c", "c", "x")] * 2
     check(mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string, size string")).collect())
     assert mix_sources(spark.createDataFrame([], "doc_id long, text string, source string")).count() == 0
+
+
+def plain_copies(docs, target, most=3):
+    """Copies of each document (doc_id, size, weight, u) of one source, by bisection and a plain ranking."""
+    low, high = 0.0, 1e9
+    for _ in range(300):
+        scale = (low + high) / 2
+        short = sum(s * min(most, scale * w) for _, s, w, _ in docs) < target
+        low, high = (scale, high) if short else (low, scale)
+    expected = {i: min(most, high * w) for i, _, w, _ in docs}
+    copies = {i: int(e + 1e-7) for i, e in expected.items()}
+    left = target - sum(s * copies[i] for i, s, _, _ in docs)
+    ranked = []
+    for i, s, _, u in docs:
+        if (p := expected[i] - copies[i]) > 1e-7:
+            ranked.append((u / (1 - u) / (p / (1 - p)), i, s))
+    for _, i, s in sorted(ranked):
+        if s / 2 > left:
+            break
+        copies[i] += 1
+        left -= s
+    return copies
+
+
+def test_weighted_documents_match_a_plain_ranking(spark):
+    rows = [(i, "word " * (1 + i % 37), "abc"[i % 3] if i % 5 else "a", [0.5, 1.0, 7.0, 40.0, None, 0.0, float("nan")][i % 7])
+            for i in range(3000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, prior double")
+    found = mix_sources(docs, document_weight="prior").collect()
+    check(found)
+    own = {r.doc_id: (2 ** (r.step / STEPS), r.u) for r in docs.select("doc_id", weight_step(docs.prior).alias("step"), _random(0).alias("u")).collect()}
+    for source in "abc":
+        part = [r for r in found if r.source == source]
+        want = plain_copies([(r.doc_id, r.size, *own[r.doc_id]) for r in part], part[0].target)
+        assert {r.doc_id: r.copies for r in part} == want, source
+    taken = mixed_documents(docs, document_weight="prior").groupBy("doc_id").count().collect()
+    assert {r.doc_id: r["count"] for r in taken} == {r.doc_id: r.copies for r in found if r.copies}
