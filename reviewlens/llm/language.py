@@ -4,18 +4,19 @@ One model per language, counted over all training texts.  The models share sorte
 packed n-grams with one column of log-probabilities per language, so a text is scored in
 all languages by one search.  The language of the lowest cross-entropy per character wins.
 Models too large to broadcast stay tables, and blocks of texts are joined with the n-grams they hold.
-Texts that even their best language predicts worse than almost all of its own
-training texts are marked as rejected.
+Texts that even their best language predicts worse than almost all of its texts are marked as
+rejected.  What is usual is measured on unseen texts: models of each half of the training texts judge the other half.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -62,31 +63,37 @@ def grams(s: np.ndarray, order: int = ORDER) -> np.ndarray:
     return out
 
 
-def count_grams(docs: DataFrame, table: np.ndarray | None = None) -> DataFrame:
-    """(lang, gram, n) over the whole texts of ``docs`` (text, lang)."""
+def half(text: Column) -> Column:
+    """Which half of the training texts a text belongs to; copies share theirs."""
+    return F.pmod(F.xxhash64(text), F.lit(2)).cast("int")
+
+
+def count_grams(docs: DataFrame) -> DataFrame:
+    """(lang, half, gram, n) over the whole texts of ``docs`` (text, lang)."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         letters, held, size = letter_table(), {}, 0
 
         def flush():
-            for lang, parts in held.items():
+            for (lang, part), parts in held.items():
                 keys, n = np.unique(np.concatenate(parts), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array([lang] * len(keys), pa.string()),
-                                                  pa.array(keys.view(np.int64)), pa.array(n)], ["lang", "gram", "n"])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([lang] * len(keys), pa.string()), pa.array([part] * len(keys), pa.int32()),
+                     pa.array(keys.view(np.int64)), pa.array(n)], ["lang", "half", "gram", "n"])
             held.clear()
 
         for batch in batches:
-            for lang, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            for lang, part, text in zip(*(column.to_pylist() for column in batch.columns)):
                 for at in range(0, len(text), PIECE):
-                    held.setdefault(lang, []).append(g := grams(symbols(text[at:at + PIECE], letters)))
+                    held.setdefault((lang, part), []).append(g := grams(symbols(text[at:at + PIECE], letters)))
                     size += len(g)
                     if size > 4 * PIECE:
                         yield from flush()
                         size = 0
         yield from flush()
 
-    return (docs.where("lang is not null and text is not null").select("lang", "text")
-            .mapInArrow(run, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n")))
+    return (docs.where("lang is not null and text is not null").select("lang", half(F.col("text")), "text")
+            .mapInArrow(run, "lang string, half int, gram long, n long").groupBy("lang", "half", "gram").agg(F.sum("n").alias("n")))
 
 
 @dataclass
@@ -242,14 +249,25 @@ def _extract(found: pa.Table, levels: list[np.ndarray], langs: list[str], limits
 def train(docs: DataFrame, broadcast_values: int = BROADCAST_VALUES) -> Models | ModelTables:
     """Models of every non-null ``lang`` in ``docs`` (doc_id, text, lang).
 
-    Every text is counted and every n-gram kept, and each language's rejection limit comes from all of its texts.
+    Every text is counted and every n-gram kept.  Each language's rejection limit comes from all of its texts, each
+    judged by models that have not seen it.  A language whose texts all fall into one half, as a single text does,
+    rejects nothing.
     """
     counts = materialize(count_grams(docs), "language-grams")
-    size = {r["lang"]: r["count"] for r in counts.groupBy("lang").count().collect()}
-    small = sum(size.values()) * len(size) <= broadcast_values
-    models = fit(counts.toArrow()) if small else tabulate(counts, sorted(size))
-    if models.langs:
-        limits = dict(predict(docs.where("lang is not null"), models, keep=("lang",)).where("lang = lang_pred").groupBy("lang")
+    size = {(r["lang"], r["half"]): r["count"] for r in counts.groupBy("lang", "half").count().collect()}
+    small = sum(size.values()) * len({lang for lang, _ in size}) <= broadcast_values
+
+    def learn(halves: tuple[int, ...]) -> Models | ModelTables:
+        own = counts.where(F.col("half").isin(*halves)).groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+        return fit(own.toArrow()) if small else tabulate(own, sorted({lang for lang, part in size if part in halves}))
+
+    models, unseen = learn((0, 1)), []
+    for part in sorted({part for _, part in size}):
+        if any(other != part for _, other in size):
+            texts = docs.where(F.col("lang").isNotNull() & (half(F.col("text")) == part))
+            unseen.append(predict(texts, learn((1 - part,)), keep=("lang",)))
+    if unseen:
+        limits = dict(reduce(DataFrame.unionByName, unseen).where("lang = lang_pred").groupBy("lang")
                       .agg(F.percentile_approx("entropy", F.lit(0.999), F.lit(100_000))).collect())
         models.limits = np.array([limits.get(x, np.inf) for x in models.langs])
     return models

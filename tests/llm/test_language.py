@@ -23,7 +23,8 @@ def test_held_out_accuracy(spark, sf001):
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     models = language.train(docs.where(~held_out))
     found = language.predict(docs.where(held_out), models, keep=("lang",))
-    assert found.agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.98
+    right, rejected = found.agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int")), F.avg(F.col("rejected").cast("int"))).first()
+    assert right > 0.98 and rejected <= 0.01
     odd = spark.createDataFrame([(1, None, "a"), (2, "", "a"), (3, "12 !?", None), (None, "x", "a"), (5, "the of and " * 200_000, "a")],
                                 "doc_id long, text string, lang_pred string")
     rows = language.predict(odd, models).collect()
@@ -55,7 +56,13 @@ def test_limits_come_from_all_texts_of_a_language(spark):
     models = language.train(docs)
     found = language.predict(docs.where("lang = 'ru'"), models).collect()
     assert not any(r.rejected for r in found)
-    assert np.isclose(models.limits[models.langs.index("ru")], max(r.entropy for r in found))
+    # Each text is judged by the models of the other half, which know it less well than the final ones.
+    part, unseen = language.half(F.col("text")), []
+    for this in (0, 1):
+        other = language.train(docs.where(part != this))
+        unseen += language.predict(docs.where((part == this) & (F.col("lang") == "ru")), other).where("lang_pred = 'ru'").collect()
+    limit = models.limits[models.langs.index("ru")]
+    assert np.isclose(limit, max(r.entropy for r in unseen)) and limit > max(r.entropy for r in found)
 
 
 def test_nothing_learned(spark):
