@@ -6,7 +6,10 @@ pivots, and every vector lives in the cell of its nearest pivot.  By the triangl
 inequality a cell can hold a partner of ``x`` only if ``x`` is within ``e`` of the
 plane half-way to its pivot and within ``e`` plus the cell's radius of the pivot
 itself; only those cells get a copy of ``x``, and of two cells only the lower one.
-Each cell is then joined on its own.
+A cell's own vectors and its visitors are cut in blocks, and each two blocks are joined in a task.
+
+Where vectors have no clusters the bounds rule out little, and almost all pairs must be compared.  Disk then
+grows with the number of copies, so large tables get few large cells: about one for each block of vectors.
 """
 
 from __future__ import annotations
@@ -24,6 +27,10 @@ from reviewlens.workspace import materialize
 
 MAX_PIVOTS = 256
 CELL_ROWS = 8_000
+# Vectors in a block, in cells; a task holds two blocks.
+BLOCK_CELLS = 4
+# Cells that even a table of few blocks is cut into, if it has the rows.
+LEAST_PIVOTS = 16
 # Rounding that the distance bounds must forgive.
 SLACK = 1e-9
 
@@ -66,6 +73,80 @@ def _pivots(vectors: DataFrame, n: int) -> np.ndarray:
     return points[chosen]
 
 
+def _meetings(points: DataFrame, n: int, reach: float, cell_rows: int) -> DataFrame:
+    """The ``n`` points (vec_id, vector, copies) once for each group (cell, low, high) that compares them.
+
+    A group joins the blocks ``low`` and ``high`` of a cell, or one block with itself; ``second`` marks the rows of
+    ``high``.  Any two points within ``reach`` meet in exactly one group.
+    """
+    block_rows = BLOCK_CELLS * cell_rows
+    pivots = _pivots(points, min(MAX_PIVOTS, max(-(-n // block_rows), min(LEAST_PIVOTS, -(-n // cell_rows)))))
+    between = np.sqrt(np.maximum(2 - 2 * pivots @ pivots.T, 0))
+    np.fill_diagonal(between, np.inf)
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Home cell and distance to its pivot."""
+        for batch in batches:
+            cosine = unit_vectors(batch.column(0))[1] @ pivots.T
+            home = cosine.argmax(1)
+            away = np.sqrt(np.maximum(2 - 2 * cosine.max(1), 0))
+            yield pa.RecordBatch.from_arrays([pa.array(home.astype(np.int32)), pa.array(away)], ["cell", "away"])
+
+    radius = np.full(len(pivots), -np.inf)
+    for r in points.select("vector").mapInArrow(measure, "cell int, away double").groupBy("cell").agg(F.max("away").alias("away")).collect():
+        radius[r.cell] = r.away
+
+    def cells(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Home cell of each vector, and for every cell whether it gets the vector: its own, or it may hold partners."""
+        cosine = unit_vectors(column)[1] @ pivots.T
+        home = cosine.argmax(1)
+        margin = (cosine.max(1)[:, None] - cosine) / between[home]
+        away = np.sqrt(np.maximum(2 - 2 * cosine, 0))
+        # Two cells meet in the lower one, so every pair is compared once.
+        there = (margin <= reach) & (away <= radius + reach) & (np.arange(len(pivots)) < home[:, None])
+        there[np.arange(len(home)), home] = True
+        return home, there
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Own vectors and visitors of each cell."""
+        own, all_rows = np.zeros((2, len(pivots)), np.int64)
+        for batch in batches:
+            if batch.num_rows:
+                home, there = cells(batch.column(0))
+                own += np.bincount(home, minlength=len(pivots))
+                all_rows += there.sum(0)
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(pivots), dtype=np.int32)), pa.array(own), pa.array(all_rows - own)],
+                                         ["cell", "own", "visitors"])
+
+    blocks = np.zeros((len(pivots), 2), np.int64)
+    for r in (points.select("vector").mapInArrow(count, "cell int, own long, visitors long")
+              .groupBy("cell").agg(F.sum("own").alias("own"), F.sum("visitors").alias("visitors")).collect()):
+        blocks[r.cell] = -(-r.own // block_rows), -(-r.visitors // block_rows)
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Sends each vector to the groups where its block meets others."""
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            home, there = cells(batch.column(1))
+            spread = batch.column(3).to_numpy()
+            for cell in np.flatnonzero(there.any(0)):
+                rows = np.flatnonzero(there[:, cell])
+                own, visiting = blocks[cell]
+                block = np.where(home[rows] == cell, spread[rows] % max(own, 1), own + spread[rows] % max(visiting, 1))
+                # Two visitors of a cell meet elsewhere, if at all.
+                at, other = np.nonzero((block[:, None] < own) | (np.arange(own + visiting) < own))
+                block, rows = block[at], pa.array(rows[at])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(at), cell, np.int32)), pa.array(np.minimum(block, other).astype(np.int32)),
+                     pa.array(np.maximum(block, other).astype(np.int32)), pa.array(block > other),
+                     *[c.take(rows) for c in batch.columns[:3]]],
+                    ["cell", "low", "high", "second", "vec_id", "vector", "copies"])
+
+    return points.select("vec_id", "vector", "copies", F.xxhash64("vec_id").alias("spread")).mapInArrow(
+        deal, "cell int, low int, high int, second boolean, vec_id long, vector array<double>, copies long")
+
+
 def near_duplicates(embeddings: DataFrame, min_cosine: float = 0.9, cell_rows: int = CELL_ROWS) -> DataFrame:
     """(vec_id, n_links, component_id) of every vector of ``embeddings`` (vec_id, embedding).
 
@@ -100,86 +181,36 @@ def near_duplicates(embeddings: DataFrame, min_cosine: float = 0.9, cell_rows: i
     ids = rows.groupBy("vec_id").agg(F.count("*").alias("rows"))
     if not n:
         return ids.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"))
-    pivots = _pivots(points, min(MAX_PIVOTS, -(-n // cell_rows)))
-    between = np.sqrt(np.maximum(2 - 2 * pivots @ pivots.T, 0))
-    np.fill_diagonal(between, np.inf)
-
-    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Home cell and distance to its pivot."""
-        for batch in batches:
-            cosine = unit_vectors(batch.column(1))[1] @ pivots.T
-            home = cosine.argmax(1)
-            away = np.sqrt(np.maximum(2 - 2 * cosine.max(1), 0))
-            yield pa.RecordBatch.from_arrays([pa.array(home.astype(np.int32)), pa.array(away)], ["cell", "away"])
-
-    cells = {r.cell: r for r in points.select("vec_id", "vector").mapInArrow(measure, "cell int, away double")
-             .groupBy("cell").agg(F.max("away").alias("radius"), F.count("*").alias("homes")).collect()}
-    radius = np.array([cells[i].radius if i in cells else -np.inf for i in range(len(pivots))])
-
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Sends each vector to its home cell and to the cells where it may have partners."""
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            cosine = unit_vectors(batch.column(1))[1] @ pivots.T
-            home = cosine.argmax(1)
-            margin = (cosine.max(1)[:, None] - cosine) / between[home]
-            away = np.sqrt(np.maximum(2 - 2 * cosine, 0))
-            # Two cells meet in the lower one, so every pair is compared once.
-            there = (margin <= reach) & (away <= radius + reach) & (np.arange(len(pivots)) < home[:, None])
-            there[np.arange(len(home)), home] = True
-            row, cell = np.nonzero(there)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(cell.astype(np.int32)), pa.array(home[row] == cell), *[c.take(pa.array(row)) for c in batch.columns]],
-                ["cell", "home", "vec_id", "vector", "copies"])
-
-    dealt = materialize(points.select("vec_id", "vector", "copies").mapInArrow(
-        deal, "cell int, home boolean, vec_id long, vector array<double>, copies long"), "cells")
-    # A large cell is cut in parts, and each pair of parts is joined in a task of its own.
-    parts = (dealt.groupBy("cell").count()
-             .select("cell", F.ceil(F.col("count") / (4 * cell_rows)).cast("int").alias("parts")))
-    tasks = (dealt.join(F.broadcast(parts), "cell")
-             .withColumn("own", F.pmod(F.xxhash64("vec_id"), F.col("parts")).cast("int"))
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-             .select("cell", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"),
-                     F.col("own") > F.col("other"), "home", "vec_id", "vector", "copies")
-             .toDF("cell", "low", "high", "second", "home", "vec_id", "vector", "copies"))
+    tasks = _meetings(points, n, reach, cell_rows)
 
     def compare(table: pa.Table) -> pa.Table:
-        """Link counts of the pairs that meet here, and one link per vector to its group."""
+        """Link counts of the pairs that meet here, and one link per linked vector to its group."""
         ids, copies = table["vec_id"].to_numpy(), table["copies"].to_numpy()
         vectors = unit_vectors(table["vector"])[1]
-        home, second = (table[c].to_numpy(zero_copy_only=False) for c in ("home", "second"))
+        second = table["second"].to_numpy(zero_copy_only=False)
         count, labels = np.zeros(len(ids), np.int64), np.arange(len(ids))
-        two = table["low"][0].as_py() != table["high"][0].as_py()
-        left, right = (np.flatnonzero(~second), np.flatnonzero(second)) if two else (np.arange(len(ids)),) * 2
-
-        def meet(a_rows: np.ndarray, b_rows: np.ndarray, same: bool = False) -> None:
-            for at in range(0, len(a_rows), 1000):
-                a, others = a_rows[at:at + 1000], b_rows[at:] if same else b_rows
-                for to in range(0, len(others), 4000):
-                    b = others[to:to + 4000]
-                    x, y = np.nonzero(vectors[a] @ vectors[b].T >= min_cosine)
-                    x, y = a[x], b[y]
-                    if same:
-                        x, y = x[x < y], y[x < y]
-                    count[:] += np.bincount(x, copies[y], len(ids)).astype(np.int64)
-                    count[:] += np.bincount(y, copies[x], len(ids)).astype(np.int64)
+        same = table["low"][0].as_py() == table["high"][0].as_py()
+        left, right = (np.arange(len(ids)),) * 2 if same else (np.flatnonzero(~second), np.flatnonzero(second))
+        for at in range(0, len(left), 1000):
+            a, others = left[at:at + 1000], right[at:] if same else right
+            for to in range(0, len(others), 4000):
+                b = others[to:to + 4000]
+                x, y = np.nonzero(vectors[a] @ vectors[b].T >= min_cosine)
+                x, y = a[x], b[y]
+                if same:
+                    x, y = x[x < y], y[x < y]
+                if len(x):
+                    count += np.bincount(x, copies[y], len(ids)).astype(np.int64)
+                    count += np.bincount(y, copies[x], len(ids)).astype(np.int64)
                     unite(labels, x, y)
-
-        # Two visitors of a cell meet elsewhere, if at all.
-        if two:
-            meet(left[home[left]], right)
-            meet(left[~home[left]], right[home[right]])
-        else:
-            meet(left[home[left]], left[home[left]], same=True)
-            meet(left[home[left]], left[~home[left]])
-        return pa.table({"vec_id": ids, "links": count, "to": ids[labels]})
+        linked = np.flatnonzero(count)
+        return pa.table({"vec_id": ids[linked], "links": count[linked], "to": ids[labels[linked]]})
 
     found = materialize(tasks.groupBy("cell", "low", "high").applyInArrow(compare, "vec_id long, links long, to long"),
                         "links")
     counts = found.groupBy("vec_id").agg(F.sum("links").alias("links"))
-    points = points.join(counts, "vec_id").select("copy_of", "vector", F.col("vec_id").alias("point"), "links", "copies")
+    points = points.join(counts, "vec_id", "left").select(
+        "copy_of", "vector", F.col("vec_id").alias("point"), F.coalesce("links", F.lit(0)).alias("links"), "copies")
     # Links between rows: each row with its point, and points with each other.
     member = materialize(rows.where("vector is not null").join(points, ["copy_of", "vector"])
                          .select("vec_id", "point", (F.col("links") + F.col("copies") - 1).alias("links")), "members")

@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from reviewlens.llm import embeddings
 from reviewlens.llm.embeddings import near_duplicates
 
 
@@ -46,3 +47,16 @@ def test_repeated_and_missing_ids(spark):
     assert near_duplicates(table.where("vec_id > 9")).count() == 0
     with pytest.raises(Exception, match="dimension"):
         near_duplicates(spark.createDataFrame([(1, [1.0]), (2, [1.0, 2.0])], "vec_id long, embedding array<double>")).collect()
+
+
+def test_vectors_without_clusters_are_copied_few_times(spark, monkeypatch):
+    rng = np.random.default_rng(2)
+    rows = rng.normal(size=(3000, 48))
+    rows[1500:1520] = rows[:20] + rng.normal(size=(20, 48)) * 0.1
+    dealt, meetings = [], embeddings._meetings
+    monkeypatch.setattr(embeddings, "_meetings", lambda *a: dealt.append(meetings(*a)) or dealt[-1])
+    table = spark.createDataFrame(list(enumerate(rows.tolist())), "vec_id long, embedding array<double>")
+    got = {r.vec_id: (r.n_links, r.component_id) for r in near_duplicates(table, 0.9, 40).collect()}
+    assert got == {i: (1, i % 1500) if i % 1500 < 20 else (0, i) for i in range(3000)}
+    # About 19 blocks of 160 vectors: each vector goes to no more groups than there are blocks, give or take uneven cells.
+    assert dealt[0].count() < 3000 * 19 * 2
