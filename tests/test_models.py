@@ -85,6 +85,29 @@ def test_tuning_picks_best_in_grid_order(spark):
     assert result.best_index == max(range(3), key=lambda i: (f1s[i], -i))
 
 
+def test_forests_take_turns_when_their_rows_do_not_fit_together(spark, monkeypatch):
+    rows = _tiny_corpus(spark).withColumn("clean_text", F.col("review_text"))
+    train = models.featurize(models.bigram_feature_stages(rows), rows)
+    running, most, make = [], [], models.classifier
+
+    class Watched:
+        def __init__(self, family, **params):
+            self.family, self.learner = family, make(family, **params)
+
+        def fit(self, data):
+            running.append(self.family)
+            most.append(running.count("random_forest"))
+            try:
+                return self.learner.fit(data)
+            finally:
+                running.remove(self.family)
+
+    monkeypatch.setattr(models, "classifier", Watched)
+    monkeypatch.setattr(models, "FOREST_BYTES", 1, raising=False)
+    assert len(models.tune("random_forest", train).candidates) == 4
+    assert len(most) == 5 and max(most) == 1
+
+
 def test_select_model_prefers_earliest_on_ties(spark):
     board = spark.createDataFrame(
         [(1, "logistic_regression", 0.7, 0.8, 0.6, 0.7), (2, "random_forest", 0.7, 0.9, 0.9, 0.9),
