@@ -175,6 +175,14 @@ def test_seeded_trees_ignore_input_partitioning(spark, family):
     assert pa == pb
 
 
+def test_fit_partitions_grow_slower_than_many_rows():
+    # Few rows keep their layout, and with it their seeded models.
+    assert [models.fit_partitions(n) for n in (0, 4_000, 4_001, 24_819, 64_000)] == [1, 1, 2, 7, 16]
+    assert models.fit_partitions(6_400_000) == 160
+    sizes = [models.fit_partitions(n) for n in range(0, 1_000_000, 4_000)]
+    assert sizes == sorted(sizes)
+
+
 def test_oversampled_weights_stay_on_minority_rows(spark):
     rows = _tiny_corpus(spark).withColumn("clean_text", F.col("review_text"))
     train = models.featurize(models.bigram_feature_stages(rows), rows)
