@@ -183,6 +183,12 @@ def test_fit_partitions_grow_slower_than_many_rows():
     assert sizes == sorted(sizes)
 
 
+def test_learners_with_many_steps_get_few_partitions(spark):
+    rows = spark.range(300).select(F.col("id").alias("review_id"))
+    assert [models.for_short_steps(rows.repartition(n, "review_id")).rdd.getNumPartitions() for n in (7, 244)] == [7, 64]
+    assert models.for_short_steps(rows.repartition(244, "review_id")).count() == 300
+
+
 def test_oversampled_weights_stay_on_minority_rows(spark):
     rows = _tiny_corpus(spark).withColumn("clean_text", F.col("review_text"))
     train = models.featurize(models.bigram_feature_stages(rows), rows)
