@@ -47,3 +47,10 @@ def test_rows_follow_the_splits_of_their_features(rows):
     found = {tuple(r) for r in model.transform(rows).select("features", vector_to_array("probability"), "prediction").rdd.map(
         lambda r: (r[0][0] > 1, r[0][1] > 2, tuple(r[1]), r[2])).collect()}
     assert found == {(False, False, (0.75, 0.25, 0.0), 0.0), (True, False, (0.2, 0.8, 0.0), 1.0), (True, True, (0.0, 0.0, 1.0), 2.0)}
+
+
+def test_a_smaller_forest_is_part_of_a_larger_one(rows):
+    growth = forests.Growth(6, 4)
+    shared, alone = (forests.SparseForest(3, 2, growth=g).fit(rows) for g in (growth, None))
+    assert len(growth.grown[0]) == 6
+    assert [s.getStatement() for s in shared.stages[:2]] == [s.getStatement() for s in alone.stages[:2]]
